@@ -1,0 +1,28 @@
+"""Join helpers with an explicit size check before broadcasting."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast only when it is proven to have at most this many rows.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave the join to the planner.
+
+    The row count is measured, not assumed, so a dimension that grows past the
+    bound silently falls back to a shuffle join instead of exhausting memory.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def short_list(df: DataFrame, column: str, max_items: int = 10_000) -> list:
+    """Collect the distinct values of a category column, refusing unbounded lists."""
+    values = [r[0] for r in df.select(column).distinct().limit(max_items + 1).collect()]
+    if len(values) > max_items:
+        raise ValueError(f"{column} has more than {max_items} distinct values; not a category list")
+    return values
