@@ -542,3 +542,21 @@ def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the aligned panel as CSV with a header and read it back with an explicit schema."""
     path = write_csv(aligned_rows(spark, data_dir), new_output_dir(spark, "panel_csv"))
     return read_csv(spark, path, ALIGNED_SCHEMA)
+
+
+def region_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Indicator columns for region, without the first region in code-point order, in long form."""
+    mortality = clean_rows(spark, data_dir).where(F.col("source") == "mortality").select("record_id", "region")
+    categories = sorted(short_list(mortality.where(F.col("region").isNotNull()), "region"))[1:]
+    if not categories:
+        return spark.createDataFrame([], "record_id bigint, category string, indicator double")
+    cells = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("category"),
+                F.when(F.col("region") == c, F.lit(1.0)).otherwise(F.lit(0.0)).alias("indicator"),
+            )
+            for c in categories
+        ]
+    )
+    return mortality.select("record_id", F.explode(cells).alias("c")).select("record_id", "c.category", "c.indicator")
