@@ -114,8 +114,8 @@ def fit_forest(
     return sample.groupBy("tree").applyInPandas(grow, NODE_SCHEMA), sample_size
 
 
-def score_rows(rows: DataFrame, nodes: DataFrame, sample_size: int, features_col: str = "features") -> DataFrame:
-    """Add ``raw`` = -2^(-mean path length / c(sample size)) to every row (in [-1, 0])."""
+def forest_arrays(nodes: DataFrame) -> list[tuple]:
+    """The node table as per-tree NumPy arrays (feature, threshold, children, path length at leaves)."""
     table = nodes.orderBy("tree", "node").toPandas()
     forest = []
     for _, t in table.groupby("tree"):
@@ -130,6 +130,28 @@ def score_rows(rows: DataFrame, nodes: DataFrame, sample_size: int, features_col
                 t["depth"].to_numpy(float) + leaf_extra,
             )
         )
+    return forest
+
+
+def raw_scores(x: np.ndarray, forest: list[tuple], norm: float) -> np.ndarray:
+    """-2^(-mean path length / norm) for every row of ``x``."""
+    total = np.zeros(len(x))
+    for feat, thr, left, right, path in forest:
+        node = np.zeros(len(x), dtype=np.int64)
+        active = left[node] >= 0
+        while active.any():
+            i = np.flatnonzero(active)
+            go_left = x[i, feat[node[i]]] < thr[node[i]]
+            node[i] = np.where(go_left, left[node[i]], right[node[i]])
+            active = left[node] >= 0
+        total += path[node]
+    mean_path = total / max(len(forest), 1)
+    return -np.power(2.0, -mean_path / norm)
+
+
+def score_rows(rows: DataFrame, nodes: DataFrame, sample_size: int, features_col: str = "features") -> DataFrame:
+    """Add ``raw`` = -2^(-mean path length / c(sample size)) to every row (in [-1, 0])."""
+    forest = forest_arrays(nodes)
     norm = average_path(sample_size) or 1.0
     out_schema = StructType(list(rows.schema.fields) + [StructField("raw", DoubleType(), True)])
 
@@ -138,18 +160,6 @@ def score_rows(rows: DataFrame, nodes: DataFrame, sample_size: int, features_col
             if len(pdf) == 0:
                 yield pdf.assign(raw=pd.Series(dtype=float))
                 continue
-            x = _features(pdf[features_col])
-            total = np.zeros(len(x))
-            for feat, thr, left, right, path in forest:
-                node = np.zeros(len(x), dtype=np.int64)
-                active = left[node] >= 0
-                while active.any():
-                    i = np.flatnonzero(active)
-                    go_left = x[i, feat[node[i]]] < thr[node[i]]
-                    node[i] = np.where(go_left, left[node[i]], right[node[i]])
-                    active = left[node] >= 0
-                total += path[node]
-            mean_path = total / max(len(forest), 1)
-            yield pdf.assign(raw=-np.power(2.0, -mean_path / norm))
+            yield pdf.assign(raw=raw_scores(_features(pdf[features_col]), forest, norm))
 
     return rows.mapInPandas(score, out_schema)

@@ -139,15 +139,21 @@ def sensor_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     return long.select("d.*")
 
 
-def standardized(clean: DataFrame, features: list[str] = MODEL_FEATURES) -> DataFrame:
-    """z-scores of ``features`` with fleet-wide mean and population std (0 for a constant column)."""
-    moments = clean.agg(
+def feature_moments(clean: DataFrame, features: list[str] = MODEL_FEATURES) -> dict[str, tuple]:
+    """Fleet-wide mean and population std of each feature (one aggregate; a few numbers reach the driver)."""
+    row = clean.agg(
         *[F.avg(F.col(f).cast("double")).alias(f"{f}__m") for f in features],
         *[F.stddev_pop(F.col(f).cast("double")).alias(f"{f}__s") for f in features],
     ).first()
+    return {f: (row[f"{f}__m"], row[f"{f}__s"]) for f in features}
+
+
+def standardized(clean: DataFrame, features: list[str] = MODEL_FEATURES, moments: dict | None = None) -> DataFrame:
+    """z-scores of ``features`` with fleet-wide mean and population std (0 for a constant column)."""
+    moments = moments or feature_moments(clean, features)
     cols = []
     for f in features:
-        mean, std = moments[f"{f}__m"], moments[f"{f}__s"]
+        mean, std = moments[f]
         x = F.col(f).cast("double")
         if std is None or std == 0:
             z = F.when(x.isNotNull(), F.lit(0.0))
