@@ -3,6 +3,12 @@
 The lexicon (a small, size-checked table) becomes a map literal, and every
 post is scored by walking its own token array with higher-order functions, so
 scoring needs no explode, no join and no shuffle: it is a projection.
+
+Scoring runs in three projections: the token array, then one lookup per token
+(its lexicon entry, its bare form and whether it is written in capitals), then
+the sum over tokens, where each token reads its neighbours' lookups from the
+second array.  Every token is therefore split and looked up once, and the work
+per post is linear in its length.
 """
 
 from __future__ import annotations
@@ -36,51 +42,108 @@ def lexicon_map(lexicon: DataFrame) -> Column:
     return F.create_map(*pairs)
 
 
-def _lookup(lex: Column, token: Column) -> Column:
-    plain = F.lower(token)
-    stripped = F.lower(F.regexp_replace(token, _EDGE_PUNCT, ""))
-    return F.coalesce(F.element_at(lex, plain), F.element_at(lex, stripped))
-
-
 def _strip(token: Column) -> Column:
     return F.lower(F.regexp_replace(token, _EDGE_PUNCT, ""))
 
 
-def _sign(x: Column) -> Column:
-    return F.signum(x)
+def with_lexicon_score(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "score") -> DataFrame:
+    """``df`` with ``out``: compound sentiment in [-1, 1]; NULL for NULL text, 0 without lexicon words.
 
-
-def lexicon_score(text: Column, lexicon: DataFrame) -> Column:
-    """Compound sentiment score of a text in [-1, 1]; NULL for NULL text, 0 without lexicon words."""
+    Each ``transform`` stage binds the values the next stage uses more than
+    once to struct fields, so no intermediate expression is evaluated twice.
+    """
     lex = lexicon_map(lexicon)
-    tokens = whitespace_tokens(text)
-    has_lower = F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False))
-
-    def token_at(i: Column) -> Column:
-        return F.when(i >= 0, F.try_element_at(tokens, i + 1))
-
-    def kind_at(i: Column) -> Column:
-        return _lookup(lex, token_at(i)).getField("kind")
-
-    def valence(t: Column, i: Column) -> Column:
-        hit = _lookup(lex, t)
-        v = hit.getField("weight")
-        booster1 = F.when(kind_at(i - 1) == "booster", _lookup(lex, token_at(i - 1)).getField("weight"))
-        pair = F.element_at(lex, F.concat_ws(" ", _strip(token_at(i - 2)), _strip(token_at(i - 1))))
-        booster2 = F.when((i >= 2) & (pair.getField("kind") == "booster"), pair.getField("weight"))
-        boost = F.coalesce(booster1, booster2, F.lit(0.0))
-        v1 = v + boost * _sign(v)
-        caps = t.rlike(_ALL_CAPS) & has_lower
-        v2 = F.when(caps, v1 + F.lit(CAPS_BOOST) * _sign(v1)).otherwise(v1)
-        negated = (
-            F.coalesce(kind_at(i - 1) == "negator", F.lit(False))
-            | F.coalesce(kind_at(i - 2) == "negator", F.lit(False))
-            | F.coalesce(kind_at(i - 3) == "negator", F.lit(False))
-        )
-        v3 = F.when(negated, v2 * F.lit(NEGATION_SCALAR)).otherwise(v2)
-        return F.when(hit.getField("kind") == "valence", v3).otherwise(F.lit(0.0))
-
-    total = F.aggregate(F.transform(tokens, valence), F.lit(0.0), lambda acc, x: acc + x)
-    return F.when(text.isNull(), F.lit(None).cast("double")).otherwise(
-        total / F.sqrt(total * total + F.lit(NORMALISER))
+    info_col, lower_col = f"__{out}_info", f"__{out}_has_lower"
+    text = F.col(text_col)
+    tokens = F.transform(
+        whitespace_tokens(text), lambda t: F.struct(t.alias("tok"), _strip(t).alias("bare"))
+    )
+    staged = df.withColumn(lower_col, F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False))).withColumn(
+        info_col,
+        F.transform(
+            tokens,
+            lambda p: F.struct(
+                F.coalesce(F.element_at(lex, F.lower(p.getField("tok"))), F.element_at(lex, p.getField("bare"))).alias(
+                    "hit"
+                ),
+                p.getField("bare").alias("bare"),
+                p.getField("tok").rlike(_ALL_CAPS).alias("caps"),
+            ),
+        ),
+    )
+    info = F.col(info_col)
+
+    def at(i: Column) -> Column:
+        return F.when(i >= 0, F.try_element_at(info, i + 1))
+
+    context = F.transform(
+        info,
+        lambda x, i: F.struct(
+            x.getField("hit").getField("kind").alias("kind"),
+            x.getField("hit").getField("weight").alias("v"),
+            x.getField("caps").alias("caps"),
+            at(i - 1).alias("p1"),
+            at(i - 2).alias("p2"),
+            at(i - 3).alias("p3"),
+        ),
+    )
+
+    def is_kind(prev: Column, kind: str) -> Column:
+        return F.coalesce(prev.getField("hit").getField("kind") == kind, F.lit(False))
+
+    adjusted = F.transform(
+        context,
+        lambda c: F.struct(
+            c.getField("kind").alias("kind"),
+            c.getField("v").alias("v"),
+            c.getField("caps").alias("caps"),
+            (is_kind(c.getField("p1"), "negator") | is_kind(c.getField("p2"), "negator") | is_kind(c.getField("p3"), "negator")).alias("neg"),
+            F.when(is_kind(c.getField("p1"), "booster"), c.getField("p1").getField("hit").getField("weight")).alias("b1"),
+            F.when(
+                c.getField("p2").isNotNull(),
+                F.element_at(lex, F.concat_ws(" ", c.getField("p2").getField("bare"), c.getField("p1").getField("bare"))),
+            ).alias("pair"),
+        ),
+    )
+    boosted = F.transform(
+        adjusted,
+        lambda a: F.struct(
+            a.getField("kind").alias("kind"),
+            a.getField("caps").alias("caps"),
+            a.getField("neg").alias("neg"),
+            (
+                a.getField("v")
+                + F.coalesce(
+                    a.getField("b1"),
+                    F.when(a.getField("pair").getField("kind") == "booster", a.getField("pair").getField("weight")),
+                    F.lit(0.0),
+                )
+                * F.signum(a.getField("v"))
+            ).alias("v1"),
+        ),
+    )
+    capped = F.transform(
+        boosted,
+        lambda b: F.struct(
+            b.getField("kind").alias("kind"),
+            b.getField("neg").alias("neg"),
+            F.when(
+                b.getField("caps") & F.col(lower_col),
+                b.getField("v1") + F.lit(CAPS_BOOST) * F.signum(b.getField("v1")),
+            )
+            .otherwise(b.getField("v1"))
+            .alias("v2"),
+        ),
+    )
+    valences = F.transform(
+        capped,
+        lambda c: F.when(
+            c.getField("kind") == "valence",
+            F.when(c.getField("neg"), c.getField("v2") * F.lit(NEGATION_SCALAR)).otherwise(c.getField("v2")),
+        ).otherwise(F.lit(0.0)),
     )
+    total_col = f"__{out}_total"
+    summed = staged.withColumn(total_col, F.aggregate(valences, F.lit(0.0), lambda acc, x: acc + x))
+    total = F.col(total_col)
+    score = F.when(text.isNull(), F.lit(None).cast("double")).otherwise(total / F.sqrt(total * total + F.lit(NORMALISER)))
+    return summed.withColumn(out, score).drop(info_col, lower_col, total_col)

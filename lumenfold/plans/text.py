@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lumenfold.functions.hashing import md5_uniform
 from lumenfold.functions.scoring import sentiment_label
 from lumenfold.functions.text import clean_text
-from lumenfold.operators.lexicon import lexicon_score
+from lumenfold.operators.lexicon import with_lexicon_score
 from lumenfold.operators.terms import (
     STOP_WORDS,
     collocations,
@@ -53,8 +53,7 @@ def post_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_posts(posts: DataFrame, lexicon: DataFrame, text_col: str = "text") -> DataFrame:
     """Posts with lexicon score and label of ``text_col``."""
-    score = lexicon_score(F.col(text_col), lexicon)
-    return posts.withColumn("score", score).withColumn("label", sentiment_label(F.col("score")))
+    return with_lexicon_score(posts, text_col, lexicon).withColumn("label", sentiment_label(F.col("score")))
 
 
 def post_lexicon_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,33 +98,37 @@ def topic_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_box_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box-plot numbers of post sentiment per topic: quartiles, whiskers and outlier count."""
-    scored = scored_posts(posts_table(spark, data_dir), lexicon_table(spark, data_dir))
-    scores = scored.where(F.col("score").isNotNull() & F.col("topic").isNotNull()).select("topic", "score")
+    """Box-plot numbers of post sentiment per topic: quartiles, whiskers and outlier count.
+
+    Scores are computed once and checkpointed, so the quartile pass and the
+    whisker pass read a narrow (topic, score) table instead of rescoring the
+    text.  Outliers are the scores outside the fences, which are exactly the
+    scores outside the whiskers.  The per-topic fence table is small (one row
+    per topic) and joined by key; adaptive execution broadcasts it at runtime.
+    """
+    # A score is NULL exactly when the text is, so the filter runs on the scan, before scoring.
+    posts = posts_table(spark, data_dir).where(F.col("text").isNotNull() & F.col("topic").isNotNull())
+    scores = scored_posts(posts.select("topic", "text"), lexicon_table(spark, data_dir)).select("topic", "score")
+    scores = scores.checkpoint()
     quartiles = scores.groupBy("topic").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile("score", 0.25).alias("q1"),
         F.percentile("score", 0.5).alias("median"),
         F.percentile("score", 0.75).alias("q3"),
     )
-    quartiles = quartiles.withColumn("iqr", F.col("q3") - F.col("q1"))
+    iqr = F.col("q3") - F.col("q1")
     fences = quartiles.select(
-        "topic", (F.col("q1") - 1.5 * F.col("iqr")).alias("lo"), (F.col("q3") + 1.5 * F.col("iqr")).alias("hi")
+        "topic", "n", "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("lo"), (F.col("q3") + 1.5 * iqr).alias("hi")
     )
-    whiskers = (
-        scores.join(F.broadcast(fences), "topic")
-        .groupBy("topic")
+    return (
+        scores.join(fences, "topic")
+        .groupBy("topic", "n", "q1", "median", "q3")
         .agg(
             F.min(F.when(F.col("score") >= F.col("lo"), F.col("score"))).alias("whisker_low"),
             F.max(F.when(F.col("score") <= F.col("hi"), F.col("score"))).alias("whisker_high"),
+            F.count_if((F.col("score") < F.col("lo")) | (F.col("score") > F.col("hi"))).alias("outliers"),
         )
-    )
-    joined = scores.join(F.broadcast(whiskers), "topic")
-    outliers = joined.groupBy("topic").agg(
-        F.count_if((F.col("score") < F.col("whisker_low")) | (F.col("score") > F.col("whisker_high"))).alias("outliers")
-    )
-    return quartiles.join(whiskers, "topic").join(outliers, "topic").select(
-        "topic", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers"
+        .select("topic", "n", "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
     )
 
 

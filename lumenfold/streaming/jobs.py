@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from lumenfold.functions.scoring import sentiment_label
 from lumenfold.operators import isolation_forest as iforest
-from lumenfold.operators.lexicon import lexicon_score
+from lumenfold.operators.lexicon import with_lexicon_score
 from lumenfold.session import new_output_dir
 from lumenfold.sources.tables import SCHEMAS
 
@@ -80,9 +80,7 @@ def run_post_sentiment_stream(
     spark: SparkSession, source: str, lexicon: DataFrame, run: StreamRun, files_per_trigger: int | None = None
 ) -> None:
     posts = read_stream(spark, source, "posts", files_per_trigger)
-    scored = posts.withColumn("score", lexicon_score(F.col("text"), lexicon)).withColumn(
-        "label", sentiment_label(F.col("score"))
-    )
+    scored = with_lexicon_score(posts, "text", lexicon).withColumn("label", sentiment_label(F.col("score")))
     counts = scored.groupBy("topic", "label").agg(
         F.count(F.lit(1)).alias("posts"), F.sum("score").alias("score_sum"), F.count("score").alias("scored")
     )
