@@ -283,8 +283,10 @@ def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     ``prediction`` can be passed to :func:`model_sentiment_of` instead.
     """
     posts = posts_table(spark, data_dir).withColumn("clean_text", F.coalesce(clean_text(F.col("text")), F.lit("")))
-    labelled = scored_posts(posts, lexicon_table(spark, data_dir), "clean_text")
-    training = labelled.where(F.col("label").isin("Positive", "Negative")).select("clean_text", "label")
+    # The fit reads its training rows several times, so the scores are materialised once.
+    labelled = scored_posts(posts.select("clean_text"), lexicon_table(spark, data_dir), "clean_text")
+    labelled = labelled.select("clean_text", "label").checkpoint()
+    training = labelled.where(F.col("label").isin("Positive", "Negative"))
     model = fit_sentiment_model(training)
     model.write().save(f"{new_output_dir(spark, 'sentiment_model')}/model")
     # With alphabetical indexing, "Negative" is 0 and "Positive" is 1.
