@@ -12,9 +12,11 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenfold.operators.sequences import chunk_window, halo_chunks, with_positions
+
 # MacKinnon (1994) response-surface coefficients for the ADF test with a
 # constant and one variable: maximum, minimum and switch points of the
 # statistic, then the small-p and large-p polynomial coefficients.
@@ -262,15 +264,17 @@ def ar1_difference_forecast(series: DataFrame, steps: int = 1) -> DataFrame:
     Differences z_t = y_t - y_{t-1}; z_t = c + phi z_{t-1} is fitted from
     the sums of consecutive differences, so no unit's series is ever gathered.
     """
-    w = Window.partitionBy("unit").orderBy("cycle", "ts")
-    lagged = series.select(
+    chunks = halo_chunks(with_positions(series.select("unit", "cycle", "ts", "value"), ["unit"], ["cycle", "ts"]), halo=2)
+    w = chunk_window(["unit"])
+    lagged = chunks.select(
         "unit",
         "cycle",
         "ts",
         "value",
+        "home",
         (F.col("value") - F.lag("value", 1).over(w)).alias("z"),
         (F.lag("value", 1).over(w) - F.lag("value", 2).over(w)).alias("z_prev"),
-    )
+    ).where("home")
     order = F.struct("cycle", "ts")
     stats = lagged.groupBy("unit").agg(
         F.count(F.lit(1)).alias("points"),

@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from lumenfold.operators import isolation_forest as iforest
 from lumenfold.operators import timeseries as ts
+from lumenfold.operators.sequences import chunk_window, halo_chunks, with_positions
 from lumenfold.session import new_output_dir
 from lumenfold.sources.files import read_json_lines, write_json_lines, write_parquet
 from lumenfold.sources.tables import SENSOR_COLUMNS, read_table
@@ -169,30 +170,41 @@ def sensor_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sensor_first_difference(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
-    """First difference of a signal within each unit, ordered by cycle then time."""
-    clean = clean_readings(spark, data_dir)
-    w = Window.partitionBy("unit").orderBy("cycle", "ts")
+    """First difference of a signal within each unit, ordered by cycle then time.
+
+    Positions and one-row halos keep every window partition bounded, so a
+    unit holding a large share of the log is spread over many tasks.
+    """
+    clean = clean_readings(spark, data_dir).select(*KEY, F.col(signal).alias("x"))
+    chunks = halo_chunks(with_positions(clean, ["unit"], ["cycle", "ts"]), halo=1)
+    w = chunk_window(["unit"])
     return (
-        clean.select(*KEY, F.col(signal).alias("x"), F.lag(signal, 1).over(w).alias("prev"), F.row_number().over(w).alias("rn"))
-        .where(F.col("rn") > 1)
+        chunks.select(*KEY, "pos", "home", "x", F.lag("x", 1).over(w).alias("prev"))
+        .where(F.col("home") & (F.col("pos") > 0))
         .select(*KEY, (F.col("x") - F.col("prev")).alias("diff"))
     )
 
 
 def windows_of(z: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Every full window of ``length`` consecutive readings per unit, flattened time-major."""
-    w = Window.partitionBy("unit").orderBy("cycle", "ts")
-    frame = w.rowsBetween(1 - length, Window.currentRow)
+    """Every full window of ``length`` consecutive readings per unit, flattened time-major.
+
+    Windows are evaluated per (unit, chunk of positions) with the previous
+    ``length - 1`` rows copied into each chunk, so no task holds a whole unit.
+    """
     row = F.array(*[F.col(f"z_{f}") for f in MODEL_FEATURES])
+    staged = z.select("unit", "cycle", "ts", row.alias("row"))
+    chunks = halo_chunks(with_positions(staged, ["unit"], ["cycle", "ts"]), halo=length - 1)
+    frame = chunk_window(["unit"]).rowsBetween(1 - length, Window.currentRow)
     return (
-        z.select(
+        chunks.select(
             "unit",
             F.col("cycle").alias("end_cycle"),
             F.col("ts").alias("end_ts"),
-            F.row_number().over(w).alias("rn"),
-            F.collect_list(row).over(frame).alias("rows"),
+            "pos",
+            "home",
+            F.collect_list("row").over(frame).alias("rows"),
         )
-        .where(F.col("rn") >= length)
+        .where(F.col("home") & (F.col("pos") >= length - 1))
         .select("unit", "end_cycle", "end_ts", F.flatten("rows").alias("features"))
     )
 
@@ -203,18 +215,20 @@ def sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_windows_of(z: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """The newest full window of each unit, built from its last ``length`` readings only."""
-    newest = Window.partitionBy("unit").orderBy(F.desc("cycle"), F.desc("ts"))
+    """The newest full window of each unit, built from its last ``length`` readings only.
+
+    Positions come from bounded partitions; the per-unit row count picks the
+    last ``length`` rows, so the final group per unit holds ``length`` rows.
+    """
     row = F.array(*[F.col(f"z_{f}") for f in MODEL_FEATURES])
-    last = z.select("unit", "cycle", "ts", row.alias("row"), F.row_number().over(newest).alias("back")).where(
-        F.col("back") <= length
-    )
+    staged = with_positions(z.select("unit", "cycle", "ts", row.alias("row")), ["unit"], ["cycle", "ts"])
+    sizes = staged.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= length)
+    last = staged.join(sizes, "unit").where(F.col("pos") >= F.col("n") - length)
     grouped = last.groupBy("unit").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sort_array(F.collect_list(F.struct("cycle", "ts", "row"))).alias("rows"),
-        F.max_by(F.struct("cycle", "ts"), F.struct("cycle", "ts")).alias("end"),
+        F.sort_array(F.collect_list(F.struct("pos", "cycle", "ts", "row"))).alias("rows"),
+        F.max_by(F.struct("cycle", "ts"), "pos").alias("end"),
     )
-    return grouped.where(F.col("n") == length).select(
+    return grouped.select(
         "unit",
         F.col("end.cycle").alias("end_cycle"),
         F.col("end.ts").alias("end_ts"),
