@@ -36,7 +36,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.7g}")
+        return float(v)
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return _norm(v.item())
@@ -49,9 +49,17 @@ def _norm(v):
     return v
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    if isinstance(x, float) and isinstance(y, (int, float)) or isinstance(y, float) and isinstance(x, (int, float)):
+        return math.isclose(x, y, rel_tol=1e-6, abs_tol=1e-9)
+    return x == y
+
+
 def normalized_rows(df: pd.DataFrame, columns: list[str]) -> list[tuple]:
     rows = [tuple(_norm(v) for v in rec) for rec in df[columns].itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(rows, key=lambda r: tuple((x is None, f"{x:.5g}" if isinstance(x, float) else str(x)) for x in r))
 
 
 def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
@@ -61,5 +69,5 @@ def assert_same_rows(spark_df, expected: pd.DataFrame) -> None:
     a = normalized_rows(got, columns)
     b = normalized_rows(expected, columns)
     assert len(a) == len(b), f"{len(a)} rows != {len(b)} expected"
-    mismatches = [(x, y) for x, y in zip(a, b) if x != y]
+    mismatches = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
     assert not mismatches, f"{len(mismatches)} differing rows, first: {mismatches[:3]}"
