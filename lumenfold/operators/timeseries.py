@@ -12,10 +12,10 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lumenfold.operators.sequences import chunk_window, halo_chunks, with_positions
+from lumenfold.operators.sequences import DEFAULT_CHUNK, chunk_window, halo_chunks, with_positions
 
 # MacKinnon (1994) response-surface coefficients for the ADF test with a
 # constant and one variable: maximum, minimum and switch points of the
@@ -216,26 +216,150 @@ def ordered_signal(clean: DataFrame, signal: str) -> DataFrame:
     return clean.where(F.col(signal).isNotNull()).select("unit", "cycle", "ts", F.col(signal).alias("value"))
 
 
-def adf_by_unit(series: DataFrame) -> DataFrame:
-    """ADF test per unit of a (unit, cycle, ts, value) series."""
+def adf_lag_limit(n: Column) -> Column:
+    """Largest lag the test considers for a series of ``n`` points: ceil(12 (n/100)^(1/4)), at most (n-4)/2."""
+    return F.greatest(
+        F.lit(0), F.least(F.ceil(F.lit(12.0) * F.pow(n / F.lit(100.0), 0.25)), F.floor((n - 4) / 2))
+    ).cast("int")
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["cycle", "ts"])
-        y = pdf["value"].to_numpy(dtype=float)
-        lag, stat, p = adf_test(y)
+
+def _adf_partial_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Cross products of the ADF design over one chunk of one unit.
+
+    Design row for position t: [1, y[t-1], dy[t-1], ..., dy[t-pmax], dy[t]] with
+    dy[t] = y[t] - y[t-1] and y centred on the unit mean (the test is invariant to
+    a shift of y).  Rows with t > pmax go into the summed matrix (entry index
+    i * k + j, row -1); rows 1 <= t <= pmax are few and are returned whole (row t)
+    for the refit on the longer sample.
+    """
+    pdf = pdf.sort_values("pos")
+    unit = int(pdf["unit"].iloc[0])
+    pmax = int(pdf["pmax"].iloc[0])
+    k = pmax + 3
+    y = pdf["value"].to_numpy(dtype=float) - float(pdf["mean"].iloc[0])
+    pos = pdf["pos"].to_numpy()
+    home = pdf["home"].to_numpy()
+    dy = np.full(len(y), np.nan)
+    dy[1:] = y[1:] - y[:-1]
+    # Positions are consecutive within a chunk, so local index j holds position pos[0] + j.
+    idx = np.nonzero(home & (pos >= 1))[0]
+    idx = idx[idx >= 1]
+    cols = [np.ones(len(idx)), y[idx - 1]]
+    for i in range(1, pmax + 1):
+        back = idx - i
+        cols.append(np.where(back >= 1, dy[np.maximum(back, 0)], np.nan))
+    cols.append(dy[idx])
+    z = np.column_stack(cols) if len(idx) else np.empty((0, k))
+    t = pos[idx]
+    full = z[t > pmax]
+    out_unit, out_row, out_idx, out_val = [], [], [], []
+    if len(full):
+        m = full.T @ full
+        out_row.append(np.full(k * k, -1, dtype=np.int64))
+        out_idx.append(np.arange(k * k, dtype=np.int64))
+        out_val.append(m.ravel())
+    head = z[t <= pmax]
+    for r, tt in zip(head, t[t <= pmax]):
+        out_row.append(np.full(k, tt, dtype=np.int64))
+        out_idx.append(np.arange(k, dtype=np.int64))
+        out_val.append(r)
+    if not out_row:
+        return pd.DataFrame({"unit": [], "row": [], "idx": [], "value": []}).astype(
+            {"unit": "int64", "row": "int64", "idx": "int64", "value": "float64"}
+        )
+    rows = np.concatenate(out_row)
+    return pd.DataFrame(
+        {"unit": np.full(len(rows), unit, dtype=np.int64), "row": rows, "idx": np.concatenate(out_idx), "value": np.concatenate(out_val)}
+    )
+
+
+def _adf_from_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Lag choice by AIC on the common sample, then the refit and its statistic, from summed cross products."""
+    unit = int(pdf["unit"].iloc[0])
+    n = int(pdf["n"].iloc[0])
+    pmax = int(pdf["pmax"].iloc[0])
+    k = pmax + 3
+    summed = pdf[pdf["row"] == -1]
+    m = np.zeros(k * k)
+    m[summed["idx"].to_numpy()] = summed["value"].to_numpy()
+    m = m.reshape(k, k)
+    head = pdf[pdf["row"] >= 0]
+    extra = {}
+    for t, grp in head.groupby("row"):
+        r = np.full(k, np.nan)
+        r[grp["idx"].to_numpy()] = grp["value"].to_numpy()
+        extra[int(t)] = r
+
+    def fit(mat: np.ndarray, p: int):
+        cols = list(range(p + 2))
+        xtx = mat[np.ix_(cols, cols)]
+        xty = mat[cols, k - 1]
+        beta, _, rank, _ = np.linalg.lstsq(xtx, xty, rcond=None)
+        sse = float(mat[k - 1, k - 1] - 2 * beta @ xty + beta @ xtx @ beta)
+        return beta, max(sse, 0.0), rank, xtx
+
+    def result(lag, stat, p_value):
         return pd.DataFrame(
-            {
-                "unit": [int(pdf["unit"].iloc[0])],
-                "n": [len(y)],
-                "used_lag": pd.array([lag], dtype="Int32"),
-                "statistic": [stat],
-                "p_value": [p],
-            }
+            {"unit": [unit], "n": [n], "used_lag": pd.array([lag], dtype="Int32"), "statistic": [stat], "p_value": [p_value]}
         )
 
-    return series.groupBy("unit").applyInPandas(
-        run, "unit long, n long, used_lag int, statistic double, p_value double"
+    nobs = n - (pmax + 1)
+    best_p, best_aic = 0, None
+    for p in range(pmax + 1):
+        _, sse, _, _ = fit(m, p)
+        aic = -np.inf if sse <= 0 else nobs * math.log(sse / nobs) + 2 * (p + 2)
+        if best_aic is None or aic < best_aic:
+            best_p, best_aic = p, aic
+    cols = list(range(best_p + 2)) + [k - 1]
+    refit = np.zeros((k, k))
+    refit[np.ix_(cols, cols)] = m[np.ix_(cols, cols)]
+    for t, r in extra.items():
+        if t >= best_p + 1:
+            v = np.zeros(k)
+            v[cols] = r[cols]
+            refit += np.outer(v, v)
+    beta, sse, rank, xtx = fit(refit, best_p)
+    dof = n - (best_p + 1) - (best_p + 2)
+    if dof <= 0 or rank < best_p + 2 or sse <= 0:
+        return result(best_p, None, None)
+    cov = (sse / dof) * np.linalg.inv(xtx)
+    stat = float(beta[1] / math.sqrt(cov[1, 1]))
+    return result(best_p, stat, mackinnon_p(stat))
+
+
+def adf_by_unit(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
+    """ADF test with a constant per unit of a (unit, cycle, ts, value) series.
+
+    No task ever holds a unit's whole series: the design's cross products are
+    formed per (unit, chunk of positions) with the previous ``pmax + 1`` rows
+    copied in, summed per (unit, entry) with map-side combining, and only the
+    summed (pmax + 3)^2 matrix of each unit reaches the final per-unit step.
+    Units with fewer than 10 points or a constant series get NULL results.
+    """
+    sizes = series.groupBy("unit").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), (F.max("value") - F.min("value")).alias("range")
+    )
+    sizes = sizes.withColumn("pmax", adf_lag_limit(F.col("n")))
+    testable = sizes.where((F.col("n") >= 10) & (F.col("range") > 0))
+    halo = (testable.agg(F.max("pmax")).first()[0] or 0) + 1
+    positioned = with_positions(series.select("unit", "cycle", "ts", "value"), ["unit"], ["cycle", "ts"])
+    staged = positioned.join(testable.select("unit", "pmax", "mean"), "unit")
+    chunks = halo_chunks(staged, halo=halo, chunk=max(chunk, 2 * halo))
+    partial = chunks.groupBy("unit", "chunk").applyInPandas(
+        _adf_partial_sums, "unit long, row long, idx long, value double"
+    )
+    sums = partial.groupBy("unit", "row", "idx").agg(F.sum("value").alias("value"))
+    tested = sums.join(testable.select("unit", "n", "pmax"), "unit").groupBy("unit").applyInPandas(
+        _adf_from_sums, "unit long, n long, used_lag int, statistic double, p_value double"
+    )
+    untested = sizes.where(~((F.col("n") >= 10) & (F.col("range") > 0)) | F.col("range").isNull()).select(
+        "unit",
+        "n",
+        F.lit(None).cast("int").alias("used_lag"),
+        F.lit(None).cast("double").alias("statistic"),
+        F.lit(None).cast("double").alias("p_value"),
     )
+    return tested.unionByName(untested)
 
 
 def arima_order_by_unit(series: DataFrame) -> DataFrame:

@@ -67,3 +67,27 @@ def test_first_difference_and_windows(spark, small_dir):
     assert (merged["end_cycle_all"] == merged["end_cycle_new"]).all()
     for a, b in zip(merged["features_all"], merged["features_new"]):
         assert np.allclose(pd.Series(a).fillna(-1e9), pd.Series(b).fillna(-1e9))
+
+
+def test_adf_from_chunked_sums_matches_single_series(spark, data_root):
+    import os
+
+    from lumenfold.operators import timeseries as ts
+    from lumenfold.plans import sensors
+
+    for folder in ("sf0.001", "odd"):
+        data_dir = os.path.join(data_root, folder)
+        series = sensors.signal_series(spark, data_dir)
+        got = ts.adf_by_unit(series, chunk=40).toPandas().set_index("unit")
+        pdf = series.toPandas().sort_values(["unit", "cycle", "ts"])
+        assert set(got.index) == set(pdf["unit"])
+        for unit, grp in pdf.groupby("unit"):
+            lag, stat, p = ts.adf_test(grp["value"].to_numpy(float))
+            row = got.loc[unit]
+            assert row.n == len(grp)
+            if stat is None:
+                assert pd.isna(row.statistic)
+            else:
+                assert row.used_lag == lag
+                assert abs(row.statistic - stat) <= 1e-7 * max(1.0, abs(stat))
+                assert abs(row.p_value - p) <= 1e-7
