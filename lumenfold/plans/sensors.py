@@ -260,11 +260,10 @@ def unit_stationary_series(spark: SparkSession, data_dir: str, signal: str = DEF
     verdict = ts.adf_by_unit(series).select(
         "unit", (F.col("p_value").isNull() | (F.col("p_value") > 0.05)).alias("differenced")
     )
-    w = Window.partitionBy("unit").orderBy("cycle", "ts")
-    joined = series.join(verdict, "unit").select(
-        *KEY, "differenced", "value", F.lag("value", 1).over(w).alias("prev"), F.row_number().over(w).alias("rn")
-    )
-    return joined.where(~F.col("differenced") | (F.col("rn") > 1)).select(
+    chunks = halo_chunks(with_positions(series, ["unit"], ["cycle", "ts"]), halo=1)
+    lagged = chunks.select(*KEY, "pos", "home", "value", F.lag("value", 1).over(chunk_window(["unit"])).alias("prev"))
+    joined = lagged.where("home").join(verdict, "unit")
+    return joined.where(~F.col("differenced") | (F.col("pos") > 0)).select(
         *KEY,
         "differenced",
         F.when(F.col("differenced"), F.col("value") - F.col("prev")).otherwise(F.col("value")).alias("value"),

@@ -239,7 +239,6 @@ def run_fleet_scores_stream(
     """Keep each unit's newest readings in state and emit its forecast and newest-window score."""
     forest = iforest.forest_arrays(nodes)
     norm = iforest.average_path(sample_size) or 1.0
-    coef = {int(r["unit"]): (r["c"], r["phi"]) for r in coefficients.collect()}
     log = read_stream(spark, source, "sensor_readings", files_per_trigger).where(~_is_late())
     cols = [c for c in dict.fromkeys(features + [signal]) if c not in ("cycle", "ts")]
     rows = log.select(
@@ -249,6 +248,9 @@ def run_fleet_scores_stream(
         "received_at",
         *[F.when(F.isnan(F.col(c).cast("double")), F.lit(None).cast("double")).otherwise(F.col(c).cast("double")).alias(c) for c in cols],
     )
+    # A stream-static join attaches each unit's forecast coefficients to its readings,
+    # so nothing sized by the fleet is shipped with the state function.
+    rows = rows.join(coefficients.select("unit", F.col("c").alias("__c"), F.col("phi").alias("__phi")), "unit", "left")
     state_ddl = "cycles array<int>, ts array<timestamp>, received array<timestamp>, " + ", ".join(
         f"v_{c} array<double>" for c in cols
     )
@@ -260,7 +262,11 @@ def run_fleet_scores_stream(
             kept = pd.DataFrame({"cycle": s[0], "ts": s[1], "received_at": s[2], **{c: s[3 + i] for i, c in enumerate(cols)}})
         else:
             kept = pd.DataFrame({k: [] for k in ["cycle", "ts", "received_at", *cols]})
+        c, phi = None, None
         for pdf in pdfs:
+            if len(pdf):
+                c = None if pd.isna(pdf["__c"].iloc[0]) else float(pdf["__c"].iloc[0])
+                phi = None if pd.isna(pdf["__phi"].iloc[0]) else float(pdf["__phi"].iloc[0])
             fresh = pdf[["cycle", "ts", "received_at", *cols]]
             both = fresh if len(kept) == 0 else pd.concat([kept, fresh], ignore_index=True)
             both = both.sort_values(["cycle", "ts", "received_at"]).drop_duplicates(["cycle", "ts"], keep="last")
@@ -281,7 +287,6 @@ def run_fleet_scores_stream(
             )
         )
         values = kept[signal].dropna().to_numpy(dtype=float)
-        c, phi = coef.get(unit, (None, None))
         forecast = None
         if c is not None and phi is not None and len(values) >= 2:
             forecast = float(values[-1] + c + phi * (values[-1] - values[-2]))
