@@ -192,3 +192,35 @@ def solve_runs(
             )
 
     return tasks.mapInPandas(solve, RUN_SCHEMA)
+
+
+def best_value(weights: np.ndarray, values: np.ndarray, capacity: int) -> int:
+    """Exact best total value within ``capacity`` by dynamic programming over capacities."""
+    best = np.zeros(max(capacity, 0) + 1, dtype=np.int64)
+    for w, v in zip(weights.astype(np.int64), values.astype(np.int64)):
+        if 0 < w <= capacity:
+            best[w:] = np.maximum(best[w:], best[:-w] + v)
+    return int(best[-1])
+
+
+def exact_optima(items: DataFrame, group: str = "store_id") -> DataFrame:
+    """Per group: item count, total weight, capacity and the exact best value within capacity.
+
+    Work per group is items x capacity, so this is meant for the bounded
+    per-store problems the local searches solve, as their quality floor.
+    """
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        capacity = int(pdf["capacity"].iloc[0])
+        return pd.DataFrame(
+            {
+                group: [int(pdf[group].iloc[0])],
+                "items": [len(pdf)],
+                "total_weight": [int(pdf["weight"].sum())],
+                "capacity": [capacity],
+                "optimum": [best_value(pdf["weight"].to_numpy(), pdf["value"].to_numpy(), capacity)],
+            }
+        )
+
+    schema = f"{group} long, items long, total_weight long, capacity long, optimum long"
+    return items.select(group, "weight", "value", "capacity").groupBy(group).applyInPandas(solve, schema)

@@ -112,6 +112,35 @@ def store_selection_tabu(spark: SparkSession, data_dir: str) -> DataFrame:
     return sel.solve_runs(clean_items(spark, data_dir), "tabu").select(*RUN_COLUMNS)
 
 
+def store_selection_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact best value per store, with the best annealing and tabu values and their share of it.
+
+    The exact value comes from dynamic programming over the store's capacity;
+    the shares tell how close ten local-search runs come to it.
+    """
+    items = clean_items(spark, data_dir).cache()
+    optima = sel.exact_optima(items)
+    runs = sel.solve_runs(items, "annealing").select("store_id", F.lit("annealing").alias("algorithm"), "value").unionByName(
+        sel.solve_runs(items, "tabu").select("store_id", F.lit("tabu").alias("algorithm"), "value")
+    )
+    best = runs.groupBy("store_id").pivot("algorithm", ["annealing", "tabu"]).agg(F.max("value"))
+
+    def share(c: str):
+        return F.when(F.col("optimum") > 0, F.col(c) / F.col("optimum"))
+
+    return optima.join(best, "store_id", "left").select(
+        "store_id",
+        "items",
+        "total_weight",
+        "capacity",
+        "optimum",
+        F.col("annealing").cast("long").alias("best_annealing"),
+        F.col("tabu").cast("long").alias("best_tabu"),
+        share("annealing").alias("annealing_share"),
+        share("tabu").alias("tabu_share"),
+    )
+
+
 def _all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     items = clean_items(spark, data_dir).cache()
     runs = (

@@ -44,3 +44,33 @@ def test_runs_are_reproducible(spark, small_dir):
     a, b = a.sort_values(key).reset_index(drop=True), b.sort_values(key).reset_index(drop=True)
     assert (a.value == b.value).all()
     assert all(list(x) == list(y) for x, y in zip(a.chosen, b.chosen))
+
+
+def test_exact_optimum_matches_brute_force(spark):
+    from itertools import combinations
+
+    from lumenfold.operators.selection import exact_optima
+
+    # Made-up stores: a tiny one, one with an item over capacity, one with ties.
+    rows = [(1, 1, 3, 4, 5), (1, 2, 4, 5, 5), (1, 3, 2, 3, 5)]
+    rows += [(2, 4, 10, 100, 6), (2, 5, 6, 7, 6), (2, 6, 1, 1, 6)]
+    rows += [(3, 7, 2, 2, 4), (3, 8, 2, 2, 4), (3, 9, 2, 2, 4)]
+    df = spark.createDataFrame(rows, "store_id long, item_id long, weight int, value int, capacity long")
+    got = {r.store_id: r.optimum for r in exact_optima(df).collect()}
+    for store in (1, 2, 3):
+        items = [(w, v) for s, _, w, v, _ in rows if s == store]
+        cap = [c for s, *_, c in rows if s == store][0]
+        best = max(
+            sum(v for _, v in combo)
+            for k in range(len(items) + 1)
+            for combo in combinations(items, k)
+            if sum(w for w, _ in combo) <= cap
+        )
+        assert got[store] == best
+
+
+def test_store_selection_optimum_bounds_the_searches(spark, small_dir):
+    out = selection.store_selection_optimum(spark, small_dir).toPandas()
+    assert len(out) > 0
+    assert (out.best_annealing <= out.optimum).all()
+    assert (out.best_tabu <= out.optimum).all()
