@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the panel jobs, used to test them.
+"""DuckDB statements that state what each panel job returns, used to test the jobs.
 
 Each constant states, over the raw tables registered as views under their own
 names, what the job of the same name returns.

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import regex
 
-from lexicon_reference import label, score_text
+from lexicon_plain import label, score_text
 from lumenfold.functions.text import clean_text
 from lumenfold.operators.lexicon import with_lexicon_score
 from lumenfold.plans import text
