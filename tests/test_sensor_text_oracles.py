@@ -1,0 +1,25 @@
+"""Sensor cleaning and post text jobs against their DuckDB statements."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from lumenfold.plans import sensors, sensors_sql, text, text_sql
+from oracle import assert_same_rows, duck
+
+JOBS = [
+    (sensors.sensor_ingest, sensors_sql.SENSOR_INGEST_SQL),
+    (sensors.sensor_standardize, sensors_sql.SENSOR_STANDARDIZE_SQL),
+    (sensors.sensor_first_difference, sensors_sql.SENSOR_FIRST_DIFFERENCE_SQL),
+    (text.post_clean_text, text_sql.POST_CLEAN_TEXT_SQL),
+    (text.post_term_counts, text_sql.POST_TERM_COUNTS_SQL),
+]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("job,sql", JOBS, ids=[j.__name__ for j, _ in JOBS])
+def test_job_matches_sql(spark, data_root, folder, job, sql):
+    data_dir = os.path.join(data_root, folder)
+    assert_same_rows(job(spark, data_dir), duck(data_dir, sql))
