@@ -52,3 +52,27 @@ lagged AS (
 )
 SELECT unit, cycle, ts, diff FROM lagged WHERE rn > 1
 """
+
+_DESCRIBE = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean,
+  CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, min({c}) AS min,
+  quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, max({c}) AS max
+FROM clean"""
+    for c in SENSOR_COLUMNS
+)
+
+SENSOR_DESCRIBE_SQL = f"WITH {CLEAN_READINGS_CTE}\n{_DESCRIBE}"
+
+_ZROW = ", ".join(f"z_{f}" for f in _FEATURES)
+
+SENSOR_WINDOWS_SQL = f"""
+WITH standardized AS ({SENSOR_STANDARDIZE_SQL}),
+framed AS (
+  SELECT unit, cycle AS end_cycle, ts AS end_ts,
+    list([{_ZROW}]) OVER w AS rows,
+    row_number() OVER (PARTITION BY unit ORDER BY cycle, ts) AS rn
+  FROM standardized
+  WINDOW w AS (PARTITION BY unit ORDER BY cycle, ts ROWS BETWEEN 49 PRECEDING AND CURRENT ROW)
+)
+SELECT unit, end_cycle, end_ts, flatten(rows) AS features FROM framed WHERE rn >= 50
+"""

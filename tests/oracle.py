@@ -37,6 +37,8 @@ def _norm(v):
         if math.isnan(v):
             return None
         return float(v)
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if hasattr(v, "item") and not isinstance(v, (list, tuple)):
         try:
             return _norm(v.item())

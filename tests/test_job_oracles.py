@@ -1,4 +1,4 @@
-"""Sensor cleaning and post text jobs against their DuckDB statements."""
+"""Sensor, selection-input and post text jobs against their DuckDB statements."""
 
 from __future__ import annotations
 
@@ -6,13 +6,17 @@ import os
 
 import pytest
 
-from lumenfold.plans import sensors, sensors_sql, text, text_sql
+from lumenfold.plans import selection, selection_sql, sensors, sensors_sql, text, text_sql
 from oracle import assert_same_rows, duck
 
 JOBS = [
     (sensors.sensor_ingest, sensors_sql.SENSOR_INGEST_SQL),
     (sensors.sensor_standardize, sensors_sql.SENSOR_STANDARDIZE_SQL),
     (sensors.sensor_first_difference, sensors_sql.SENSOR_FIRST_DIFFERENCE_SQL),
+    (sensors.sensor_describe, sensors_sql.SENSOR_DESCRIBE_SQL),
+    (sensors.sensor_windows, sensors_sql.SENSOR_WINDOWS_SQL),
+    (selection.store_item_ingest, selection_sql.STORE_ITEM_INGEST_SQL),
+    (selection.random_selection_scores, selection_sql.RANDOM_SELECTION_SCORES_SQL),
     (text.post_clean_text, text_sql.POST_CLEAN_TEXT_SQL),
     (text.post_term_counts, text_sql.POST_TERM_COUNTS_SQL),
 ]
