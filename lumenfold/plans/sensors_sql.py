@@ -76,3 +76,43 @@ framed AS (
 )
 SELECT unit, end_cycle, end_ts, flatten(rows) AS features FROM framed WHERE rn >= 50
 """
+
+LATEST_WINDOW_PER_UNIT_SQL = f"""
+WITH windows AS ({SENSOR_WINDOWS_SQL}),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY unit ORDER BY end_cycle DESC, end_ts DESC) AS newest
+  FROM windows
+)
+SELECT unit, end_cycle, end_ts, features FROM ranked WHERE newest = 1
+"""
+
+# Readings that arrived at most six hours after their event time, deduplicated as in ingest.
+ON_TIME_CTE = f"""
+on_time AS (
+  SELECT * FROM sensor_readings WHERE received_at <= ts + INTERVAL 6 HOUR
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY unit, cycle, ts ORDER BY received_at DESC) AS arrival_rank
+  FROM on_time
+),
+clean AS (
+  SELECT unit, cycle, CAST(ts AS TIMESTAMP) AS ts,
+    {_NO_NAN}
+  FROM ranked WHERE arrival_rank = 1
+)"""
+
+SENSOR_STREAM_INGEST_SQL = f"""
+WITH {ON_TIME_CTE}
+SELECT unit, cycle, ts, sensor2, sensor3, sensor4, sensor7, sensor11, sensor12, sensor15, setting1, setting2, setting3
+FROM clean
+"""
+
+RECENT_POINTS_STREAM_SQL = f"""
+WITH {ON_TIME_CTE},
+ranked_points AS (
+  SELECT unit, cycle, ts, sensor11 AS value,
+    CAST(row_number() OVER (PARTITION BY unit ORDER BY cycle DESC, ts DESC) AS INTEGER) AS position
+  FROM clean
+)
+SELECT unit, position, cycle, ts, value FROM ranked_points WHERE position <= 50
+"""

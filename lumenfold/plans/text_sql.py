@@ -21,3 +21,11 @@ WITH terms AS (
 )
 SELECT post_id, term, count(*) AS count FROM terms GROUP BY post_id, term
 """
+
+# The five posts with the smallest seeded draw u = md5('42:' || post_id), first 8 hex digits over 2^32.
+POST_SAMPLE_SQL = r"""
+SELECT post_id, u, text, topic FROM (
+  SELECT post_id, CAST(('0x' || substr(md5('42:' || post_id), 1, 8)) AS BIGINT) / 4294967296.0 AS u, text, topic
+  FROM posts
+) ORDER BY u, post_id LIMIT 5
+"""

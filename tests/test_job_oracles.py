@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from lumenfold.plans import selection, selection_sql, sensors, sensors_sql, text, text_sql
+from lumenfold.plans import selection, selection_sql, sensors, sensors_sql, streams, text, text_sql
 from oracle import assert_same_rows, duck
 
 JOBS = [
@@ -15,6 +15,10 @@ JOBS = [
     (sensors.sensor_first_difference, sensors_sql.SENSOR_FIRST_DIFFERENCE_SQL),
     (sensors.sensor_describe, sensors_sql.SENSOR_DESCRIBE_SQL),
     (sensors.sensor_windows, sensors_sql.SENSOR_WINDOWS_SQL),
+    (sensors.latest_window_per_unit, sensors_sql.LATEST_WINDOW_PER_UNIT_SQL),
+    (streams.sensor_stream_ingest, sensors_sql.SENSOR_STREAM_INGEST_SQL),
+    (streams.recent_points_stream, sensors_sql.RECENT_POINTS_STREAM_SQL),
+    (text.post_sample, text_sql.POST_SAMPLE_SQL),
     (selection.store_item_ingest, selection_sql.STORE_ITEM_INGEST_SQL),
     (selection.random_selection_scores, selection_sql.RANDOM_SELECTION_SCORES_SQL),
     (text.post_clean_text, text_sql.POST_CLEAN_TEXT_SQL),
