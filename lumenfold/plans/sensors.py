@@ -50,20 +50,26 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_readings")
 
 
-def latest_arrivals(log: DataFrame) -> DataFrame:
-    """One row per (unit, cycle, ts): the latest arrival, with NaN turned into NULL."""
+def latest_arrivals(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (unit, cycle, ts): the latest arrival, with NaN turned into NULL.
+
+    ``columns`` limits the measurements carried (all by default); the latest
+    arrival is chosen by ``received_at`` alone, so the kept row is the same and
+    the Parquet scan reads only the columns asked for.
+    """
+    columns = SENSOR_COLUMNS if columns is None else list(columns)
     latest = log.groupBy(*KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in ["received_at"] + SENSOR_COLUMNS]), F.col("received_at")).alias("r")
+        F.max_by(F.struct(*[F.col(c) for c in ["received_at"] + columns]), F.col("received_at")).alias("r")
     )
     return latest.select(
         *KEY,
         F.col("r.received_at").alias("accepted_at"),
-        *[F.when(F.isnan(F.col(f"r.{c}")), F.lit(None).cast("double")).otherwise(F.col(f"r.{c}")).alias(c) for c in SENSOR_COLUMNS],
+        *[F.when(F.isnan(F.col(f"r.{c}")), F.lit(None).cast("double")).otherwise(F.col(f"r.{c}")).alias(c) for c in columns],
     )
 
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_arrivals(readings(spark, data_dir))
+def clean_readings(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    return latest_arrivals(readings(spark, data_dir), columns)
 
 
 @dataclass
@@ -175,7 +181,7 @@ def sensor_first_difference(spark: SparkSession, data_dir: str, signal: str = DE
     Positions and one-row halos keep every window partition bounded, so a
     unit holding a large share of the log is spread over many tasks.
     """
-    clean = clean_readings(spark, data_dir).select(*KEY, F.col(signal).alias("x"))
+    clean = clean_readings(spark, data_dir, [signal]).select(*KEY, F.col(signal).alias("x"))
     chunks = halo_chunks(with_positions(clean, ["unit"], ["cycle", "ts"]), halo=1)
     w = chunk_window(["unit"])
     return (
@@ -246,7 +252,7 @@ def latest_window_per_unit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def signal_series(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
-    return ts.ordered_signal(clean_readings(spark, data_dir), signal)
+    return ts.ordered_signal(clean_readings(spark, data_dir, [signal]), signal)
 
 
 def unit_adf_test(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
