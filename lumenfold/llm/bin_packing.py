@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.llm.common import materialize
 from lumenfold.llm.tokenizing import tokenizer_json, worker_encoder
+from lumenfold.llm.word_arrays import small_batches
 
 CAPACITY = 2048
 GROUP = 8192
@@ -42,7 +43,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, edges = encoder.encode(batch.column("text"))
             joined = np.insert(ids, edges[1:], end_id).astype("<u4")
             first = (edges + np.arange(len(edges)))[:-1]

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.llm.common import materialize
 from lumenfold.llm.grouping import components, group_edges, in_blocks, map_groups, roots
+from lumenfold.llm.word_arrays import small_batches
 
 SHINGLE = 5
 PERCENT = 85
@@ -120,7 +121,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     offset = (_random(HASHES, 3) >> np.uint64(32)).astype(np.uint32)
     names = [c.split()[0] for c in SET_SCHEMA.split(", ")]
     with np.errstate(over="ignore"):
-        for batch in batches:
+        for batch in small_batches(batches):
             shingles, edges = shingle_sets(batch.column("text"))
             minima = np.zeros((batch.num_rows, HASHES), np.uint32)
             identity = np.zeros((batch.num_rows, 2), np.uint64)

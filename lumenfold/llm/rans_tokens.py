@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lumenfold.llm.common import materialize
 from lumenfold.llm.tokenizing import tokenizer_json, worker_encoder
+from lumenfold.llm.word_arrays import small_batches
 from lumenfold.session import new_output_dir
 
 VOCABULARY = 1 << 16
@@ -118,7 +119,7 @@ def tokenize_sorted(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids, edges = encoder.encode(batch.column("text"))
             joined = np.insert(ids, edges[1:], end_id)
             if joined.max(initial=0) >= VOCABULARY:
