@@ -47,12 +47,21 @@ BASE_ADDED = 0.1
 PIECE_SCHEMA = "piece long, doc_ids array<long>, training binary, sizes binary, words binary, tokens binary, n_words long, n_training long"
 REQUEST_SCHEMA = "part int, piece long, grams binary, times binary"
 ANSWER_SCHEMA = "piece long, part int, totals binary, frequent array<long>, n_distinct long"
-COUNT_SCHEMA = "doc_id long, held_out boolean, words binary, pairs binary, contexts binary"
+COUNT_SCHEMA = "doc_id long, held_out boolean, words binary, pairs binary"
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 # Ratios of estimates are counted on a logarithmic grid, which bounds what the weights are learned from.
 GRID, STEPS, SHIFT = 256, 8, 64
 
 
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress 32-bit numbers byte by byte of their width, since the high bytes are mostly zero."""
+    return zlib.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+
+
 def _cut_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each piece: its distinct words as sorted hashes (the end token among them) and its texts as indexes into them."""
     from pyspark import TaskContext
@@ -65,7 +74,7 @@ def _cut_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.insert(place[index], begins[1:], place[-1]).astype("<u4")
         sizes = (np.diff(begins) + 1).astype("<u4")
         training = np.array(batch.column("training").to_pylist(), bool)
-        row = [piece, batch.column("doc_id").to_pylist(), training.tobytes(), sizes.tobytes(), hashes.tobytes(), tokens.tobytes(), len(hashes), int(sizes[training].sum())]
+        row = [piece, batch.column("doc_id").to_pylist(), training.tobytes(), sizes.tobytes(), hashes.tobytes(), _pack(tokens), len(hashes), int(sizes[training].sum())]
         types = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64(), pa.int64()]
         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], [c.split()[0] for c in PIECE_SCHEMA.split(", ")])
         piece += 1
@@ -75,7 +84,7 @@ def _open(row: dict) -> tuple[np.ndarray, ...]:
     """Hashes of the distinct words, token indexes, document sizes, and whether each token is for training."""
     sizes = np.frombuffer(row["sizes"], "<u4").astype(np.int64)
     training = np.repeat(np.frombuffer(row["training"], bool), sizes)
-    return np.frombuffer(row["words"], np.uint64), np.frombuffer(row["tokens"], "<u4").astype(np.int64), sizes, training
+    return np.frombuffer(row["words"], np.uint64), _unpack(row["tokens"]).astype(np.int64), sizes, training
 
 
 def _pairs(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -153,8 +162,8 @@ def _count(least: float):
 def count_tokens(spark: SparkSession, docs: DataFrame, training: Column) -> tuple[DataFrame, int, int]:
     """Corpus counts for every token of every document, the number of training tokens, and of distinct ones.
 
-    Each row holds three compressed arrays over the document's tokens: ``words``, how often the token occurs;
-    ``pairs``, how often it follows its context; ``contexts``, the count of a frequent context, else 0.
+    Each row holds two compressed arrays over the document's tokens: ``words``, how often the token occurs, and
+    ``pairs``, how often it follows the token before it, if that is a frequent context.
     """
     cut = docs.select("doc_id", "text", F.coalesce(training, F.lit(True)).alias("training")).mapInArrow(_cut_corpus, PIECE_SCHEMA)
     path = new_output_dir(spark, "lm-pieces")
@@ -163,7 +172,7 @@ def count_tokens(spark: SparkSession, docs: DataFrame, training: Column) -> tupl
     size = pieces.agg(F.sum("n_words"), F.sum("n_training")).first()
     n_words, n_training = size[0] or 0, size[1] or 0
     parts = max(8, -(-n_words // PART_ENTRIES))
-    answers = map_groups(_ask(pieces, parts, None), ["part"], _count(max(1.0, CONTEXT_SHARE * n_training)), ANSWER_SCHEMA)
+    answers = map_groups(_ask(pieces, parts, None), ["part"], _count(_least_context(n_training)), ANSWER_SCHEMA)
     answers = materialize(spark, answers, "lm-words")
     vocabulary = answers.agg(F.sum("n_distinct")).first()[0] or 0
     frequent = np.array([r[0] for r in answers.select(F.explode("frequent")).collect()], np.int64).astype(np.uint64)
@@ -180,22 +189,26 @@ def count_tokens(spark: SparkSession, docs: DataFrame, training: Column) -> tupl
                 word_counts, pair_counts = (np.frombuffer(b"".join(a["totals"] for a in row["answers"] if a["n"] == n), "<u4") for n in (1, 2))
                 counted, found = _pairs(words, tokens, sizes, frequent)
                 ends = np.cumsum(sizes)
-                own, after, context = word_counts[tokens], np.zeros(len(tokens), "<u4"), np.zeros(len(tokens), "<u4")
+                own, after = word_counts[tokens], np.zeros(len(tokens), "<u4")
                 after[counted] = pair_counts[np.unique(found, return_inverse=True)[1]]
-                context[1:] = own[:-1]
-                context[ends - sizes] = word_counts[np.searchsorted(words, END)]
-                context[~counted] = 0
-                arrays = [pa.array([zlib.compress(x[a:b].tobytes(), 1) for a, b in zip(ends - sizes, ends, strict=True)], pa.binary()) for x in (own, after, context)]
+                arrays = [pa.array([_pack(x[a:b]) for a, b in zip(ends - sizes, ends, strict=True)], pa.binary()) for x in (own, after)]
                 held = pa.array(~np.frombuffer(row["training"], bool))
-                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), held, *arrays], ["doc_id", "held_out", "words", "pairs", "contexts"])
+                yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), held, *arrays], ["doc_id", "held_out", "words", "pairs"])
 
     counted = pieces.join(both, "piece").mapInArrow(run, COUNT_SCHEMA)
     return materialize(spark, counted, "lm-counts"), n_training, vocabulary
 
 
-def _counts_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
-    for arrays in zip(*(batch.column(c).to_pylist() for c in ("words", "pairs", "contexts")), strict=True):
-        yield tuple(np.frombuffer(zlib.decompress(a), "<u4").astype(np.float64) for a in arrays)
+def _counts_of(batch: pa.RecordBatch, n_training: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per document: count of each token, of its pair, and of its context, which is 0 where the context is rare."""
+    for words, pairs in zip(batch.column("words").to_pylist(), batch.column("pairs").to_pylist(), strict=True):
+        own = _unpack(words).astype(np.float64)
+        contexts = np.roll(own, 1)  # a text's first word follows an end, which is also its last token
+        yield own, _unpack(pairs).astype(np.float64), np.where(contexts >= _least_context(n_training), contexts, 0)
+
+
+def _least_context(n_training: int) -> float:
+    return max(1.0, CONTEXT_SHARE * n_training)
 
 
 def _bucket(contexts: np.ndarray) -> np.ndarray:
@@ -213,7 +226,7 @@ def learn_weights(counted: DataFrame, n_training: int, vocabulary: int, rounds:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, int] = {}
         for batch in batches:
-            for words, pairs, contexts in _counts_of(batch):
+            for words, pairs, contexts in _counts_of(batch, n_training):
                 alone = (words - 1) / max(n_training - 1, 1) * (vocabulary + 1)
                 paired = np.where(contexts > 1, (pairs - 1) / np.maximum(contexts - 1, 1) * (vocabulary + 1), 0)
                 cell = (_bucket(contexts) * GRID + place(paired)) * GRID + place(alone)
@@ -248,7 +261,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for words, pairs, contexts in _counts_of(batch):
+            for words, pairs, contexts in _counts_of(batch, n_training):
                 w = weights[_bucket(contexts)]
                 p = w[:, 0] * pairs / np.maximum(contexts, 1) + w[:, 1] * words / max(n_training, 1) + w[:, 2] / (vocabulary + 1)
                 base = np.log10((words + BASE_ADDED) / (n_training + BASE_ADDED * (vocabulary + 1)))

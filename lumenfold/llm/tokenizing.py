@@ -18,7 +18,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 
-# Distinct pieces kept for later batches; beyond it the cache starts afresh.
+# Distinct pieces kept for later batches. Frequent ones come early, so a full cache stays as it is.
 MAX_CACHED = 800_000
 
 _KIND = np.zeros(256, np.uint8)  # 1 white space, 2 letter, 3 punctuation, 0 anything else
@@ -60,28 +60,26 @@ class BatchEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(definition)
-        self._forget()
-
-    def _forget(self) -> None:
         self._slots: dict[str, int] = {}
         self._ids = np.empty(1 << 20, np.uint32)
         self._ends = np.zeros(1, np.int64)
 
     def _slots_of(self, pieces: list[str]) -> np.ndarray:
-        if len(self._slots) > MAX_CACHED:
-            self._forget()
         slots = self._slots
+        self._ends = self._ends[: len(slots) + 1]  # without what the last batch could not keep
         new = [p for p in pieces if p not in slots]
-        if new:
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
-            used, more = int(self._ends[-1]), int(sizes.sum())
-            if used + more > len(self._ids):
-                self._ids = np.concatenate([self._ids[:used], np.empty(max(used, more), np.uint32)])
-            self._ids[used : used + more] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, more)
-            self._ends = np.concatenate([self._ends, used + np.cumsum(sizes)])
-            slots.update(zip(new, range(len(slots), len(slots) + len(new)), strict=True))
-        return np.fromiter(map(slots.__getitem__, pieces), np.int64, len(pieces))
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        used, more = int(self._ends[-1]), int(sizes.sum())
+        if used + more > len(self._ids):
+            self._ids = np.concatenate([self._ids[:used], np.empty(max(used // 2, more), np.uint32)])
+        self._ids[used : used + more] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, more)
+        self._ends = np.concatenate([self._ends, used + np.cumsum(sizes)])
+        passing = dict(zip(new, range(len(slots), len(slots) + len(new)), strict=True))
+        if len(slots) + len(new) <= MAX_CACHED:
+            slots.update(passing)
+            passing = {}
+        return np.fromiter((slots[p] if p in slots else passing[p] for p in pieces), np.int64, len(pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets at which each text's ids begin; null counts as empty."""
