@@ -20,10 +20,9 @@ from lumenfold.functions.stats import f_upper_p, t_two_sided_p
 
 
 def group_moments(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group: count, mean and sum of squared deviations of the non-null values."""
+    """Per group: count, mean and sum of squared deviations of the non-null values; a group without any has count 0."""
     return (
-        df.where(F.col(value).isNotNull())
-        .groupBy(group)
+        df.groupBy(group)
         .agg(
             F.count(value).alias("n"),
             F.avg(value).alias("mean"),
@@ -55,6 +54,7 @@ def pooled_t_tests(moments: DataFrame, group: str) -> DataFrame:
 
 def one_way_anova(moments: DataFrame) -> DataFrame:
     """One-way ANOVA from per-group moments: sums of squares, degrees of freedom, F and p."""
+    moments = moments.where("n > 0")
     totals = moments.agg(
         F.count(F.lit(1)).alias("groups"),
         F.sum("n").alias("n"),
@@ -151,6 +151,7 @@ def _tukey_upper_tail(q: pd.Series, k: pd.Series, df: pd.Series) -> pd.Series:
 
 def tukey_hsd(moments: DataFrame, group: str, alpha: float = 0.05) -> DataFrame:
     """Tukey-Kramer comparison of every pair of group means (a < b)."""
+    moments = moments.where("n > 0")
     stats = moments.agg(
         F.count(F.lit(1)).alias("k"),
         (F.sum("n") - F.count(F.lit(1))).alias("df_within"),

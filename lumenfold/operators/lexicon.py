@@ -26,7 +26,10 @@ NORMALISER = 15.0
 MAX_LEXICON_TERMS = 50_000
 
 _EDGE_PUNCT = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
-_ALL_CAPS = r"^[^\p{L}]*(\p{Lu}[^\p{L}]*){2,}$"
+# A token is in capitals if it has two capital letters and no other letter. Single character classes keep the
+# search iterative; a repeated group would use the stack once per letter.
+_OTHER_LETTER = r"[\p{L}&&[^\p{Lu}]]"
+_TWO_CAPITALS = r"\p{Lu}[^\p{Lu}]*\p{Lu}"
 
 
 def lexicon_map(lexicon: DataFrame) -> Column:
@@ -67,7 +70,7 @@ def with_lexicon_score(df: DataFrame, text_col: str, lexicon: DataFrame, out: st
                     "hit"
                 ),
                 p.getField("bare").alias("bare"),
-                p.getField("tok").rlike(_ALL_CAPS).alias("caps"),
+                (p.getField("tok").rlike(_TWO_CAPITALS) & ~p.getField("tok").rlike(_OTHER_LETTER)).alias("caps"),
             ),
         ),
     )

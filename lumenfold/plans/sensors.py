@@ -255,9 +255,19 @@ def signal_series(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGN
     return ts.ordered_signal(clean_readings(spark, data_dir, [signal]), signal)
 
 
+def every_unit(spark: SparkSession, data_dir: str, results: DataFrame, **constants: int) -> DataFrame:
+    """Add a row for each unit of the log that ``results`` lacks because its signal has no value at all.
+
+    ``constants`` names the columns that such a row still fills; the others are null.
+    """
+    missing = readings(spark, data_dir).select("unit").distinct().join(results.select("unit"), "unit", "left_anti")
+    rows = missing.select("unit", *[F.lit(constants.get(f.name)).cast(f.dataType).alias(f.name) for f in results.schema if f.name != "unit"])
+    return results.unionByName(rows)
+
+
 def unit_adf_test(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """Augmented Dickey-Fuller test with a constant for the signal of every unit."""
-    return ts.adf_by_unit(signal_series(spark, data_dir, signal))
+    return every_unit(spark, data_dir, ts.adf_by_unit(signal_series(spark, data_dir, signal)), n=0)
 
 
 def unit_stationary_series(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
@@ -278,12 +288,13 @@ def unit_stationary_series(spark: SparkSession, data_dir: str, signal: str = DEF
 
 def unit_arima_order(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """Stepwise ARIMA order per unit with one difference, by AIC."""
-    return ts.arima_order_by_unit(signal_series(spark, data_dir, signal))
+    return every_unit(spark, data_dir, ts.arima_order_by_unit(signal_series(spark, data_dir, signal)), d=1)
 
 
 def unit_forecast(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL, steps: int = 1) -> DataFrame:
     """Next-step forecast per unit from ARIMA(1,1,0) fitted by conditional least squares."""
-    return ts.ar1_difference_forecast(signal_series(spark, data_dir, signal), steps)
+    forecast = ts.ar1_difference_forecast(signal_series(spark, data_dir, signal), steps)
+    return every_unit(spark, data_dir, forecast, step=1)
 
 
 # ---------------------------------------------------------------------------
