@@ -18,8 +18,7 @@ their names cannot clash with the result's.
 
 from __future__ import annotations
 
-import json
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,19 +103,26 @@ def bucket_ratios(spark: SparkSession, docs: DataFrame, trusted: DataFrame, buck
 
 def judge_documents(spark: SparkSession, docs: DataFrame, trusted: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Score and judge every document of ``docs`` (doc_id, text, ...); ``trusted`` holds ids of good ones."""
-    # A constant expression, so the table is parsed once and not per row.
-    ratios = F.from_json(F.lit(json.dumps(bucket_ratios(spark, docs, trusted))), "array<double>")
-    text = F.coalesce(F.col("doc.text"), F.lit(""))
-    count = F.size("tokens")
-    signals = docs.select(F.struct("*").alias("doc")).withColumn("tokens", words(F.col("doc.text")))
-    signals = signals.select(
-        "doc",
-        count.cast("long").alias("n_words"),
-        F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
-        (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        repeated_lines(text).alias("n_dup_lines"),
-        repeated_words(F.col("tokens")).alias("n_repeat_words"),
-        (F.aggregate(ngram_buckets(F.col("tokens")), F.lit(0.0), lambda acc, b: acc + F.get(ratios, b)) / F.greatest(2 * count, F.lit(1))).alias("score"),
-    )
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
-    return signals.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & (F.col("score") >= threshold))
+    ratios = F.lit(np.array(bucket_ratios(spark, docs, trusted)))
+    text = F.coalesce(F.col("text"), F.lit(""))
+
+    def signals(tokens: Column) -> Column:
+        count = F.size(tokens)
+        score = F.aggregate(ngram_buckets(tokens), F.lit(0.0), lambda acc, b: acc + F.get(ratios, b)) / F.greatest(2 * count, F.lit(1))
+        return F.struct(
+            count.cast("long").alias("n_words"),
+            F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
+            (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
+            repeated_lines(text).alias("n_dup_lines"),
+            repeated_words(tokens).alias("n_repeat_words"),
+            score.alias("score"),
+        )
+
+    def verdict(found: Column) -> Column:
+        failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"])
+        return F.struct(found.alias("signals"), failed.alias("base_failed"), (~failed & (found["score"] >= threshold)).alias("kept"))
+
+    # One expression from text to verdict: a filter on the verdict is pushed below this projection, and there it must
+    # not split the text again for every word.
+    judged = docs.select(F.struct("*").alias("doc"), _let(_let(words(F.col("text")), signals), verdict).alias("found"))
+    return judged.select("doc", "found.signals.*", "found.base_failed", "found.kept")
