@@ -38,18 +38,18 @@ def _piece_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Offsets at which a text may be cut, and the start of every text."""
     kind = _KIND[data]
     space = kind == 1
-    cut = np.flatnonzero((space[1:] & ~space[:-1]) | ((kind[1:] == 3) & (kind[:-1] == 2))) + 1
+    cut = np.zeros(len(data) + 1, bool)
+    cut[1:-1] = (space[1:] & ~space[:-1]) | ((kind[1:] == 3) & (kind[:-1] == 2))
     # The character before may itself be white space outside ASCII; no cut there.
-    last = data[cut - 1]
-    wide = cut[last >= 0x80]
+    wide = np.flatnonzero(cut[1:-1] & (data[:-1] >= 0x80)) + 1
     if len(wide):
         c, b, a = data[wide - 1], data[wide - 2], data[np.maximum(wide - 3, 0)]
         blank = (b == 0xC2) & ((c == 0x85) | (c == 0xA0))
         blank |= (a == 0xE1) & (b == 0x9A) & (c == 0x80) | (a == 0xE3) & (b == 0x80) & (c == 0x80) | (a == 0xE2) & (b == 0x81) & (c == 0x9F)
         blank |= (a == 0xE2) & (b == 0x80) & ((c <= 0x8A) | (c == 0xA8) | (c == 0xA9) | (c == 0xAF))
-        cut = np.setdiff1d(cut, wide[blank], assume_unique=True)
-    starts = bounds[:-1][np.diff(bounds) > 0]
-    return np.union1d(cut, starts)
+        cut[wide[blank]] = False
+    cut[bounds] = True  # an empty text shares its offset with the next one
+    return np.flatnonzero(cut[:-1])
 
 
 class BatchEncoder:
