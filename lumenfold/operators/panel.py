@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumenfold.operators.joins import checked_broadcast
 from lumenfold.functions.parsing import (
     certainty_weight,
     has_interval,
@@ -148,7 +147,7 @@ def panel_features(aligned: DataFrame, factors: DataFrame) -> DataFrame:
         F.col("development_level").cast("double").alias("region_development"),
     )
     area_window = Window.partitionBy("country").orderBy("year", "mortality_record_id", "nutrition_record_id")
-    base = aligned.join(checked_broadcast(dims), "region", "left").select(
+    base = aligned.join(dims, "region", "left").select(
         "mortality_record_id",
         "nutrition_record_id",
         F.col("area").alias("country"),
@@ -215,5 +214,20 @@ def impute_means(df: DataFrame, columns: list[str]) -> DataFrame:
     )
 
 
+def impute_modes(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Replace NULLs in the text ``columns`` by the column's most frequent value, the smallest on ties.
+
+    Values are counted per column before any task compares them, so a column with
+    very many distinct values is no trouble; one row per column reaches the driver.
+    """
+    if not columns:
+        return df
+    cells = df.select(F.explode(F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("value")) for c in columns])).alias("cell"))
+    counts = cells.select("cell.*").where("value is not null").groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("name").agg(F.min(F.struct(-F.col("n"), F.col("value").alias("value"))).alias("best"))
+    modes = {r["name"]: r["value"] for r in best.select("name", "best.value").collect()}
+    return df.select(*[F.coalesce(F.col(c), F.lit(modes[c])).alias(c) if c in modes else F.col(c) for c in df.columns])
+
+
 def double_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if f.dataType.typeName() == "double"]

@@ -108,8 +108,10 @@ def tabu_search(
         allowed |= fit > best_f
         if not allowed.any():
             break
-        masked = np.where(allowed, fit, np.iinfo(np.int64).min)
-        i = int(np.argmax(masked))
+        # Among equally good flips (all are worth 0 while every one is overweight) take the one with the least excess.
+        best_flips = allowed & (fit == fit[allowed].max())
+        i = int(np.argmin(np.where(best_flips, np.maximum(nw - capacity, 0), np.iinfo(np.int64).max)))
+        lighter = capacity < cur_w and nw[i] < cur_w
         cur[i] ^= 1
         cur_w, cur_v = int(nw[i]), int(nv[i])
         tabu.append(i)
@@ -118,7 +120,7 @@ def tabu_search(
         if cur_w <= capacity and cur_v > best_f:
             best, best_f = cur.copy(), cur_v
             stale = 0
-        else:
+        elif not lighter:  # shedding excess weight is progress too
             stale += 1
         trace.append(best_f)
         if stale >= patience:
@@ -140,17 +142,23 @@ def solve_runs(
     runs: int = RUNS,
     param_values: list[float] | None = None,
     seed: int = SEED,
+    stores: DataFrame | None = None,
 ) -> DataFrame:
     """Run ``algorithm`` ('annealing' or 'tabu') ``runs`` times per store and parameter value.
 
     The parameter is the cooling rate for annealing and the tabu list size for
-    tabu search; ``None`` uses the default.
+    tabu search; ``None`` uses the default. With ``stores`` (store_id, capacity) a
+    store without items has its runs too, each with nothing chosen.
     """
     if algorithm not in ("annealing", "tabu"):
         raise ValueError("algorithm must be 'annealing' or 'tabu'")
     default = COOLING_RATE if algorithm == "annealing" else float(TABU_SIZE)
     params = [float(p) for p in (param_values or [default])]
-    tasks = problems(items).select(
+    gathered = problems(items)
+    if stores is not None:
+        none = F.array().cast(gathered.schema["items"].dataType)
+        gathered = stores.join(gathered.drop("capacity"), "store_id", "left").withColumn("items", F.coalesce("items", none))
+    tasks = gathered.select(
         "store_id",
         "items",
         "capacity",
@@ -183,7 +191,7 @@ def solve_runs(
                         int(w[sel].sum()),
                         int(v[sel].sum()),
                         seconds,
-                        [int(x) for x in trace],
+                        [int(x) for x in trace] or [0],
                     )
                 )
             yield pd.DataFrame(

@@ -40,7 +40,7 @@ def word_frequencies(docs: DataFrame, text_col: str, stop_words=STOP_WORDS, top:
     )
     singular = F.expr("substring(term, 1, length(term) - 1)")
     plural = (F.col("term").endswith("s")) & ~F.col("term").endswith("ss") & (F.length("term") > 1)
-    candidates = counts.select("term", "count", F.when(plural, singular).alias("singular"))
+    candidates = counts.select("term", "count", F.when(plural, singular).otherwise(F.col("term")).alias("singular"))
     known = counts.select(F.col("term").alias("singular"), F.lit(True).alias("exists"))
     folded = candidates.join(known, "singular", "left").select(
         F.when(F.col("exists"), F.col("singular")).otherwise(F.col("term")).alias("term"), "count"

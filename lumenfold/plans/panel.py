@@ -18,7 +18,6 @@ from lumenfold.functions.scoring import confidence_score, priority_band, quality
 from lumenfold.functions.stats import pearson
 from lumenfold.operators import panel as ops
 from lumenfold.operators.group_stats import group_moments, one_way_anova, pooled_t_tests, tukey_hsd
-from lumenfold.operators.joins import checked_broadcast, short_list
 from lumenfold.operators.ordering import positions
 from lumenfold.session import new_output_dir
 from lumenfold.sources.files import read_csv, write_csv, write_parquet
@@ -225,7 +224,7 @@ def panel_abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aligned_with_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     dims = factor_table(spark, data_dir).select("region", "healthcare_access", "development_level")
-    return aligned_rows(spark, data_dir).join(checked_broadcast(dims), "region", "left")
+    return aligned_rows(spark, data_dir).join(dims, "region", "left")
 
 
 def region_patterns_of(df: DataFrame) -> DataFrame:
@@ -328,13 +327,14 @@ def pairwise_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
 def ttest_pair_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symmetric region-by-region matrix of t-test p-values; diagonal and gaps are 1."""
     aligned = aligned_rows(spark, data_dir)
-    regions = short_list(aligned, "region")
+    regions = aligned.select("region").distinct()
     tests = pooled_t_tests(group_moments(aligned, "region", "exposure"), "region")
     mirrored = tests.select(
         F.col("region_a").alias("row_region"), F.col("region_b").alias("col_region"), "p_value"
     ).unionByName(tests.select(F.col("region_b").alias("row_region"), F.col("region_a").alias("col_region"), "p_value"))
-    grid = spark.createDataFrame([(a, b) for a in regions for b in regions], "row_region string, col_region string")
-    return grid.join(F.broadcast(mirrored), ["row_region", "col_region"], "left").select(
+    # The matrix itself holds every pair, so its frame is the product of the distinct regions.
+    grid = regions.select(F.col("region").alias("row_region")).crossJoin(regions.select(F.col("region").alias("col_region")))
+    return grid.join(mirrored, ["row_region", "col_region"], "left").select(
         "row_region",
         "col_region",
         F.when(F.col("row_region") == F.col("col_region"), F.lit(1.0))
@@ -547,16 +547,10 @@ def panel_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
 def region_one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Indicator columns for region, without the first region in code-point order, in long form."""
     mortality = clean_rows(spark, data_dir).where(F.col("source") == "mortality").select("record_id", "region")
-    categories = sorted(short_list(mortality.where(F.col("region").isNotNull()), "region"))[1:]
-    if not categories:
-        return spark.createDataFrame([], "record_id bigint, category string, indicator double")
-    cells = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("category"),
-                F.when(F.col("region") == c, F.lit(1.0)).otherwise(F.lit(0.0)).alias("indicator"),
-            )
-            for c in categories
-        ]
+    categories = mortality.where(F.col("region").isNotNull()).select(F.col("region").alias("category")).distinct()
+    first = categories.agg(F.min("category").alias("first"))
+    categories = categories.join(first, F.col("category") > F.col("first")).select("category")
+    # The long form holds every record once per category.
+    return mortality.crossJoin(categories).select(
+        "record_id", "category", F.when(F.col("region") == F.col("category"), F.lit(1.0)).otherwise(F.lit(0.0)).alias("indicator")
     )
-    return mortality.select("record_id", F.explode(cells).alias("c")).select("record_id", "c.category", "c.indicator")

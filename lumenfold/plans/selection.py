@@ -42,6 +42,11 @@ def clean_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reasons(spark, data_dir).where(F.col("reason").isNull()).select(*ITEM_COLUMNS)
 
 
+def valid_stores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores with a valid budget (store_id, capacity), whether or not they have valid items."""
+    return read_table(spark, data_dir, "pack_budgets").where("store_id is not null and capacity >= 0").distinct()
+
+
 def store_item_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate items and budgets, write the clean selection input and the quarantine with reasons."""
     tagged = _reasons(spark, data_dir).cache()
@@ -57,7 +62,10 @@ def store_item_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         "capacity",
         F.when(F.col("capacity").isNull(), "null_capacity").otherwise("negative_capacity").alias("reason"),
     )
-    write_parquet(bad_stores, f"{root}/quarantine_stores")
+    unbudgeted = tagged.join(budgets, "store_id", "left_anti").select(
+        "store_id", F.lit(None).cast("long").alias("capacity"), F.lit("no_budget").alias("reason")
+    )
+    write_parquet(bad_stores.unionByName(unbudgeted.distinct()), f"{root}/quarantine_stores")
     write_parquet(
         tagged.groupBy(F.coalesce(F.col("reason"), F.lit("valid")).alias("reason")).count(), f"{root}/counts"
     )
@@ -76,7 +84,7 @@ def random_selection_scores(spark: SparkSession, data_dir: str, candidates: int
             F.sum(F.when(pick, F.col("weight")).otherwise(0)).alias(f"w{c}"),
             F.sum(F.when(pick, F.col("value")).otherwise(0)).alias(f"v{c}"),
         ]
-    per_store = items.groupBy("store_id").agg(F.first("capacity").alias("capacity"), *aggs)
+    per_store = valid_stores(spark, data_dir).join(items.groupBy("store_id").agg(*aggs), "store_id", "left").fillna(0)
     cells = F.array(
         *[
             F.struct(
@@ -104,12 +112,12 @@ RUN_COLUMNS = ["store_id", "run", "chosen", "total_weight", "value", "seconds",
 
 def store_selection_annealing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten seeded simulated-annealing runs per store."""
-    return sel.solve_runs(clean_items(spark, data_dir), "annealing").select(*RUN_COLUMNS)
+    return sel.solve_runs(clean_items(spark, data_dir), "annealing", stores=valid_stores(spark, data_dir)).select(*RUN_COLUMNS)
 
 
 def store_selection_tabu(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten seeded tabu-search runs per store."""
-    return sel.solve_runs(clean_items(spark, data_dir), "tabu").select(*RUN_COLUMNS)
+    return sel.solve_runs(clean_items(spark, data_dir), "tabu", stores=valid_stores(spark, data_dir)).select(*RUN_COLUMNS)
 
 
 def store_selection_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,9 +127,10 @@ def store_selection_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
     the shares tell how close ten local-search runs come to it.
     """
     items = clean_items(spark, data_dir).cache()
-    optima = sel.exact_optima(items)
-    runs = sel.solve_runs(items, "annealing").select("store_id", F.lit("annealing").alias("algorithm"), "value").unionByName(
-        sel.solve_runs(items, "tabu").select("store_id", F.lit("tabu").alias("algorithm"), "value")
+    stores = valid_stores(spark, data_dir)
+    optima = stores.join(sel.exact_optima(items).drop("capacity"), "store_id", "left").fillna(0)
+    runs = sel.solve_runs(items, "annealing", stores=stores).select("store_id", F.lit("annealing").alias("algorithm"), "value").unionByName(
+        sel.solve_runs(items, "tabu", stores=stores).select("store_id", F.lit("tabu").alias("algorithm"), "value")
     )
     best = runs.groupBy("store_id").pivot("algorithm", ["annealing", "tabu"]).agg(F.max("value"))
 
@@ -143,9 +152,10 @@ def store_selection_optimum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     items = clean_items(spark, data_dir).cache()
+    stores = valid_stores(spark, data_dir)
     runs = (
-        sel.solve_runs(items, "annealing").select(F.lit("annealing").alias("algorithm"), *RUN_COLUMNS)
-        .unionByName(sel.solve_runs(items, "tabu").select(F.lit("tabu").alias("algorithm"), *RUN_COLUMNS))
+        sel.solve_runs(items, "annealing", stores=stores).select(F.lit("annealing").alias("algorithm"), *RUN_COLUMNS)
+        .unionByName(sel.solve_runs(items, "tabu", stores=stores).select(F.lit("tabu").alias("algorithm"), *RUN_COLUMNS))
     )
     path = write_parquet(runs, f"{new_output_dir(spark, 'selection_runs')}/runs")
     return spark.read.parquet(path)
@@ -175,10 +185,11 @@ def best_run_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def selection_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean best value of ten runs per store for each cooling rate and each tabu list size."""
     items = clean_items(spark, data_dir).cache()
-    annealing = sel.solve_runs(items, "annealing", param_values=list(COOLING_RATES)).select(
+    stores = valid_stores(spark, data_dir)
+    annealing = sel.solve_runs(items, "annealing", param_values=list(COOLING_RATES), stores=stores).select(
         F.lit("annealing").alias("algorithm"), F.lit("cooling_rate").alias("parameter"), "store_id", "param_value", "value"
     )
-    tabu = sel.solve_runs(items, "tabu", param_values=[float(s) for s in TABU_SIZES]).select(
+    tabu = sel.solve_runs(items, "tabu", param_values=[float(s) for s in TABU_SIZES], stores=stores).select(
         F.lit("tabu").alias("algorithm"), F.lit("tabu_size").alias("parameter"), "store_id", "param_value", "value"
     )
     return (

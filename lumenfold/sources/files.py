@@ -72,3 +72,30 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return path
+
+
+def read_tagged_csv(spark: SparkSession, path: str, columns: list[str], tag: str, tag_pattern: str) -> DataFrame:
+    """Read CSV files that carry a note above their header and are told apart by their names.
+
+    ``columns`` are the header's names; white space around them is dropped. The text
+    that the first group of ``tag_pattern`` matches in a file's name goes to column
+    ``tag``. All values stay text.
+    """
+    names = [c.strip() for c in columns]
+    schema = StructType([StructField(c, StringType()) for c in names])
+    # With a given schema the first line, here the note, is skipped as the header; the true header is then a row.
+    rows = spark.read.option("header", "true").schema(schema).csv(path)
+    # File names arrive percent-encoded; a plus sign in them is a plus sign.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    file_tag = F.regexp_extract(file_name, tag_pattern, 1)
+    is_header = F.lit(True)
+    for name in names:
+        is_header &= F.trim(F.col(f"`{name}`")).eqNullSafe(F.lit(name))
+    return rows.select("*", file_tag.alias(tag)).where(~is_header)
+
+
+def read_whitespace_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read values separated by runs of white space, without a header; a missing or unreadable value is NULL."""
+    parts = F.split(F.regexp_replace("value", r"^\s+|\s+$", ""), r"\s+")
+    lines = spark.read.text(path).where(F.col("value").rlike(r"\S")).select(parts.alias("parts"))
+    return lines.select(*[F.get("parts", F.lit(i)).try_cast(f.dataType).alias(f.name) for i, f in enumerate(schema.fields)])

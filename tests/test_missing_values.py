@@ -6,6 +6,7 @@ import pytest
 
 from lumenfold.operators.group_stats import group_moments, one_way_anova, pooled_t_tests
 from lumenfold.operators.lexicon import with_lexicon_score
+from lumenfold.operators.panel import impute_modes
 from lumenfold.plans import sensors
 from lumenfold.session import ensure_checkpoint_dir
 
@@ -19,6 +20,12 @@ def test_region_without_values_keeps_its_pairs(spark):
     assert one_way_anova(moments).count() == 1
 
 
+def test_text_gaps_take_the_most_frequent_value(spark):
+    rows = spark.createDataFrame([(1, "b", None), (2, "a", None), (3, None, None), (4, "b", None), (5, "a", None)], "id int, kind string, empty string")
+    filled = impute_modes(rows, ["kind", "empty"])
+    assert [tuple(r) for r in filled.orderBy("id").collect()] == [(1, "b", None), (2, "a", None), (3, "a", None), (4, "b", None), (5, "a", None)]
+
+
 def test_unit_without_a_signal_keeps_its_row(spark, tmp_path, small_dir):
     log = spark.read.parquet(f"{small_dir}/sensor_readings.parquet")
     full, empty = (r["unit"] for r in log.groupBy("unit").count().where("count > 20").orderBy("unit").limit(2).collect())

@@ -74,3 +74,30 @@ def test_store_selection_optimum_bounds_the_searches(spark, small_dir):
     assert len(out) > 0
     assert (out.best_annealing <= out.optimum).all()
     assert (out.best_tabu <= out.optimum).all()
+
+
+def test_stores_without_valid_items_keep_their_rows(spark, tmp_path):
+    # Made-up stores: 1 has an item, 2 only an invalid one, 3 none at all, 4 no budget.
+    items = [(1, 10, 2, 5), (2, 11, -1, 5), (4, 12, 1, 1)]
+    spark.createDataFrame(items, "store_id long, item_id long, weight int, value int").write.parquet(f"{tmp_path}/pack_items.parquet")
+    spark.createDataFrame([(1, 3), (2, 3), (3, 0)], "store_id long, capacity long").write.parquet(f"{tmp_path}/pack_budgets.parquet")
+    for job, rows in (
+        (selection.random_selection_scores, 10),
+        (selection.store_selection_annealing, 10),
+        (selection.store_selection_tabu, 10),
+        (selection.selection_parameter_sweep, 10),
+        (selection.store_selection_optimum, 1),
+    ):
+        found = [r["store_id"] for r in job(spark, str(tmp_path)).collect()]
+        assert {s: found.count(s) for s in found} == {1: rows, 2: rows, 3: rows}, job.__name__
+    empty = selection.store_selection_tabu(spark, str(tmp_path)).where("store_id = 3").first()
+    assert (empty["chosen"], empty["value"], empty["trace"]) == ([], 0, [0])
+
+
+def test_overweight_start_reaches_a_feasible_selection():
+    from lumenfold.operators.selection import tabu_search
+
+    weights, values = np.full(40, 10), np.arange(1, 41)
+    for seed in range(20):
+        mask, _ = tabu_search(weights, values, 50, np.random.default_rng(seed))
+        assert 0 < int(weights @ mask) <= 50
