@@ -1,8 +1,10 @@
 """Lexicon sentiment scored row-locally with array functions.
 
-The lexicon (a small, size-checked table) becomes a map literal, and every
-post is scored by walking its own token array with higher-order functions, so
-scoring needs no explode, no join and no shuffle: it is a projection.
+A lexicon of usual size becomes a map literal, and every post is scored by
+walking its own token array with higher-order functions, so scoring needs no
+explode, no join and no shuffle: it is a projection. A larger lexicon is joined to
+the distinct texts instead, which gives each text a map of the entries it uses;
+the scores are the same.
 
 Scoring runs in three projections: the token array, then one lookup per token
 (its lexicon entry, its bare form and whether it is written in capitals), then
@@ -23,7 +25,8 @@ from lumenfold.functions.text import whitespace_tokens
 CAPS_BOOST = 0.733
 NEGATION_SCALAR = -0.74
 NORMALISER = 15.0
-MAX_LEXICON_TERMS = 50_000
+# Larger lexicons are joined instead of written into the plan.
+MAX_LITERAL_TERMS = 50_000
 
 _EDGE_PUNCT = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
 # A token is in capitals if it has two capital letters and no other letter. Single character classes keep the
@@ -32,11 +35,11 @@ _OTHER_LETTER = r"[\p{L}&&[^\p{Lu}]]"
 _TWO_CAPITALS = r"\p{Lu}[^\p{Lu}]*\p{Lu}"
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as a map literal from term to (kind, weight); refuses unbounded lexicons."""
-    rows = lexicon.select("term", "kind", "weight").limit(MAX_LEXICON_TERMS + 1).collect()
-    if len(rows) > MAX_LEXICON_TERMS:
-        raise ValueError(f"lexicon has more than {MAX_LEXICON_TERMS} terms")
+def lexicon_map(lexicon: DataFrame) -> Column | None:
+    """The lexicon as a map literal from term to (kind, weight), or None if it is too large for one."""
+    rows = lexicon.select("term", "kind", "weight").limit(MAX_LITERAL_TERMS + 1).collect()
+    if len(rows) > MAX_LITERAL_TERMS:
+        return None
     if not rows:
         return F.create_map().cast("map<string,struct<kind:string,weight:double>>")
     pairs = []
@@ -49,13 +52,33 @@ def _strip(token: Column) -> Column:
     return F.lower(F.regexp_replace(token, _EDGE_PUNCT, ""))
 
 
+def _with_own_entries(df: DataFrame, text_col: str, lexicon: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: a map of the lexicon's entries for the words and word pairs of each text."""
+    tokens = whitespace_tokens(F.col("__text"))
+    bare = F.transform(tokens, _strip)
+    pairs = F.zip_with(bare, F.slice(bare, F.lit(2), F.size(bare)), lambda a, b: F.concat_ws(" ", a, b))
+    terms = F.explode(F.array_distinct(F.concat(F.transform(tokens, F.lower), bare, pairs)))
+    texts = df.select(F.col(text_col).alias("__text")).where("__text is not null").distinct()
+    entry = F.struct("term", F.struct("kind", F.col("weight").cast("double").alias("weight")))
+    own = (
+        texts.select("__text", terms.alias("term"))
+        .join(lexicon.select("term", "kind", "weight"), "term")
+        .groupBy("__text")
+        .agg(F.map_from_entries(F.collect_list(entry)).alias(name))
+    )
+    return df.join(own, F.col(text_col) == F.col("__text"), "left").drop("__text")
+
+
 def with_lexicon_score(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "score") -> DataFrame:
     """``df`` with ``out``: compound sentiment in [-1, 1]; NULL for NULL text, 0 without lexicon words.
 
     Each ``transform`` stage binds the values the next stage uses more than
     once to struct fields, so no intermediate expression is evaluated twice.
     """
-    lex = lexicon_map(lexicon)
+    lex, own_col = lexicon_map(lexicon), f"__{out}_entries"
+    if lex is None:
+        df = _with_own_entries(df, text_col, lexicon, own_col)
+        lex = F.col(own_col)
     info_col, lower_col = f"__{out}_info", f"__{out}_has_lower"
     text = F.col(text_col)
     tokens = F.transform(
@@ -149,4 +172,4 @@ def with_lexicon_score(df: DataFrame, text_col: str, lexicon: DataFrame, out: st
     summed = staged.withColumn(total_col, F.aggregate(valences, F.lit(0.0), lambda acc, x: acc + x))
     total = F.col(total_col)
     score = F.when(text.isNull(), F.lit(None).cast("double")).otherwise(total / F.sqrt(total * total + F.lit(NORMALISER)))
-    return summed.withColumn(out, score).drop(info_col, lower_col, total_col)
+    return summed.withColumn(out, score).drop(info_col, lower_col, total_col, own_col)

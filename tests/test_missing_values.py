@@ -44,6 +44,14 @@ def test_very_long_token_in_capitals(spark, small_dir):
     assert scores[2] > scores[3] == scores[4] == scores[1] > 0
 
 
+def test_large_lexicon_gives_the_same_scores(spark, small_dir, monkeypatch):
+    lexicon = spark.read.parquet(f"{small_dir}/lexicon_terms.parquet")
+    posts = spark.read.parquet(f"{small_dir}/posts.parquet").select("post_id", "text")
+    expected = with_lexicon_score(posts, "text", lexicon).orderBy("post_id", "text").collect()
+    monkeypatch.setattr("lumenfold.operators.lexicon.MAX_LITERAL_TERMS", 3)
+    assert with_lexicon_score(posts, "text", lexicon).orderBy("post_id", "text").collect() == expected
+
+
 def test_cluster_session_needs_a_shared_folder():
     conf = SimpleNamespace(get=lambda key, default=None: default)
     cluster = SimpleNamespace(conf=conf, sparkContext=SimpleNamespace(master="spark://host:7077", getCheckpointDir=lambda: None))
