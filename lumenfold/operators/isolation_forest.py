@@ -1,10 +1,11 @@
 """Isolation forest over array features (Liu, Ting and Zhou 2008).
 
-Fitting: every tree draws its own sample of at most ``max_samples`` rows by a
-seeded hash (a filter, no global sort), each tree is grown by a grouped pandas
-function on its bounded sample, and the forest comes back as a small node
-table.  Scoring: the node table, bounded by ``trees * (2 * max_samples - 1)``
-rows, is shipped to every task and rows are scored in Arrow batches.
+Fitting: every tree draws its own sample of at most ``max_samples`` keys by a
+seeded hash (a filter, no global sort), so features are built for chosen rows
+only; each tree is grown by a grouped pandas function on its bounded sample, and
+the forest comes back as a small node table.  Scoring: the node table, bounded by
+``trees * (2 * max_samples - 1)`` rows, is shipped to every task, which builds and
+scores the windows of one chunk at a time and returns their keys and scores.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 EULER_GAMMA = 0.5772157
 NODE_SCHEMA = "tree int, node int, feature int, threshold double, left_child int, right_child int, size long, depth int"
@@ -64,22 +64,15 @@ def _grow(x: np.ndarray, rng: np.random.Generator, max_depth: int) -> list[tuple
     return nodes
 
 
-def fit_forest(
-    rows: DataFrame,
-    key_cols: list[str],
-    features_col: str = "features",
-    trees: int = 100,
-    max_samples: int = 256,
-    seed: int = 42,
+def draw_samples(
+    keys: DataFrame, key_cols: list[str], trees: int = 100, max_samples: int = 256, seed: int = 42
 ) -> tuple[DataFrame, int]:
-    """Grow ``trees`` isolation trees; returns (node table, sample size per tree)."""
-    total = rows.count()
+    """Choose every tree's rows by their keys alone: one row of ``keys`` per tree and choice, and the sample size."""
+    total = keys.count()
     sample_size = int(min(max_samples, total))
-    if sample_size == 0:
-        return rows.sparkSession.createDataFrame([], NODE_SCHEMA), 0
     # Keep each row for a tree with probability about 8x the share needed, then
     # take the sample_size smallest hash draws of that tree.
-    keep = min(1.0, 8.0 * sample_size / total)
+    keep = min(1.0, 8.0 * sample_size / max(total, 1))
     key = F.concat_ws(":", *[F.col(c).cast("string") for c in key_cols])
     tree_ids = F.sequence(F.lit(0), F.lit(trees - 1))
 
@@ -87,11 +80,13 @@ def fit_forest(
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), t, key), 11) / F.lit(float(2**53))
 
     chosen = F.filter(F.transform(tree_ids, lambda t: F.struct(t.alias("tree"), draw(t).alias("u"))), lambda s: s["u"] < keep)
-    candidates = rows.select(features_col, *key_cols, F.explode(chosen).alias("s")).select(
-        F.col("s.tree").alias("tree"), F.col("s.u").alias("u"), *key_cols, features_col
-    )
+    candidates = keys.select("*", F.explode(chosen).alias("s")).select("*", "s.tree", "s.u").drop("s")
     ranked = candidates.withColumn("r", F.row_number().over(Window.partitionBy("tree").orderBy("u", *key_cols)))
-    sample = ranked.where(F.col("r") <= sample_size).select("tree", features_col)
+    return ranked.where(F.col("r") <= sample_size).drop("u", "r"), sample_size
+
+
+def grow_trees(sample: DataFrame, sample_size: int, features_col: str = "features", seed: int = 42) -> DataFrame:
+    """Grow one isolation tree on each tree's rows (tree, features) and return the node table."""
     max_depth = int(math.ceil(math.log2(max(sample_size, 2))))
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -111,7 +106,7 @@ def fit_forest(
             }
         )
 
-    return sample.groupBy("tree").applyInPandas(grow, NODE_SCHEMA), sample_size
+    return sample.select("tree", features_col).groupBy("tree").applyInPandas(grow, NODE_SCHEMA)
 
 
 def forest_arrays(nodes: DataFrame) -> list[tuple]:
@@ -149,17 +144,25 @@ def raw_scores(x: np.ndarray, forest: list[tuple], norm: float) -> np.ndarray:
     return -np.power(2.0, -mean_path / norm)
 
 
-def score_rows(rows: DataFrame, nodes: DataFrame, sample_size: int, features_col: str = "features") -> DataFrame:
-    """Add ``raw`` = -2^(-mean path length / c(sample size)) to every row (in [-1, 0])."""
+def score_windows(chunks: DataFrame, columns: list[str], length: int, nodes: DataFrame, sample_size: int) -> DataFrame:
+    """Score every window of ``length`` consecutive rows: (unit, end_cycle, end_ts, pos, raw), raw in [-1, 0].
+
+    ``chunks`` holds (unit, chunk, pos, cycle, ts) and ``columns``, each chunk with the ``length - 1`` rows before it,
+    so every window lies whole in the chunk of its last row. The flattened windows exist only inside the task.
+    """
     forest = forest_arrays(nodes)
     norm = average_path(sample_size) or 1.0
-    out_schema = StructType(list(rows.schema.fields) + [StructField("raw", DoubleType(), True)])
-
-    def score(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                yield pdf.assign(raw=pd.Series(dtype=float))
-                continue
-            yield pdf.assign(raw=raw_scores(_features(pdf[features_col]), forest, norm))
 
-    return rows.mapInPandas(score, out_schema)
+    def score(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos", ignore_index=True)
+        ends = pdf.iloc[length - 1 :]
+        if len(ends):
+            values = np.nan_to_num(pdf[columns].to_numpy(dtype=float), nan=0.0)
+            windows = np.lib.stride_tricks.sliding_window_view(values, length, axis=0).transpose(0, 2, 1)
+            raw = raw_scores(windows.reshape(len(ends), -1), forest, norm)
+        else:
+            raw = np.empty(0)
+        return pd.DataFrame({"unit": ends["unit"], "end_cycle": ends["cycle"], "end_ts": ends["ts"], "pos": ends["pos"], "raw": raw})
+
+    kept = chunks.select("unit", "chunk", "pos", "cycle", "ts", *columns)
+    return kept.groupBy("unit", "chunk").applyInPandas(score, "unit long, end_cycle int, end_ts timestamp, pos long, raw double")

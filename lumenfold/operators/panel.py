@@ -99,8 +99,8 @@ def estimate_cells(mortality: DataFrame) -> DataFrame:
     )
 
 
-def align_panels(clean: DataFrame) -> DataFrame:
-    """Inner equi-join of outcome rows to exposure rows on (area, year), bag semantics."""
+def align_panels(clean: DataFrame, how: str = "inner") -> DataFrame:
+    """Equi-join of outcome rows to exposure rows on (area, year), bag semantics; ``how`` may keep unmatched rows."""
     outcome = clean.where(F.col("source") == "mortality").select(
         F.col("record_id").alias("mortality_record_id"),
         "region",
@@ -114,7 +114,7 @@ def align_panels(clean: DataFrame) -> DataFrame:
         "year",
         F.col("value").alias("exposure"),
     )
-    return outcome.join(exposure, ["area", "year"], "inner").select(
+    return outcome.join(exposure, ["area", "year"], how).select(
         "mortality_record_id", "nutrition_record_id", "region", "area", "year", "outcome", "exposure"
     )
 
@@ -134,6 +134,41 @@ def fill_gaps(col: str, entity_window: Window) -> F.Column:
     return F.coalesce(F.last(col, ignorenulls=True).over(running), F.first(col, ignorenulls=True).over(whole))
 
 
+def area_progress(rows: DataFrame) -> DataFrame:
+    """Yearly factor by which each area's value changes, beside the mean factor of its region.
+
+    ``rows`` holds (region, area, year, value) with positive values. A year counts once, by the mean of its rows;
+    the factor comes from the least-squares slope of the logarithm, and an area with a single year has none.
+    """
+    yearly = rows.groupBy("region", "area", "year").agg(F.avg("value").alias("value"))
+    areas = yearly.groupBy("region", "area").agg(
+        F.count(F.lit(1)).alias("years"),
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.max_by("value", "year").alias("latest_value"),
+        F.regr_slope(F.log("value"), F.col("year").cast("double")).alias("slope"),
+    )
+    areas = areas.withColumn("annual_factor", F.when(F.col("years") > 1, F.exp("slope"))).drop("slope")
+    regions = areas.groupBy(F.col("region").alias("of_region")).agg(F.avg("annual_factor").alias("region_mean_factor"))
+    return areas.join(regions, F.col("region").eqNullSafe(F.col("of_region")), "left").drop("of_region")
+
+
+def complete_gaps(joined: DataFrame) -> DataFrame:
+    """Fill region, outcome and exposure within each area, then by the mean or the most frequent value of the column."""
+    area_window = Window.partitionBy("area").orderBy("year", "mortality_record_id", "nutrition_record_id")
+    columns = ["region", "outcome", "exposure"]
+    filled = joined.select(
+        "mortality_record_id",
+        "nutrition_record_id",
+        fill_gaps("region", area_window).alias("region"),
+        "area",
+        "year",
+        *[fill_gaps(c, area_window).alias(c) for c in columns[1:]],
+        *[F.col(c).isNull().alias(f"{c}_filled") for c in columns],
+    )
+    return impute_modes(impute_means(filled, columns[1:]), columns[:1])
+
+
 def panel_features(aligned: DataFrame, factors: DataFrame) -> DataFrame:
     """The 20-column feature table, before mean imputation.
 

@@ -447,3 +447,33 @@ def ar1_difference_forecast(series: DataFrame, steps: int = 1) -> DataFrame:
         "phi",
         F.when(F.col("c").isNotNull(), F.col("f.y")).alias("forecast"),
     )
+
+
+def one_step_backtest(series: DataFrame) -> DataFrame:
+    """Mean absolute one-step error of ARIMA(1,1,0) on the newest fifth of each unit's points, fitted on the others.
+
+    ``naive_mae`` is the error of forecasting the value before. ``mae`` is NULL with fewer than four points to fit on
+    or if their lagged differences are all equal.
+    """
+    placed = with_positions(series.select("unit", "cycle", "ts", "value"), ["unit"], ["cycle", "ts"])
+    sizes = series.groupBy("unit").agg(F.count(F.lit(1)).alias("n")).withColumn("test_points", F.ceil(F.col("n") / 5))
+    w = chunk_window(["unit"])
+    lagged = halo_chunks(placed, halo=2).select(
+        "unit", "pos", "home", "value", F.lag("value", 1).over(w).alias("before"), F.lag("value", 2).over(w).alias("earlier")
+    )
+    z, z_prev = F.col("value") - F.col("before"), F.col("before") - F.col("earlier")
+    steps = lagged.where("home").join(sizes, "unit").select("*", z.alias("z"), z_prev.alias("z_prev"), (F.col("pos") >= F.col("n") - F.col("test_points")).alias("test"))
+    fitted = steps.where(~F.col("test") & F.col("z_prev").isNotNull()).groupBy("unit").agg(
+        F.count(F.lit(1)).alias("pairs"),
+        (F.max("z_prev") > F.min("z_prev")).alias("varies"),
+        F.regr_slope("z", "z_prev").alias("phi"),
+        F.regr_intercept("z", "z_prev").alias("c"),
+    )
+    usable = fitted.where((F.col("pairs") >= 2) & F.col("varies")).select("unit", "c", "phi")
+    error = F.abs(F.col("z") - F.col("c") - F.col("phi") * F.col("z_prev"))
+    return (
+        steps.where("test")
+        .join(usable, "unit", "left")
+        .groupBy("unit")
+        .agg(F.first("n").alias("n"), F.first("test_points").alias("test_points"), F.avg(error).alias("mae"), F.avg(F.abs("z")).alias("naive_mae"))
+    )

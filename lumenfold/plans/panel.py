@@ -115,6 +115,21 @@ def panel_align(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(ALIGNED_SCHEMA).parquet(path)
 
 
+def area_mortality_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each area's child mortality falls, beside its region, to find areas that lag behind."""
+    return ops.area_progress(clean_rows(spark, data_dir).where("source = 'mortality' and value > 0"))
+
+
+def complete_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area-year of either panel, matched or not, with all gaps filled and marked.
+
+    The joined rows are written once, since the fill values need passes of their own.
+    """
+    joined = ops.align_panels(clean_rows(spark, data_dir), "full")
+    path = write_parquet(joined, new_output_dir(spark, "complete_panel"))
+    return ops.complete_gaps(spark.read.schema(ALIGNED_SCHEMA).parquet(path))
+
+
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the exposure panel found a match: the ratio per region loaded, and the plain share."""
     clean = clean_rows(spark, data_dir)

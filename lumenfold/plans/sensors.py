@@ -155,8 +155,10 @@ def feature_moments(clean: DataFrame, features: list[str] = MODEL_FEATURES) -> d
     return {f: (row[f"{f}__m"], row[f"{f}__s"]) for f in features}
 
 
-def standardized(clean: DataFrame, features: list[str] = MODEL_FEATURES, moments: dict | None = None) -> DataFrame:
-    """z-scores of ``features`` with fleet-wide mean and population std (0 for a constant column)."""
+def standardized(
+    clean: DataFrame, features: list[str] = MODEL_FEATURES, moments: dict | None = None, keep: list[str] | None = None
+) -> DataFrame:
+    """z-scores of ``features`` with fleet-wide mean and population std (0 for a constant column), beside the key and ``keep``."""
     moments = moments or feature_moments(clean, features)
     cols = []
     for f in features:
@@ -167,7 +169,7 @@ def standardized(clean: DataFrame, features: list[str] = MODEL_FEATURES, moments
         else:
             z = (x - F.lit(mean)) / F.lit(std)
         cols.append(z.alias(f"z_{f}"))
-    return clean.select(*KEY, *cols)
+    return clean.select(*KEY, *(keep or []), *cols)
 
 
 def sensor_standardize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,77 +299,147 @@ def unit_forecast(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGN
     return every_unit(spark, data_dir, forecast, step=1)
 
 
+def unit_adf_lag_order(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
+    """The largest lag each unit's unit-root test considers and the one it chooses by AIC."""
+    limit = F.when(F.col("used_lag").isNotNull(), ts.adf_lag_limit(F.col("n")))
+    return unit_adf_test(spark, data_dir, signal).select("unit", "n", limit.alias("max_lag"), "used_lag")
+
+
+def unit_forecast_backtest(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
+    """One-step errors of the forecaster on the newest fifth of each unit's readings, beside a forecast of no change."""
+    tested = ts.one_step_backtest(signal_series(spark, data_dir, signal))
+    return every_unit(spark, data_dir, tested, n=0, test_points=0)
+
+
 # ---------------------------------------------------------------------------
 # Isolation forest
 
 
-def _forest(spark: SparkSession, windows: DataFrame, save_dir: str | None = None):
-    nodes, sample_size = iforest.fit_forest(
-        windows, ["unit", "end_cycle", "end_ts"], trees=FOREST_TREES, max_samples=FOREST_SAMPLES
-    )
-    path = write_parquet(nodes, f"{save_dir or new_output_dir(spark, 'isolation_forest')}/nodes")
-    return spark.read.parquet(path), sample_size
+@dataclass
+class ForestModel:
+    """A saved forest with all that scoring new windows needs, and the scores of the windows it was fitted on."""
+
+    nodes: DataFrame
+    sample_size: int
+    offset: float
+    scores: DataFrame
 
 
-def fleet_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit an isolation forest of 100 trees on all 550-value windows; returns the saved node table."""
-    windows = sensor_windows(spark, data_dir)
-    nodes, _ = _forest(spark, windows)
-    return nodes
+def placed_readings(spark: SparkSession, clean: DataFrame, root: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
+    """Save the model's columns of ``clean`` once, with each reading's position in its unit."""
+    columns = [c for c in dict.fromkeys([*MODEL_FEATURES, signal]) if c not in KEY]
+    placed = with_positions(clean.select(*KEY, *columns), ["unit"], ["cycle", "ts"])
+    return spark.read.parquet(write_parquet(placed, f"{root}/readings"))
+
+
+def sampled_windows(z: DataFrame, length: int = SEQUENCE_LENGTH) -> tuple[DataFrame, int]:
+    """The flattened windows that the forest's trees grow on; only these are ever built."""
+    ends = z.where(F.col("pos") >= length - 1).select("unit", F.col("cycle").alias("end_cycle"), F.col("ts").alias("end_ts"), F.col("pos").alias("end_pos"))
+    chosen, sample_size = iforest.draw_samples(ends, ["unit", "end_cycle", "end_ts"], FOREST_TREES, FOREST_SAMPLES)
+    members = chosen.select("tree", "unit", "end_pos", F.explode(F.sequence(F.col("end_pos") - (length - 1), F.col("end_pos"))).alias("pos"))
+    rows = z.select("unit", "pos", F.array(*[F.col(f"z_{f}") for f in MODEL_FEATURES]).alias("row"))
+    windows = members.join(rows, ["unit", "pos"]).groupBy("tree", "unit", "end_pos").agg(F.sort_array(F.collect_list(F.struct("pos", "row"))).alias("rows"))
+    return windows.select("tree", F.flatten(F.transform("rows", lambda r: r["row"])).alias("features")), sample_size
+
+
+def fit_forest(spark: SparkSession, placed: DataFrame, root: str, length: int = SEQUENCE_LENGTH) -> ForestModel:
+    """Fit the forest on the windows of ``placed`` readings, score them all, and save nodes, scores and parameters.
+
+    The parameters are one row per feature: its mean and standard deviation, with the sample size and the offset,
+    the 10th percentile of the raw scores.
+    """
+    moments = feature_moments(placed)
+    z = standardized(placed, moments=moments, keep=["pos"])
+    sample, sample_size = sampled_windows(z, length)
+    nodes = spark.read.parquet(write_parquet(iforest.grow_trees(sample, sample_size), f"{root}/nodes"))
+    raw = iforest.score_windows(halo_chunks(z, halo=length - 1), [f"z_{f}" for f in MODEL_FEATURES], length, nodes, sample_size)
+    raw = spark.read.parquet(write_parquet(raw, f"{root}/raw"))
+    offset = raw.agg(F.percentile_approx("raw", CONTAMINATION, 100000)).first()[0]
+    parameters = [(f, *moments[f], sample_size, offset) for f in MODEL_FEATURES]
+    write_parquet(spark.createDataFrame(parameters, "feature string, mean double, std double, sample_size int, offset double"), f"{root}/parameters")
+    return ForestModel(nodes, sample_size, offset, raw.withColumn("score", F.col("raw") - F.lit(offset)))
+
 
+def fleet_forest(spark: SparkSession, data_dir: str, name: str) -> ForestModel:
+    root = new_output_dir(spark, name)
+    clean = clean_readings(spark, data_dir, [f for f in MODEL_FEATURES if f not in KEY])
+    return fit_forest(spark, placed_readings(spark, clean, root), root)
 
-def _offset(scored: DataFrame) -> float:
-    return scored.agg(F.percentile_approx("raw", CONTAMINATION, 100000)).first()[0]
+
+def fleet_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit an isolation forest of 100 trees on the fleet's 550-value windows; returns the saved node table."""
+    return fleet_forest(spark, data_dir, "isolation_forest").nodes
 
 
 def window_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Anomaly score of every window: raw isolation score minus its 10th percentile (negative is anomalous)."""
-    root = new_output_dir(spark, "window_anomaly_scores")
-    windows_path = write_parquet(sensor_windows(spark, data_dir), f"{root}/windows")
-    windows = spark.read.parquet(windows_path)
-    nodes, sample_size = _forest(spark, windows, root)
-    raw_path = write_parquet(
-        iforest.score_rows(windows, nodes, sample_size).select("unit", "end_cycle", "end_ts", "raw"), f"{root}/raw"
+    return fleet_forest(spark, data_dir, "window_anomaly_scores").scores.select("unit", "end_cycle", "end_ts", "raw", "score")
+
+
+def fleet_window_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean anomaly score of each unit's windows per UTC day of their last reading, to watch units drift."""
+    scores = fleet_forest(spark, data_dir, "fleet_window_drift").scores
+    day = F.to_date(F.to_utc_timestamp("end_ts", F.current_timezone())).alias("day")
+    return scores.groupBy("unit", day).agg(F.count(F.lit(1)).alias("windows"), F.avg("score").alias("mean_score"))
+
+
+def anomaly_episodes_of(scores: DataFrame) -> DataFrame:
+    """Unbroken runs of anomalous windows per unit, from (unit, end_cycle, end_ts, pos, score).
+
+    Within a run, a window's position and its rank among the unit's anomalous windows grow together, so their
+    difference names the run and no task holds a whole unit.
+    """
+    ranked = with_positions(scores.where("score < 0"), ["unit"], ["pos"], pos_col="rank")
+    end = F.struct("end_cycle", "end_ts")
+    runs = ranked.groupBy("unit", (F.col("pos") - F.col("rank")).alias("run")).agg(
+        F.min_by(end, "pos").alias("first"),
+        F.max_by(end, "pos").alias("last"),
+        F.max("pos").alias("last_pos"),
+        F.count(F.lit(1)).alias("windows"),
+        F.min("score").alias("lowest_score"),
+    )
+    newest = scores.groupBy("unit").agg(F.max("pos").alias("newest_pos"))
+    return runs.join(newest, "unit").select(
+        "unit",
+        F.col("first.end_cycle").alias("start_cycle"),
+        F.col("first.end_ts").alias("start_ts"),
+        F.col("last.end_cycle").alias("end_cycle"),
+        F.col("last.end_ts").alias("end_ts"),
+        "windows",
+        "lowest_score",
+        (F.col("last_pos") == F.col("newest_pos")).alias("ongoing"),
     )
-    raw = spark.read.parquet(raw_path)
-    offset = _offset(raw)
-    return raw.select("unit", "end_cycle", "end_ts", "raw", (F.col("raw") - F.lit(offset)).alias("score"))
+
+
+def fleet_anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes of anomalous windows per unit; those that include a unit's newest window go to an alert table."""
+    root = new_output_dir(spark, "fleet_anomaly_episodes")
+    episodes = anomaly_episodes_of(fleet_forest(spark, data_dir, "episode_forest").scores)
+    episodes = spark.read.parquet(write_parquet(episodes, f"{root}/episodes"))
+    write_parquet(episodes.where("ongoing"), f"{root}/alerts")
+    return episodes
 
 
 @dataclass
 class FleetModels:
-    nodes: DataFrame
-    sample_size: int
-    offset: float
+    forest: ForestModel
     coefficients: DataFrame
 
 
-def fit_fleet_models(spark: SparkSession, clean: DataFrame, root: str, signal: str = DEFAULT_SIGNAL) -> FleetModels:
-    """Fit the per-unit forecaster and the fleet forest on ``clean`` readings and save both."""
-    z = standardized(clean)
-    windows_path = write_parquet(windows_of(z), f"{root}/windows")
-    windows = spark.read.parquet(windows_path)
-    nodes, sample_size = _forest(spark, windows, root)
-    raw = iforest.score_rows(windows, nodes, sample_size)
-    offset = _offset(raw)
-    coef_path = write_parquet(
-        ts.ar1_difference_forecast(ts.ordered_signal(clean, signal), 1).select("unit", "c", "phi", "forecast"),
-        f"{root}/forecaster",
-    )
-    return FleetModels(nodes, sample_size, offset, spark.read.parquet(coef_path))
+def fit_fleet_models(spark: SparkSession, placed: DataFrame, root: str, signal: str = DEFAULT_SIGNAL) -> FleetModels:
+    """Fit the per-unit forecaster and the fleet forest on ``placed`` readings and save both."""
+    coefficients = ts.ar1_difference_forecast(ts.ordered_signal(placed, signal), 1).select("unit", "c", "phi", "forecast")
+    path = write_parquet(coefficients, f"{root}/forecaster")
+    return FleetModels(fit_forest(spark, placed, root), spark.read.parquet(path))
 
 
 def fleet_health_of(spark: SparkSession, clean: DataFrame, root: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
-    models = fit_fleet_models(spark, clean, root, signal)
-    latest = latest_windows_of(standardized(clean))
-    scores = iforest.score_rows(latest, models.nodes, models.sample_size).select(
-        "unit", (F.col("raw") - F.lit(models.offset)).alias("anomaly_score")
-    )
-    units = clean.select("unit").distinct()
-    out = units.join(models.coefficients.select("unit", "forecast"), "unit", "left").join(scores, "unit", "left")
-    return out.select(
-        "unit", "forecast", "anomaly_score", F.when(F.col("anomaly_score").isNotNull(), F.col("anomaly_score") < 0).alias("is_anomalous")
-    )
+    placed = placed_readings(spark, clean, root, signal)
+    models = fit_fleet_models(spark, placed, root, signal)
+    newest = models.forest.scores.groupBy("unit").agg(F.max_by("score", "pos").alias("anomaly_score"))
+    units = placed.select("unit").distinct()
+    out = units.join(models.coefficients.select("unit", "forecast"), "unit", "left").join(newest, "unit", "left")
+    return out.select("unit", "forecast", "anomaly_score", (F.col("anomaly_score") < 0).alias("is_anomalous"))
 
 
 def fleet_health(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:

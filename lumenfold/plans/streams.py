@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from lumenfold.plans import sensors
 from lumenfold.plans.text import lexicon_table
-from lumenfold.sources.files import write_parquet
 from lumenfold.sources.tables import read_table
 from lumenfold.streaming import jobs
 
@@ -55,19 +54,18 @@ def fleet_scores_stream(spark: SparkSession, data_dir: str, files_per_trigger: i
     """
     run = jobs.stream_run(spark, "fleet_scores_stream")
     clean = sensors.latest_arrivals(sensors.on_time(read_table(spark, data_dir, "sensor_readings")))
-    path = write_parquet(clean, run.sink("on_time_clean"))
-    clean = spark.read.parquet(path)
-    moments = sensors.feature_moments(clean)
-    models = sensors.fit_fleet_models(spark, clean, run.sink("models"))
+    placed = sensors.placed_readings(spark, clean, run.sink("models"))
+    moments = sensors.feature_moments(placed)
+    models = sensors.fit_fleet_models(spark, placed, run.sink("models"))
     jobs.run_fleet_scores_stream(
         spark,
         table_source(data_dir, "sensor_readings"),
         run,
         moments,
         sensors.MODEL_FEATURES,
-        models.nodes,
-        models.sample_size,
-        models.offset,
+        models.forest.nodes,
+        models.forest.sample_size,
+        models.forest.offset,
         models.coefficients,
         files_per_trigger=files_per_trigger,
     )
