@@ -1,9 +1,7 @@
-"""Per-unit time-series routines: unit-root test, ARIMA order search and forecasts.
+"""Per-unit time-series routines: unit-root test, forecasts and their errors on past readings.
 
-The one-step ARIMA(1,1,0) forecast needs only sufficient statistics of
-consecutive differences, so it is a window (lags) plus one partial-aggregating
-``groupBy``.  The unit-root test and the order search run as grouped pandas
-functions on one unit's signal (a single double column) at a time.
+All of them need only sums over a unit's readings, formed per chunk of positions
+and added up, so no task holds a unit's whole series.
 """
 
 from __future__ import annotations
@@ -87,126 +85,6 @@ def adf_test(y: np.ndarray) -> tuple[int | None, float | None, float | None]:
     return best_p, stat, mackinnon_p(stat)
 
 
-# ---------------------------------------------------------------------------
-# ARMA by conditional sum of squares, for the order search
-
-
-def _arma_residuals(z: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    p, q = len(ar), len(ma)
-    e = np.zeros(len(z))
-    start = max(p, q)
-    for t in range(start, len(z)):
-        pred = c
-        for i in range(p):
-            pred += ar[i] * z[t - 1 - i]
-        for j in range(q):
-            pred += ma[j] * e[t - 1 - j]
-        e[t] = z[t] - pred
-    return e[start:]
-
-
-def _roots_ok(coefs: np.ndarray, sign: float) -> bool:
-    if len(coefs) == 0:
-        return True
-    poly = np.concatenate([[1.0], sign * coefs])
-    roots = np.roots(poly[::-1])
-    return bool(np.all(np.abs(roots) > 1.0 + 1e-6))
-
-
-def fit_arma_css(z: np.ndarray, p: int, q: int):
-    """Hannan-Rissanen estimates refined by Gauss-Newton on the conditional sum of squares."""
-    n = len(z)
-    if n < max(p, q) + 3 + p + q:
-        return None
-    if q > 0:
-        m = min(max(p + q + 4, int(round(math.log(n) ** 2))), n // 3)
-        if m < 1:
-            return None
-        rows = np.arange(m, n)
-        x = np.column_stack([np.ones(len(rows))] + [z[rows - i] for i in range(1, m + 1)])
-        b, _, _ = _ols(x, z[rows])
-        ehat = np.zeros(n)
-        ehat[rows] = z[rows] - x @ b
-        start = m + q
-    else:
-        ehat = np.zeros(n)
-        start = p
-    rows = np.arange(max(start, p), n)
-    if len(rows) <= p + q + 1:
-        return None
-    cols = [np.ones(len(rows))] + [z[rows - i] for i in range(1, p + 1)] + [ehat[rows - j] for j in range(1, q + 1)]
-    theta, _, _ = _ols(np.column_stack(cols), z[rows])
-
-    def css(th):
-        e = _arma_residuals(z, th[0], th[1 : 1 + p], th[1 + p :])
-        return float(e @ e), e
-
-    value, _ = css(theta)
-    for _ in range(20):
-        eps = 1e-6
-        base_e = css(theta)[1]
-        jac = np.zeros((len(base_e), len(theta)))
-        for k in range(len(theta)):
-            step = theta.copy()
-            step[k] += eps
-            jac[:, k] = (css(step)[1] - base_e) / eps
-        delta, _, _, _ = np.linalg.lstsq(jac, -base_e, rcond=None)
-        improved = False
-        lam = 1.0
-        for _ in range(8):
-            cand = theta + lam * delta
-            cv, _ = css(cand)
-            if cv < value:
-                theta, value, improved = cand, cv, True
-                break
-            lam /= 2
-        if not improved or abs(lam * np.abs(delta).max()) < 1e-8:
-            break
-    ar, ma = theta[1 : 1 + p], theta[1 + p :]
-    if not _roots_ok(ar, -1.0) or not _roots_ok(ma, 1.0):
-        return None
-    nobs = n - max(p, q)
-    if value <= 0 or nobs <= 0:
-        return None
-    aic = nobs * math.log(value / nobs) + 2 * (p + q + 2)
-    return {"c": float(theta[0]), "ar": ar.tolist(), "ma": ma.tolist(), "aic": float(aic)}
-
-
-def stepwise_order(y: np.ndarray, max_p: int = 5, max_q: int = 5):
-    """Stepwise search over (p, q) with d = 1 from (0, 0); returns (p, q, aic) or None."""
-    if len(y) < 10:
-        return None
-    z = np.diff(y)
-    if np.ptp(z) == 0:
-        return None
-    cache = {}
-
-    def aic_of(p, q):
-        if (p, q) not in cache:
-            fit = fit_arma_css(z, p, q)
-            cache[(p, q)] = fit["aic"] if fit else None
-        return cache[(p, q)]
-
-    current = (0, 0)
-    best = aic_of(0, 0)
-    if best is None:
-        return None
-    while True:
-        p, q = current
-        moves = [(p + a, q + b) for a in (-1, 0, 1) for b in (-1, 0, 1) if (a, b) != (0, 0)]
-        moves = [(a, b) for a, b in moves if 0 <= a <= max_p and 0 <= b <= max_q]
-        scored = [(aic_of(*m), m) for m in moves]
-        scored = [(a, m) for a, m in scored if a is not None]
-        if not scored:
-            break
-        a, m = min(scored)
-        if a < best - 1e-9:
-            best, current = a, m
-        else:
-            break
-    return current[0], current[1], best
-
-
 # ---------------------------------------------------------------------------
 # Grouped jobs
 
@@ -362,26 +240,6 @@ def adf_by_unit(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     return tested.unionByName(untested)
 
 
-def arima_order_by_unit(series: DataFrame) -> DataFrame:
-    """Stepwise ARIMA(p, 1, q) order per unit of a (unit, cycle, ts, value) series."""
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(["cycle", "ts"])
-        found = stepwise_order(pdf["value"].to_numpy(dtype=float))
-        p, q, aic = found if found else (None, None, None)
-        return pd.DataFrame(
-            {
-                "unit": [int(pdf["unit"].iloc[0])],
-                "p": pd.array([p], dtype="Int32"),
-                "d": pd.array([1], dtype="Int32"),
-                "q": pd.array([q], dtype="Int32"),
-                "aic": [aic],
-            }
-        )
-
-    return series.groupBy("unit").applyInPandas(run, "unit long, p int, d int, q int, aic double")
-
-
 def ar1_difference_forecast(series: DataFrame, steps: int = 1) -> DataFrame:
     """ARIMA(1,1,0) by conditional least squares per unit, forecast ``steps`` ahead.
 

@@ -15,6 +15,7 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from lumenfold.operators import isolation_forest as iforest
 from lumenfold.operators import timeseries as ts
+from lumenfold.operators.arima_order import arima_order_by_unit
 from lumenfold.operators.sequences import chunk_window, halo_chunks, with_positions
 from lumenfold.session import new_output_dir
 from lumenfold.sources.files import read_json_lines, write_json_lines, write_parquet
@@ -290,7 +291,9 @@ def unit_stationary_series(spark: SparkSession, data_dir: str, signal: str = DEF
 
 def unit_arima_order(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """Stepwise ARIMA order per unit with one difference, by AIC."""
-    return every_unit(spark, data_dir, ts.arima_order_by_unit(signal_series(spark, data_dir, signal)), d=1)
+    placed = with_positions(signal_series(spark, data_dir, signal), ["unit"], ["cycle", "ts"]).select("unit", "pos", "value")
+    placed = spark.read.parquet(write_parquet(placed, new_output_dir(spark, "unit_arima_order")))
+    return every_unit(spark, data_dir, arima_order_by_unit(placed), d=1)
 
 
 def unit_forecast(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL, steps: int = 1) -> DataFrame:
