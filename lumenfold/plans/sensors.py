@@ -11,14 +11,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from lumenfold.operators import isolation_forest as iforest
 from lumenfold.operators import timeseries as ts
 from lumenfold.operators.arima_order import arima_order_by_unit
 from lumenfold.operators.sequences import chunk_window, halo_chunks, with_positions
 from lumenfold.session import new_output_dir
-from lumenfold.sources.files import read_json_lines, write_json_lines, write_parquet
+from lumenfold.sources.files import read_json_lines, read_whitespace_rows, write_json_lines, write_parquet
 from lumenfold.sources.tables import SENSOR_COLUMNS, read_table
 
 KEY = ["unit", "cycle", "ts"]
@@ -114,6 +114,19 @@ def sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result.path).select(*CLEAN_COLUMNS)
 
 
+def load_text_log(spark: SparkSession, path: str) -> DataFrame:
+    """Load a telemetry log without header, its fields separated by white space and named by position.
+
+    Anything that isn't a number is NULL, blank lines give no row, and repeated lines stay. The loaded table is written
+    and read back.
+    """
+    values = [*[f"sensor{i}" for i in range(1, 22)], *[f"setting{i}" for i in range(1, 4)]]
+    schema = StructType([StructField("unit", LongType()), StructField("cycle", IntegerType()), *[StructField(c, DoubleType()) for c in values]])
+    rows = read_whitespace_rows(spark, path, schema)
+    rows = rows.select("unit", "cycle", *[F.nanvl(c, F.lit(None).cast("double")).alias(c) for c in values])
+    return spark.read.schema(schema).parquet(write_parquet(rows, new_output_dir(spark, "sensor_text_log")))
+
+
 def sensor_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of every numeric column of the clean telemetry."""
     clean = clean_readings(spark, data_dir)

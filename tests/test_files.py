@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from lumenfold.plans.sensors import load_text_log
 from lumenfold.sources.files import read_tagged_csv, read_whitespace_rows
 
 
@@ -18,3 +19,14 @@ def test_values_between_white_space(spark, tmp_path):
     (tmp_path / "log.txt").write_text("1 0.5  -3\n\n  2\t1e2 x \n3\n")
     schema = StructType([StructField("unit", LongType()), StructField("a", DoubleType()), StructField("b", DoubleType())])
     assert [tuple(r) for r in read_whitespace_rows(spark, str(tmp_path), schema).orderBy("unit").collect()] == [(1, 0.5, -3.0), (2, 100.0, None), (3, None, None)]
+
+
+def test_text_log_without_header(spark, tmp_path):
+    # Made-up log: runs of blanks and tabs, a blank line, a repeated line, NaN and a word in place of a number.
+    values = [str(i / 4) for i in range(24)]
+    first = " 3\t 7  " + "   ".join(values) + " \t"
+    odd = "3 8 NaN broken " + " ".join(values[2:])
+    (tmp_path / "log.txt").write_text("\n".join([first, "  ", odd, first]) + "\n")
+    rows = load_text_log(spark, f"{tmp_path}/log.txt").orderBy("cycle").collect()
+    assert [tuple(r) for r in rows[:2]] == [(3, 7, *[i / 4 for i in range(24)])] * 2
+    assert tuple(rows[2]) == (3, 8, None, None, *[i / 4 for i in range(2, 24)])
