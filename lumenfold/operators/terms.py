@@ -85,6 +85,36 @@ def collocations(docs: DataFrame, text_col: str, stop_words=STOP_WORDS, threshol
     return out
 
 
+def marked_term_counts(docs: DataFrame, text_col: str, group: str, mark: Column) -> DataFrame:
+    """Per group and term, the marked and other documents that hold it; the empty term counts all documents."""
+    terms = F.array_append(F.array_distinct(term_tokens(F.col(text_col))), F.lit(""))
+    return (
+        docs.select(group, mark.alias("marked"), F.explode(terms).alias("term"))
+        .groupBy(group, "term")
+        .agg(F.count_if("marked").alias("marked"), F.count_if(~F.col("marked")).alias("other"))
+    )
+
+
+def marking_terms(counts: DataFrame, group: str, threshold: float = LLR_THRESHOLD) -> DataFrame:
+    """Terms that marked documents of a group hold more often than its others, by log-likelihood ratio."""
+    totals = counts.where("term = ''").select(F.col(group).alias("of_group"), F.col("marked").alias("all_marked"), F.col("other").alias("all_other"))
+    both = counts.where("term <> ''").join(totals, F.col(group).eqNullSafe(F.col("of_group")))
+    n = F.col("all_marked") + F.col("all_other")
+    holding = F.col("marked") + F.col("other")
+
+    def cell(k: Column, row: Column, col: Column) -> Column:
+        return F.when(k > 0, k * F.log(k * n / (row.cast("double") * col))).otherwise(0.0)
+
+    llr = 2.0 * (
+        cell(F.col("marked"), F.col("all_marked"), holding)
+        + cell(F.col("other"), F.col("all_other"), holding)
+        + cell(F.col("all_marked") - F.col("marked"), F.col("all_marked"), n - holding)
+        + cell(F.col("all_other") - F.col("other"), F.col("all_other"), n - holding)
+    )
+    more_often = F.col("marked") * F.col("all_other") > F.col("other") * F.col("all_marked")
+    return both.where(more_often).select(group, "term", "marked", "other", llr.alias("llr")).where(F.col("llr") > threshold)
+
+
 # ---------------------------------------------------------------------------
 # Multinomial naive Bayes with add-one smoothing and unsmoothed priors
 

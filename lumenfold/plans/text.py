@@ -22,6 +22,8 @@ from lumenfold.operators.terms import (
     STOP_WORDS,
     collocations,
     fit_naive_bayes,
+    marked_term_counts,
+    marking_terms,
     term_counts,
     word_frequencies,
 )
@@ -157,6 +159,15 @@ def post_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_counts(posts_table(spark, data_dir), "post_id", "text")
 
 
+def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic, the words that mark negative posts, to find what customers complain about."""
+    posts = posts_table(spark, data_dir).select("topic", "text").where("text is not null")
+    scored = scored_posts(posts, lexicon_table(spark, data_dir))
+    counts = marked_term_counts(scored, "text", "topic", F.col("label") == "Negative")
+    counts = spark.read.parquet(write_parquet(counts, new_output_dir(spark, "complaint_terms")))
+    return marking_terms(counts, "topic").withColumnsRenamed({"marked": "negative_posts", "other": "other_posts"})
+
+
 def post_word_frequencies(spark: SparkSession, data_dir: str, stop_words=STOP_WORDS) -> DataFrame:
     """Top 200 words of all posts, plurals folded, weighted relative to the most frequent."""
     return word_frequencies(posts_table(spark, data_dir), "text", stop_words)
