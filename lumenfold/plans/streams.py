@@ -3,7 +3,8 @@
 Each function streams the table as its source (a glob over the table's file, so
 a landing folder of many files works the same way), runs the stream to the end
 of the available input with ``availableNow``, and returns the final state of
-its sink.
+its sink. Given the ``root`` of an earlier run, a stream goes on from that run's
+checkpoint and reads only files that are new since.
 """
 
 from __future__ import annotations
@@ -22,26 +23,32 @@ def table_source(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{{{table}.parquet}}"
 
 
-def post_sentiment_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def post_sentiment_stream(
+    spark: SparkSession, data_dir: str, files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
     """Running counts and mean lexicon score of posts per topic and sentiment label."""
-    run = jobs.stream_run(spark, "post_sentiment_stream")
+    run = jobs.stream_run(spark, "post_sentiment_stream", root)
     jobs.run_post_sentiment_stream(
         spark, table_source(data_dir, "posts"), lexicon_table(spark, data_dir), run, files_per_trigger
     )
     return jobs.post_sentiment_counts(spark, run)
 
 
-def sensor_stream_ingest(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def sensor_stream_ingest(
+    spark: SparkSession, data_dir: str, files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
     """Streamed telemetry ingest: late readings quarantined, on-time readings merged by key."""
-    run = jobs.stream_run(spark, "sensor_stream_ingest")
+    run = jobs.stream_run(spark, "sensor_stream_ingest", root)
     jobs.run_sensor_stream_ingest(spark, table_source(data_dir, "sensor_readings"), run, files_per_trigger)
     clean = jobs.ingested_on_time(spark, run)
     return clean.select(*sensors.KEY, *[c for c in sensors.MODEL_FEATURES if c != "cycle"])
 
 
-def recent_points_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def recent_points_stream(
+    spark: SparkSession, data_dir: str, files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
     """The newest 50 on-time points of the signal for every unit, position 1 the newest."""
-    run = jobs.stream_run(spark, "recent_points_stream")
+    run = jobs.stream_run(spark, "recent_points_stream", root)
     jobs.run_recent_points_stream(spark, table_source(data_dir, "sensor_readings"), run, files_per_trigger=files_per_trigger)
     return jobs.recent_points(spark, run)
 

@@ -29,3 +29,27 @@ def test_sensor_stream_ingest_quarantines_late_rows(spark, data_root):
     got = streams.sensor_stream_ingest(spark, data_dir)
     expected = sensors.latest_arrivals(sensors.on_time(read_table(spark, data_dir, "sensor_readings")))
     assert got.count() == expected.count()
+
+
+def test_restarted_streams_read_only_new_files(spark, small_dir, tmp_path):
+    landing, whole = tmp_path / "landing", tmp_path / "whole"
+    halves = {}
+    for table, key in (("posts", "post_id"), ("sensor_readings", "cycle")):
+        rows = read_table(spark, small_dir, table)
+        rows.write.parquet(f"{whole}/{table}.parquet")
+        halves[table] = [rows.where(f"{key} % 2 = {i}").coalesce(1) for i in (0, 1)]
+    for part in (0, 1):
+        for table, parts in halves.items():
+            parts[part].write.mode("append").parquet(f"{landing}/{table}.parquet")
+        read_table(spark, small_dir, "lexicon_terms").write.mode("overwrite").parquet(f"{landing}/lexicon_terms.parquet")
+        results = {
+            stream: stream(spark, str(landing), root=f"{tmp_path}/{stream.__name__}")
+            for stream in (streams.post_sentiment_stream, streams.sensor_stream_ingest, streams.recent_points_stream)
+        }
+    read_table(spark, small_dir, "lexicon_terms").write.parquet(f"{whole}/lexicon_terms.parquet")
+    for stream, restarted in results.items():
+        once = stream(spark, str(whole)).toPandas().round(9)
+        again = restarted.toPandas().round(9)
+        columns = list(once.columns)
+        assert len(once) > 0
+        assert sorted(map(repr, again[columns].itertuples(index=False))) == sorted(map(repr, once.itertuples(index=False)))
