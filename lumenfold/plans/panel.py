@@ -22,6 +22,7 @@ from lumenfold.operators.ordering import positions
 from lumenfold.session import new_output_dir
 from lumenfold.sources.files import read_csv, write_csv, write_parquet
 from lumenfold.sources.tables import read_table
+from lumenfold.sources.versions import publish
 
 # Named periods, inclusive year ranges.
 PERIODS = (("historical", 1986, 1999), ("transitional", 2000, 2009), ("modern", 2010, 2020))
@@ -81,9 +82,12 @@ class IngestResult:
 
 
 def run_panel_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> IngestResult:
-    """Parse both panels, write the clean table partitioned by source and the quarantine."""
+    """Parse both panels, write the clean table partitioned by source and the quarantine.
+
+    A rerun into the same ``out_dir`` replaces its current version.
+    """
     mortality, nutrition = raw_panels(spark, data_dir)
-    root = out_dir or new_output_dir(spark, "panel_ingest")
+    root = new_output_dir(spark, "panel_ingest", out_dir)
     parsed = ops.parsed_rows(mortality, nutrition)
     clean_path = write_parquet(
         parsed.where(F.col("year").isNotNull()).select(*ops.CLEAN_COLUMNS), f"{root}/clean", ["source"]
@@ -95,6 +99,8 @@ def run_panel_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
         F.count_if(F.col("year").isNull()).alias("quarantined"),
     )
     write_parquet(counts, f"{root}/counts")
+    if out_dir:
+        publish(spark, out_dir, root)
     return IngestResult(clean_path, quarantine_path, spark.read.parquet(f"{root}/counts"))
 
 

@@ -20,6 +20,7 @@ from lumenfold.operators.sequences import chunk_window, halo_chunks, with_positi
 from lumenfold.session import new_output_dir
 from lumenfold.sources.files import read_json_lines, read_whitespace_rows, write_json_lines, write_parquet
 from lumenfold.sources.tables import SENSOR_COLUMNS, read_table
+from lumenfold.sources.versions import current_version, publish
 
 KEY = ["unit", "cycle", "ts"]
 # The eleven model features, in window order.
@@ -80,12 +81,14 @@ class SensorIngestResult:
 
 
 def run_sensor_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> SensorIngestResult:
-    """Write the clean table partitioned by unit bucket and report what was dropped."""
+    """Write the clean table partitioned by unit bucket and report what was dropped.
+
+    A rerun into the same ``out_dir`` replaces its current version.
+    """
     log = readings(spark, data_dir)
     clean = latest_arrivals(log)
-    root = out_dir or new_output_dir(spark, "sensor_ingest")
-    bucketed = clean.withColumn("unit_bucket", F.pmod(F.col("unit"), F.lit(UNIT_BUCKETS)))
-    path = write_parquet(bucketed, f"{root}/clean", ["unit_bucket"])
+    root = new_output_dir(spark, "sensor_ingest", out_dir)
+    path = write_clean(clean, root)
     stats = log.agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(*KEY, "received_at").alias("distinct_arrivals"),
@@ -98,9 +101,25 @@ def run_sensor_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
         "rows_written": stats["readings"],
     }
     write_parquet(spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts)), f"{root}/counts")
+    if out_dir:
+        publish(spark, out_dir, root)
     return SensorIngestResult(path, counts)
 
 
+def write_clean(clean: DataFrame, root: str) -> str:
+    bucketed = clean.withColumn("unit_bucket", F.pmod(F.col("unit"), F.lit(UNIT_BUCKETS)))
+    return write_parquet(bucketed, f"{root}/clean", ["unit_bucket"])
+
+
+def run_sensor_update(spark: SparkSession, new_log: DataFrame, out_dir: str) -> str:
+    """Merge new log rows into the current version of ``out_dir`` and publish the result; returns the clean table's path."""
+    current = spark.read.parquet(f"{current_version(spark, out_dir)}/clean")
+    root = new_output_dir(spark, "sensor_ingest", out_dir)
+    path = write_clean(upsert_readings(current, new_log), root)
+    publish(spark, out_dir, root)
+    return path
+
+
 def upsert_readings(current: DataFrame, new_log: DataFrame) -> DataFrame:
     """Merge new log rows into a clean table by (unit, cycle, ts), keeping the latest arrival."""
     incoming = new_log.withColumnRenamed("received_at", "accepted_at").select(*CLEAN_COLUMNS)
