@@ -2,8 +2,9 @@
 
 Each part is an existing job whose result is small (one row, or one row per
 region or model): join coverage, the analysis of variance, the model
-comparison, the priority regions, and per region the insight, the recommended
-action and the economic value.  Every part is packed into one struct or one
+comparison, the priority regions, the named periods, and per region the impact of
+exposure with its confidence, the insight, the recommended action and the economic
+value, with the mean correlation over the regions.  Every part is packed into one struct or one
 list of structs and the parts are joined on a constant key.
 """
 
@@ -23,7 +24,11 @@ def _packed(df: DataFrame, name: str, many: bool) -> DataFrame:
 
 def panel_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: coverage, ANOVA, model comparison, priority regions and the per-region findings."""
+    impact = panel.region_exposure_impact(spark, data_dir)
     parts = [
+        _packed(panel.period_analysis(spark, data_dir), "periods", many=True),
+        _packed(impact, "exposure_impact", many=True),
+        _packed(impact.agg(F.avg("correlation").alias("mean_correlation")), "overall", many=False),
         _packed(panel.join_coverage(spark, data_dir), "coverage", many=False),
         _packed(panel.region_anova(spark, data_dir), "anova", many=False),
         _packed(panel_models.model_comparison(spark, data_dir), "models", many=True),

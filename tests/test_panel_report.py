@@ -18,3 +18,7 @@ def test_report_parts_equal_standalone_jobs(spark, small_dir):
     assert [r["region"] for r in sorted(report["priority_regions"], key=lambda r: r["rank"])] == [
         r["region"] for r in panel.priority_regions(spark, small_dir).orderBy("rank").collect()
     ]
+    periods = {r["period"]: r["rows"] for r in panel.period_analysis(spark, small_dir).collect()}
+    assert {r["period"]: r["rows"] for r in report["periods"]} == periods
+    known = [r["correlation"] for r in report["exposure_impact"] if r["correlation"] is not None]
+    assert abs(report["overall"]["mean_correlation"] - sum(known) / len(known)) < 1e-12
