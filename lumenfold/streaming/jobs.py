@@ -274,8 +274,8 @@ def run_fleet_scores_stream(
             sig = both[signal].notna().to_numpy()
             tail_start = max(0, len(both) - length)
             nonnull_idx = np.flatnonzero(sig)
-            if len(nonnull_idx) >= 2:
-                tail_start = min(tail_start, int(nonnull_idx[-2]))
+            if len(nonnull_idx):
+                tail_start = min(tail_start, int(nonnull_idx[-2:][0]))
             kept = both.iloc[tail_start:]
         kept = kept.reset_index(drop=True)
         state.update(
