@@ -6,8 +6,8 @@ word of the vocabulary and one unknown word. The mixture weights depend on how
 frequent the context is. They are learned by expectation-maximisation on deleted
 counts: every training word is predicted from the counts of all others, so the
 weights are fitted on held-out evidence although all training text is counted.
-Contexts rarer than one word in ``1 / CONTEXT_SHARE`` have no reliable pair counts;
-they mix the other two estimates.
+Pairs are counted after every context. One seen only once leaves no other occurrence
+to learn from, so it shares a class with unseen ones; they mix the other two estimates.
 
 Counting works on pieces of the corpus of about ``small_batches`` size. Each piece
 sends its distinct n-grams, as sorted arrays of hashes, to the task that owns their
@@ -36,17 +36,14 @@ from lumenfold.llm.grouping import group_edges, map_groups
 from lumenfold.llm.word_arrays import distinct_words, small_batches
 from lumenfold.session import new_output_dir
 
-# At most 1 / CONTEXT_SHARE contexts can be this frequent, which bounds the list sent to every task.
-CONTEXT_SHARE = 1e-4
 PART_ENTRIES = 2_000_000
-# Within a part of the hash range, this many bits tell n-grams apart; frequent words are told apart by them alone.
+# Within a part of the hash range, this many bits tell n-grams apart.
 LOW_BITS = 40
-LOW_MASK = np.uint64((1 << LOW_BITS) - 1)
 END = np.uint64(0x1D8E4E27C47D124F)
 BASE_ADDED = 0.1
-PIECE_SCHEMA = "piece long, doc_ids array<long>, training binary, sizes binary, words binary, tokens binary, n_words long, n_training long"
+PIECE_SCHEMA = "piece long, doc_ids array<long>, training binary, sizes binary, words binary, tokens binary, n_words long, n_tokens long, n_training long"
 REQUEST_SCHEMA = "part int, piece long, grams binary, times binary"
-ANSWER_SCHEMA = "piece long, part int, totals binary, frequent array<long>, n_distinct long"
+ANSWER_SCHEMA = "piece long, part int, totals binary, n_distinct long"
 COUNT_SCHEMA = "doc_id long, held_out boolean, words binary, pairs binary"
 SCORE_SCHEMA = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 # Ratios of estimates are counted on a logarithmic grid, which bounds what the weights are learned from.
@@ -74,8 +71,8 @@ def _cut_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = np.insert(place[index], begins[1:], place[-1]).astype("<u4")
         sizes = (np.diff(begins) + 1).astype("<u4")
         training = np.array(batch.column("training").to_pylist(), bool)
-        row = [piece, batch.column("doc_id").to_pylist(), training.tobytes(), sizes.tobytes(), hashes.tobytes(), _pack(tokens), len(hashes), int(sizes[training].sum())]
-        types = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64(), pa.int64()]
+        row = [piece, batch.column("doc_id").to_pylist(), training.tobytes(), sizes.tobytes(), hashes.tobytes(), _pack(tokens), len(hashes), len(tokens), int(sizes[training].sum())]
+        types = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, *[pa.int64()] * 3]
         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], [c.split()[0] for c in PIECE_SCHEMA.split(", ")])
         piece += 1
 
@@ -87,31 +84,26 @@ def _open(row: dict) -> tuple[np.ndarray, ...]:
     return np.frombuffer(row["words"], np.uint64), _unpack(row["tokens"]).astype(np.int64), sizes, training
 
 
-def _pairs(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which tokens follow a frequent context, and the hashes of those pairs; a text's first word follows an end."""
+def _pairs(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hash of each token with the one before it; a text's first word follows an end."""
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
     before[np.cumsum(sizes) - sizes] = np.searchsorted(words, END)
-    counted = np.isin(words & LOW_MASK, frequent)[before]
     with np.errstate(over="ignore"):
-        mixed = (words[before[counted]] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[tokens[counted]] + np.uint64(0x632BE59BD9B4E019))
+        mixed = (words[before] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[tokens] + np.uint64(0x632BE59BD9B4E019))
         mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return counted, mixed ^ (mixed >> np.uint64(29))
+        return mixed ^ (mixed >> np.uint64(29))
 
 
-def _ask(pieces: DataFrame, parts: int, frequent: np.ndarray | None) -> DataFrame:
-    """Every piece's distinct words, or pairs after ``frequent`` contexts, with their training counts, by part of the hash range."""
+def _ask(pieces: DataFrame, parts: int, paired: bool) -> DataFrame:
+    """Every piece's distinct words, or distinct pairs, with their training counts, by part of the hash range."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 words, tokens, sizes, training = _open(row)
-                if frequent is None:
-                    grams, times = words, np.bincount(tokens[training], minlength=len(words))
-                else:
-                    counted, pairs = _pairs(words, tokens, sizes, frequent)
-                    grams, place = np.unique(pairs, return_inverse=True)
-                    times = np.bincount(place[training[counted]], minlength=len(grams))
+                grams, place = np.unique(_pairs(words, tokens, sizes), return_inverse=True) if paired else (words, tokens)
+                times = np.bincount(place[training], minlength=len(grams))
                 edges = np.searchsorted(_part_of(grams, parts), np.arange(parts + 1))
                 low = grams.view(np.uint8).reshape(-1, 8)[:, : LOW_BITS // 8]
                 used = np.flatnonzero(np.diff(edges))
@@ -130,54 +122,44 @@ def _part_of(grams: np.ndarray, parts: int) -> np.ndarray:
     return ((grams >> np.uint64(LOW_BITS)) * np.uint64(parts) >> np.uint64(64 - LOW_BITS)).astype(np.int64)
 
 
-def _count(least: float):
-    """Add up the counts of each part and answer every request; lists words with at least ``least`` occurrences."""
-
-    def run(table: pa.Table) -> Iterator[pa.RecordBatch]:
-        edges = group_edges(table, ["part"])
-        for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            asked = table.slice(a, b - a)
-            data = b"".join(asked.column("grams").to_pylist())
-            grams = np.zeros((len(data) * 8 // LOW_BITS, 8), np.uint8)
-            grams[:, : LOW_BITS // 8] = np.frombuffer(data, np.uint8).reshape(-1, LOW_BITS // 8)
-            times = np.frombuffer(b"".join(asked.column("times").to_pylist()), "<u4")
-            known, place = np.unique(grams.view(np.uint64).ravel(), return_inverse=True)
-            totals = np.bincount(place, times, len(known))
-            sizes = [len(t) // 4 for t in asked.column("times").to_pylist()]
-            answers = np.split(totals[place].astype("<u4"), np.cumsum(sizes)[:-1])
-            n = b - a
-            common = known[totals >= least].astype(np.int64).tolist()
-            columns = [
-                asked.column("piece").combine_chunks(),
-                asked.column("part").combine_chunks(),
-                pa.array([x.tobytes() for x in answers], pa.binary()),
-                pa.array([common, *[None] * (n - 1)], pa.list_(pa.int64())),
-                pa.array([int((totals > 0).sum()), *[0] * (n - 1)]),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, ["piece", "part", "totals", "frequent", "n_distinct"])
-
-    return run
+def _count(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each part and answer every request."""
+    edges = group_edges(table, ["part"])
+    for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+        asked = table.slice(a, b - a)
+        data = b"".join(asked.column("grams").to_pylist())
+        grams = np.zeros((len(data) * 8 // LOW_BITS, 8), np.uint8)
+        grams[:, : LOW_BITS // 8] = np.frombuffer(data, np.uint8).reshape(-1, LOW_BITS // 8)
+        times = np.frombuffer(b"".join(asked.column("times").to_pylist()), "<u4")
+        known, place = np.unique(grams.view(np.uint64).ravel(), return_inverse=True)
+        totals = np.bincount(place, times, len(known))
+        sizes = [len(t) // 4 for t in asked.column("times").to_pylist()]
+        answers = np.split(totals[place].astype("<u4"), np.cumsum(sizes)[:-1])
+        columns = [
+            asked.column("piece").combine_chunks(),
+            asked.column("part").combine_chunks(),
+            pa.array([_pack(x) for x in answers], pa.binary()),
+            pa.array([int((totals > 0).sum()), *[0] * (b - a - 1)]),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, ["piece", "part", "totals", "n_distinct"])
 
 
 def count_tokens(spark: SparkSession, docs: DataFrame, training: Column) -> tuple[DataFrame, int, int]:
     """Corpus counts for every token of every document, the number of training tokens, and of distinct ones.
 
     Each row holds two compressed arrays over the document's tokens: ``words``, how often the token occurs, and
-    ``pairs``, how often it follows the token before it, if that is a frequent context.
+    ``pairs``, how often it follows the token before it.
     """
     cut = docs.select("doc_id", "text", F.coalesce(training, F.lit(True)).alias("training")).mapInArrow(_cut_corpus, PIECE_SCHEMA)
     path = new_output_dir(spark, "lm-pieces")
     cut.write.option("compression", "zstd").parquet(path)
     pieces = spark.read.schema(PIECE_SCHEMA).parquet(path)
-    size = pieces.agg(F.sum("n_words"), F.sum("n_training")).first()
-    n_words, n_training = size[0] or 0, size[1] or 0
-    parts = max(8, -(-n_words // PART_ENTRIES))
-    answers = map_groups(_ask(pieces, parts, None), ["part"], _count(_least_context(n_training)), ANSWER_SCHEMA)
-    answers = materialize(spark, answers, "lm-words")
+    size = pieces.agg(F.sum("n_words"), F.sum("n_tokens"), F.sum("n_training")).first()
+    n_words, n_tokens, n_training = (n or 0 for n in size)
+    word_parts, pair_parts = (max(8, -(-n // PART_ENTRIES)) for n in (n_words, n_tokens))
+    answers = materialize(spark, map_groups(_ask(pieces, word_parts, False), ["part"], _count, ANSWER_SCHEMA), "lm-words")
     vocabulary = answers.agg(F.sum("n_distinct")).first()[0] or 0
-    frequent = np.array([r[0] for r in answers.select(F.explode("frequent")).collect()], np.int64).astype(np.uint64)
-    # There are several times more pairs than words.
-    pairs = map_groups(_ask(pieces, 4 * parts, frequent), ["part"], _count(float("inf")), ANSWER_SCHEMA)
+    pairs = map_groups(_ask(pieces, pair_parts, True), ["part"], _count, ANSWER_SCHEMA)
     both = answers.select("piece", F.lit(1).alias("n"), "part", "totals").unionByName(pairs.select("piece", F.lit(2).alias("n"), "part", "totals"))
     both = both.groupBy("piece").agg(F.sort_array(F.collect_list(F.struct("n", "part", "totals"))).alias("answers"))
 
@@ -186,11 +168,9 @@ def count_tokens(spark: SparkSession, docs: DataFrame, training: Column) -> tupl
             for at in range(batch.num_rows):
                 row = batch.slice(at, 1).to_pylist()[0]
                 words, tokens, sizes, _ = _open(row)
-                word_counts, pair_counts = (np.frombuffer(b"".join(a["totals"] for a in row["answers"] if a["n"] == n), "<u4") for n in (1, 2))
-                counted, found = _pairs(words, tokens, sizes, frequent)
+                word_counts, pair_counts = (np.concatenate([_unpack(a["totals"]) for a in row["answers"] if a["n"] == n]) for n in (1, 2))
                 ends = np.cumsum(sizes)
-                own, after = word_counts[tokens], np.zeros(len(tokens), "<u4")
-                after[counted] = pair_counts[np.unique(found, return_inverse=True)[1]]
+                own, after = word_counts[tokens], pair_counts[np.unique(_pairs(words, tokens, sizes), return_inverse=True)[1]]
                 arrays = [pa.array([_pack(x[a:b]) for a, b in zip(ends - sizes, ends, strict=True)], pa.binary()) for x in (own, after)]
                 held = pa.array(~np.frombuffer(row["training"], bool))
                 yield pa.RecordBatch.from_arrays([pa.array(row["doc_ids"], pa.int64()), held, *arrays], ["doc_id", "held_out", "words", "pairs"])
@@ -199,21 +179,17 @@ def count_tokens(spark: SparkSession, docs: DataFrame, training: Column) -> tupl
     return materialize(spark, counted, "lm-counts"), n_training, vocabulary
 
 
-def _counts_of(batch: pa.RecordBatch, n_training: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Per document: count of each token, of its pair, and of its context, which is 0 where the context is rare."""
+def _counts_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, ...]]:
+    """Per document: count of each token, of its pair, and of its context."""
     for words, pairs in zip(batch.column("words").to_pylist(), batch.column("pairs").to_pylist(), strict=True):
         own = _unpack(words).astype(np.float64)
-        contexts = np.roll(own, 1)  # a text's first word follows an end, which is also its last token
-        yield own, _unpack(pairs).astype(np.float64), np.where(contexts >= _least_context(n_training), contexts, 0)
-
-
-def _least_context(n_training: int) -> float:
-    return max(1.0, CONTEXT_SHARE * n_training)
+        # A text's first word follows an end, which is also its last token.
+        yield own, _unpack(pairs).astype(np.float64), np.roll(own, 1)
 
 
 def _bucket(contexts: np.ndarray) -> np.ndarray:
-    """Frequency class of a context: 0 where it is rare, else one class for each doubling of its count."""
-    return np.where(contexts > 0, 1 + np.floor(np.log2(np.maximum(contexts, 1))), 0).astype(np.int64)
+    """Frequency class of a context: 0 where it was seen once at most, then one class for each doubling of its count."""
+    return np.floor(np.log2(np.maximum(contexts, 1))).astype(np.int64)
 
 
 def learn_weights(counted: DataFrame, n_training: int, vocabulary: int, rounds: int = 60) -> np.ndarray:
@@ -226,7 +202,7 @@ def learn_weights(counted: DataFrame, n_training: int, vocabulary: int, rounds:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[int, int] = {}
         for batch in batches:
-            for words, pairs, contexts in _counts_of(batch, n_training):
+            for words, pairs, contexts in _counts_of(batch):
                 alone = (words - 1) / max(n_training - 1, 1) * (vocabulary + 1)
                 paired = np.where(contexts > 1, (pairs - 1) / np.maximum(contexts - 1, 1) * (vocabulary + 1), 0)
                 cell = (_bucket(contexts) * GRID + place(paired)) * GRID + place(alone)
@@ -261,7 +237,7 @@ def score_documents(spark: SparkSession, docs: DataFrame, training: Column) -> D
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for words, pairs, contexts in _counts_of(batch, n_training):
+            for words, pairs, contexts in _counts_of(batch):
                 w = weights[_bucket(contexts)]
                 p = w[:, 0] * pairs / np.maximum(contexts, 1) + w[:, 1] * words / max(n_training, 1) + w[:, 2] / (vocabulary + 1)
                 base = np.log10((words + BASE_ADDED) / (n_training + BASE_ADDED * (vocabulary + 1)))

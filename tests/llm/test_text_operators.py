@@ -86,6 +86,17 @@ def test_language_model_counts_and_probabilities(spark, documents):
     assert sum(got[i]["score"] for i in held) > sum(got[i]["base_score"] for i in held)
 
 
+def test_pairs_are_counted_after_rare_contexts_of_a_large_table(spark, documents):
+    texts = [chain(i, 300) for i in range(200)] + [f"seldom{i // 3} follower{i // 3}" for i in range(90)]
+    counted, total, _ = interpolated_lm.count_tokens(spark, documents(texts), F.lit(True))
+    tokens = [[None, *t.split(), None] for t in texts]
+    pairs = collections.Counter(p for t in tokens for p in zip(t, t[1:]))
+    assert total > 60_000
+    for row in counted.collect():
+        own = tokens[row["doc_id"]]
+        assert interpolated_lm._unpack(row["pairs"]).tolist() == [pairs[p] for p in zip(own, own[1:])]
+
+
 def test_token_blocks_give_back_every_id(spark, documents, tmp_path):
     from tokenizers import Tokenizer
 
