@@ -5,11 +5,12 @@ pieces are packed into as few sequences as possible. Pieces are dealt by hash in
 groups of about ``GROUP`` pieces, which is large enough for nearly every sequence
 to be filled to the last token and small enough for one task.
 
-Within a group the longest piece opens a sequence. A branch-and-bound search over
-the lengths still available completes it: longer pieces are tried first, so a
-filling dominated by one with a longer piece in place of several is not repeated,
-a branch ends when even the best use of the room cannot beat the least waste so far,
-and the best-fitting single piece is the first solution to beat.
+Within a group the longest piece opens a sequence, and the lengths still available
+complete it. Which sums the shorter lengths can reach is known for every length, so
+the bound on the waste is exact: a branch that cannot end with the least waste is never
+entered, and no search limit is needed. Longer pieces are taken first, as many of a
+length as the bound allows, so no filling with a longer piece in place of several
+dominates the one chosen.
 
 Defined cases: a null or empty text is a document with the end id only. Repeated
 documents are packed each on their own. An empty table gives an empty result.
@@ -32,8 +33,6 @@ from lumenfold.llm.word_arrays import small_batches
 
 CAPACITY = 2048
 GROUP = 8192
-# Branches looked at for one sequence before the best filling so far is taken.
-MAX_BRANCHES = 3000
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -63,29 +62,29 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
 
 def complete(room: int, left: np.ndarray) -> list[int]:
     """Lengths that fill ``room`` with the least waste; ``left[n]`` pieces of length n are available."""
-    sizes = np.flatnonzero(left[: room + 1])[::-1].tolist()
-    best: list[int] = sizes[:1]
-    waste = room - sum(best)
-    branches = 0
-    available = {n: int(left[n]) for n in sizes}
-
-    def search(at: int, room_left: int, chosen: list[int]) -> None:
-        nonlocal best, waste, branches
-        if room_left < waste:
-            best, waste = chosen[:], room_left
-        if waste and available.get(room_left, 0) > chosen.count(room_left):
-            best, waste = [*chosen, room_left], 0
-        for k in range(at, len(sizes)):
-            n = sizes[k]
-            if waste == 0 or branches >= MAX_BRANCHES:
-                return
-            if n <= room_left and chosen.count(n) < available[n]:
-                branches += 1
-                search(k, room_left - n, [*chosen, n])
-
-    if waste:
-        search(0, room, [])
-    return best
+    if left[room]:
+        return [room]
+    sizes = np.flatnonzero(left[:room]).tolist()
+    within = (1 << (room + 1)) - 1
+    sums = 1  # bit k is set where pieces seen so far can add up to k
+    shorter = []
+    for n in sizes:
+        shorter.append(sums)
+        copies, step = min(int(left[n]), room // n), 1
+        while copies:
+            step = min(step, copies)
+            sums |= sums << (n * step) & within
+            copies -= step
+            step *= 2
+    fill = sums.bit_length() - 1
+    chosen: list[int] = []
+    for n, reachable in zip(reversed(sizes), reversed(shorter), strict=True):
+        copies = min(int(left[n]), fill // n)
+        while not reachable >> (fill - copies * n) & 1:
+            copies -= 1
+        chosen += [n] * copies
+        fill -= copies * n
+    return chosen
 
 
 def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:

@@ -149,6 +149,12 @@ def test_packing_is_gapless_and_tight(spark, documents):
     assert set(rows["doc_id"]) == set(range(len(texts)))
 
 
+def test_thousands_of_empty_texts_share_sequences(spark, documents):
+    rows = bin_packing.pack_documents(spark, documents([None, ""] * 2500), "word_bpe_49k.json", 0).toPandas()
+    assert len(rows) == 5000 and (rows["length"] == 1).all()
+    assert rows["sequence_id"].nunique() == 3 and not rows.duplicated(["sequence_id", "offset"]).any()
+
+
 def test_fixed_patterns_equal_plain_expressions():
     draw = random.Random(1)
     plain = {
