@@ -5,8 +5,9 @@ table and no stage repeats earlier work. All stages but the last return the colu
 of ``documents``.
 
 A null or empty text fails the quality rules and goes no further; repeated rows are
-near duplicates of each other, and one of them stays. An empty table passes through
-every stage as an empty table.
+near duplicates of each other, and one of them stays. Documents without an id, or with
+an id that others have too, count as documents of their own. An empty table passes
+through every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumenfold.llm import bin_packing, minhash_dedup, personal_data, quality_rules, source_mixing
-from lumenfold.llm.common import materialize
+from lumenfold.llm.common import materialize, number_rows
 from lumenfold.llm.queries import WORD_TOKENIZER
 
 
@@ -31,9 +32,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate component."""
-    kept = minhash_dedup.near_duplicates(spark, docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """Keep one row of each near-duplicate component, that with the smallest id."""
+    rows = number_rows(spark, docs, "dedup-rows")
+    found = minhash_dedup.near_duplicates(spark, rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    members = rows.select("row", "doc.doc_id").join(found.select(F.col("doc_id").alias("row"), "component_id"), "row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

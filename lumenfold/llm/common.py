@@ -40,6 +40,11 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame, name: str) -> DataFrame:
+    """Write ``docs`` as the struct column ``doc`` with a key of each row's own, ``row``, since ids can repeat or be null."""
+    return materialize(spark, docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), name)
+
+
 def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """About ``limit`` rows at most, chosen by a hash of ``key``; all rows if there are fewer."""
     total = rows.count()

@@ -13,8 +13,8 @@ probability; word sums per range find the one range in which a source's budget
 ends, and only the documents of that range are ordered.
 
 Defined cases: a null text holds no words; a null source is a source of its own,
-last in order. Equal keys are ordered by document id and length. An empty table
-gives an empty result. Input columns travel untouched in the struct column ``doc``
+last in order. A document without an id is drawn by its text. Equal keys are ordered by
+document id and length. An empty table gives an empty result. Input columns travel untouched in the struct column ``doc``
 of :func:`mixed_documents`.
 """
 
@@ -25,7 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumenfold.llm.common import SEPARATORS, hash_unit, materialize, words
+from lumenfold.llm.common import SEPARATORS, hash_unit, materialize, number_rows, words
 
 WEIGHTS = (5, 2, 1)
 MAX_EPOCHS = 3
@@ -63,11 +63,13 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, max_epoch
     )
 
 
-def take_words(spark: SparkSession, docs: DataFrame, weights: Sequence[int] = WEIGHTS, seed: int = 0) -> DataFrame:
-    """Words the mix takes from each document: doc_id, source, size, source_size, target, taken."""
+def take_words(
+    spark: SparkSession, docs: DataFrame, weights: Sequence[int] = WEIGHTS, seed: int = 0, ids: Sequence[str] = ("doc_id",)
+) -> DataFrame:
+    """Words the mix takes from each document: its ``ids``, source, size, source_size, target, taken."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    draw = hash_unit(F.col("doc_id"), F.lit(seed))
-    keyed = docs.select("doc_id", "source", F.size(words(text)).cast("long").alias("size"), (-F.log(draw) / quality_weight(text)).alias("key"))
+    draw = hash_unit(F.coalesce(F.col("doc_id"), F.xxhash64("text")), F.lit(seed))
+    keyed = docs.select(*ids, "source", F.size(words(text)).cast("long").alias("size"), (-F.log(draw) / quality_weight(text)).alias("key"))
     # 1 - exp(-key) spreads the keys evenly for weight 1; lower weights only fill the upper ranges more.
     keyed = keyed.withColumn("bucket", F.least(F.lit(BUCKETS - 1), F.floor((1 - F.exp(-F.col("key"))) * BUCKETS)).cast("int"))
     keyed = materialize(spark, keyed, "mix-keys")
@@ -87,23 +89,24 @@ def take_words(spark: SparkSession, docs: DataFrame, weights: Sequence[int] = WE
 
     rows = keyed.join(plan, keyed["source"].eqNullSafe(plan["source"]), "left").drop(plan["source"])
     cut = rows.where(F.col("bucket") == F.col("last"))
-    order = Window.partitionBy("source").orderBy("key", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    order = Window.partitionBy("source").orderBy("key", *ids, "size").rowsBetween(Window.unboundedPreceding, -1)
     spent = F.col("before") + F.coalesce(F.sum("size").over(order), F.lit(0))
     cut = cut.withColumn("part", F.greatest(F.lit(0), F.least("size", F.col("budget") - spent)))
     whole = rows.where(F.col("last").isNull() | (F.col("bucket") != F.col("last")))
     whole = whole.withColumn("part", F.when(F.col("last").isNull() | (F.col("bucket") < F.col("last")), F.least("size", "budget")).otherwise(0))
     return whole.unionByName(cut).select(
-        "doc_id", "source", "size", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("part")).cast("long").alias("taken")
+        *ids, "source", "size", "source_size", "target", (F.col("epochs") * F.col("size") + F.col("part")).cast("long").alias("taken")
     )
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, weights: Sequence[int] = WEIGHTS, seed: int = 0) -> DataFrame:
     """The mix itself: each document as often as it is taken, in the columns of ``docs``.
 
-    A document that the budget cuts appears with its first words only. Document ids must be unique.
+    A document that the budget cuts appears with its first words only.
     """
-    taken = take_words(spark, docs, weights, seed).select("doc_id", "size", "taken").where("taken > 0")
-    rows = docs.select(F.col("doc_id"), F.struct("*").alias("doc")).join(taken, "doc_id")
+    rows = number_rows(spark, docs, "mix-rows")
+    taken = take_words(spark, rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, seed, ("doc_id", "row"))
+    rows = rows.join(taken.select("row", "size", "taken").where("taken > 0"), "row")
     copies = F.floor(F.col("taken") / F.col("size")).cast("int")
     rest = (F.col("taken") - copies * F.col("size")).cast("int")
     limits = F.concat(F.array_repeat(F.lit(-1), copies), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
