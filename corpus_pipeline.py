@@ -19,6 +19,9 @@ from lumenfold.llm import bin_packing, minhash_dedup, personal_data, quality_rul
 from lumenfold.llm.common import materialize, number_rows
 from lumenfold.llm.queries import WORD_TOKENIZER
 
+# Share of common shingles, in percent, from which two documents are near duplicates.
+NEAR_PERCENT = 80
+
 
 def _sized(docs: DataFrame) -> DataFrame:
     """Bring the stored text length in line with a changed text."""
@@ -34,7 +37,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate component, that with the smallest id."""
     rows = number_rows(spark, docs, "dedup-rows")
-    found = minhash_dedup.near_duplicates(spark, rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    found = minhash_dedup.near_duplicates(spark, rows.select(F.col("row").alias("doc_id"), "doc.text"), NEAR_PERCENT)
     members = rows.select("row", "doc.doc_id").join(found.select(F.col("doc_id").alias("row"), "component_id"), "row")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row"))
     kept = members.groupBy("component_id").agg(first.alias("first")).select("first.row")

@@ -6,9 +6,9 @@
    share a band key are candidates. All minima are kept as their low ``BITS`` bits,
    packed into one short signature.
 3. Within a band bucket the share of equal low bits, corrected for chance agreement,
-   estimates the similarity. Estimates within ``SLACK`` of the threshold count, so a
-   true link is lost with a chance below one in a million. Candidates that hang
-   together form a family.
+   estimates the similarity. Estimates within ``SLACK`` standard errors of the threshold
+   count, so a true link is lost with a chance of a few in a million at most. Candidates
+   that hang together form a family.
 4. Families are small; their texts are read again, and every pair within a family is
    confirmed on the full sets.
 
@@ -22,7 +22,9 @@ shingle. An empty table gives an empty result.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,9 @@ PERCENT = 85
 HASHES = 128
 BITS = 4
 ROWS = 4
-BANDS = 20
-SLACK = 0.17
+# Chance that two sets right at the threshold share no band key; it sets the number of bands.
+UNMET = 4e-7
+SLACK = 5.2
 BLOCK = 1024
 SET_SCHEMA = "doc_id long, n_shingles long, set_high long, set_low long, bands array<long>, signature binary"
 
@@ -115,7 +118,12 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.n
     return np.concatenate(sets), np.concatenate([[0], np.cumsum(sizes)])
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def band_count(percent: int) -> int:
+    """Bands needed for sets of this similarity to meet in one of them."""
+    return min(HASHES // ROWS, math.ceil(math.log(UNMET) / math.log(1 - (percent / 100) ** ROWS)))
+
+
+def _describe(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     """Size, identity, band keys and packed signature of every document's set."""
     factor = (_random(HASHES, 2) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
     offset = (_random(HASHES, 3) >> np.uint64(32)).astype(np.uint32)
@@ -134,10 +142,10 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     part = short[at : at + 256, None] * factor + offset
                     np.minimum(best, (part ^ (part >> np.uint32(15))).min(axis=0), out=best)
                 minima[i] = best
-            bands = np.zeros((batch.num_rows, BANDS), np.uint64)
+            bands = np.zeros((batch.num_rows, n_bands), np.uint64)
             for k in range(ROWS):
-                bands = _mix(bands * _MIX + minima[:, k : BANDS * ROWS : ROWS] + np.uint64(1))
-            bands = _mix(bands + np.arange(BANDS, dtype=np.uint64))
+                bands = _mix(bands * _MIX + minima[:, k : n_bands * ROWS : ROWS] + np.uint64(1))
+            bands = _mix(bands + np.arange(n_bands, dtype=np.uint64))
             # The low bits of a scrambled minimum; a minimum itself is small, its low bits are not biased by that.
             low = (minima & np.uint32((1 << BITS) - 1)).astype(np.uint8)
             packed = low[:, 0::2] | (low[:, 1::2] << 4)
@@ -146,7 +154,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(np.diff(edges)),
                 pa.array(identity[:, 0].view(np.int64)),
                 pa.array(identity[:, 1].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * BANDS, pa.int32()), pa.array(bands.reshape(-1).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * n_bands, pa.int32()), pa.array(bands.reshape(-1).view(np.int64))),
                 pa.array([row.tobytes() for row in packed], pa.binary()),
             ]
             yield pa.RecordBatch.from_arrays(columns, names)
@@ -160,7 +168,14 @@ def _agreement(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return (equal / HASHES - chance) / (1 - chance)
 
 
-def _link_signatures(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def least_agreement(percent: int) -> float:
+    """Smallest estimate that a pair of this similarity can be expected to have."""
+    chance = 1 / (1 << BITS)
+    equal = percent / 100 * (1 - chance) + chance
+    return percent / 100 - SLACK * math.sqrt(equal * (1 - equal) / HASHES) / (1 - chance)
+
+
+def _link_signatures(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     """Candidates of each block pair that hang together, as links to the first row of each cluster."""
     keys = ["band", "home", "other"]
     edges = group_edges(table, keys)
@@ -168,7 +183,7 @@ def _link_signatures(table: pa.Table) -> Iterator[pa.RecordBatch]:
     signatures = np.frombuffer(b"".join(table.column("signature").to_pylist()), np.uint8).reshape(table.num_rows, -1)
     side = table.column("block").to_numpy() == table.column("home").to_numpy()
     across = (table.column("home").to_numpy() != table.column("other").to_numpy())[edges[:-1]] if table.num_rows else []
-    least = PERCENT / 100 - SLACK
+    least = least_agreement(percent)
     out_a, out_b = [], []
     # Most groups are pairs; they are compared all at once.
     size = np.diff(edges)
@@ -197,7 +212,7 @@ def _link_signatures(table: pa.Table) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out_a), pa.int64()), pa.array(np.concatenate(out_b), pa.int64())], ["a", "b"])
 
 
-def _link_sets(table: pa.Table) -> Iterator[pa.RecordBatch]:
+def _link_sets(table: pa.Table, percent: int) -> Iterator[pa.RecordBatch]:
     """Pairs of each block pair that pass on their full sets, as links to the first row of each cluster."""
     edges = group_edges(table, ["family", "home", "other"])
     ids, side = table.column("id").to_numpy(), table.column("block").to_numpy() == table.column("home").to_numpy()
@@ -206,7 +221,7 @@ def _link_sets(table: pa.Table) -> Iterator[pa.RecordBatch]:
     with np.errstate(over="ignore"):
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
             shingles, bounds = shingle_sets(table.column("text").slice(a, b - a).combine_chunks())
-            i, j = _similar_pairs(shingles, np.diff(bounds))
+            i, j = _similar_pairs(shingles, np.diff(bounds), percent)
             if across[a]:
                 apart = side[a:b][i] != side[a:b][j]
                 i, j = i[apart], j[apart]
@@ -217,8 +232,8 @@ def _link_sets(table: pa.Table) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out_a), pa.int64()), pa.array(np.concatenate(out_b), pa.int64())], ["a", "b"])
 
 
-def _similar_pairs(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of sets with 100 * intersection >= PERCENT * union, counted exactly."""
+def _similar_pairs(shingles: np.ndarray, sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of sets with 100 * intersection >= percent * union, counted exactly."""
     n = len(sizes)
     owner = np.repeat(np.arange(n), sizes)
     order = np.argsort(shingles, kind="stable")
@@ -238,12 +253,15 @@ def _similar_pairs(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray,
             incidence[owner[a:b], number[a:b] - low] = 1
             common += incidence @ incidence.T
     union = sizes[:, None] + sizes[None, :] - common
-    return np.nonzero(np.triu(100 * common.astype(np.float64) >= PERCENT * union, 1) & (common > 0))
+    return np.nonzero(np.triu(100 * common.astype(np.float64) >= percent * union, 1) & (common > 0))
+
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Near-duplicate component of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
-def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """Near-duplicate component of every row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept."""
-    sets = materialize(spark, docs.select("doc_id", "text").mapInArrow(_describe, SET_SCHEMA), "shingle-sets")
+    Documents are linked if their sets share ``percent`` of their union or more.
+    """
+    sets = materialize(spark, docs.select("doc_id", "text").mapInArrow(partial(_describe, n_bands=band_count(percent)), SET_SCHEMA), "shingle-sets")
     filled = sets.where("n_shingles > 0")
     classes = filled.groupBy("set_high", "set_low").agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("copies"))
     classes = materialize(spark, classes, "set-classes")
@@ -255,12 +273,12 @@ def near_duplicates(spark: SparkSession, docs: DataFrame) -> DataFrame:
     banded = first.select("id", F.explode("bands").alias("band"))
     met = materialize(spark, in_blocks(banded, "band", "id", BLOCK), "band-buckets")
     candidates = met.join(first.select("id", "signature"), "id")
-    families = components(spark, map_groups(candidates, ["band", "home", "other"], _link_signatures, "a long, b long"))
+    families = components(spark, map_groups(candidates, ["band", "home", "other"], partial(_link_signatures, percent=percent), "a long, b long"))
     families = materialize(spark, families.withColumnRenamed("component", "family"), "families")
 
     members = in_blocks(families, "family", "id", BLOCK // 2)
     texts = docs.select(F.col("doc_id").alias("id"), "text").join(families.select("id"), "id", "left_semi").dropDuplicates(["id"])
-    links = map_groups(members.join(texts, "id"), ["family", "home", "other"], _link_sets, "a long, b long")
+    links = map_groups(members.join(texts, "id"), ["family", "home", "other"], partial(_link_sets, percent=percent), "a long, b long")
     found = materialize(spark, components(spark, links), "near-duplicates")
 
     named = classes.join(found, "id", "left").select("set_high", "set_low", F.coalesce("component", "id").alias("component_id"))

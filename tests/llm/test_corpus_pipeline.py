@@ -20,6 +20,15 @@ def test_every_distinct_document_passes_once(spark):
         assert sorted(((r["doc_id"], " ".join(r["text"].split()), r["source"]) for r in docs.collect()), key=str) == expected
 
 
+def test_copies_that_share_four_fifths_of_their_shingles_are_dropped(spark):
+    rows = []
+    for i in range(10):
+        words = letters(i, 104).split()  # 100 shingles; 10 new words at the end leave 90 of 110 shared
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(words[:94] + letters(100 + i, 10).split()))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()) == list(range(0, 20, 2))
+
+
 def test_the_smallest_id_of_near_copies_stays(spark):
     text = letters(1, 200)
     docs = spark.createDataFrame([(None, text), (9, text + " more"), (4, text), (6, text + " words")], "doc_id long, text string")
