@@ -2,11 +2,15 @@
 
 E-mail addresses, IP addresses, card numbers and phone numbers follow exact rules and
 are always reported. Other text that may identify a person or open an account
-(keys, passwords, document and account numbers) has no fixed form. Candidates for it
-are words with digits, ``@`` or ``=`` outside the spans found so far. Four labelers
-vote on each: known key formats, a gazetteer of cue words, the context before it, and
-its shape. Expectation-maximisation estimates how reliable each labeler is from where
-they agree, and a logistic classifier is trained on the resulting labels; it decides.
+(names, addresses, keys, passwords, document and account numbers) has no fixed form.
+Candidates for it, outside the spans found so far, are words with digits, ``@`` or
+``=``, words of letters handed over by a cue such as "password:", and runs of
+capitalised words with a street, a given name or a place in them. Four labelers vote on
+each: known formats and names, a gazetteer of cue words, the context before it, and its
+shape. Expectation-maximisation estimates how reliable each labeler is from where they
+agree, and a logistic classifier is trained on the resulting labels; it decides. Each
+family of candidates is learned by itself, as a labeler that is right about keys says
+little about names.
 
 Candidates with equal votes and features are counted together, so the corpus reaches
 the estimation as a table whose size the number of features bounds, whatever the
@@ -27,6 +31,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lumenfold.llm.gazetteer import GERMAN_STREET_ENDS, GIVEN_NAMES, PLACES, PLAIN_WORDS, STREET_ENDS
+
 KINDS = ("email", "ip", "card", "phone", "secret")
 LOCAL_PART = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 # Possessive repeats and the look-behinds keep every search linear in the length of the text.
@@ -43,6 +49,22 @@ _CUES = re.compile(r"(?i)passw|passwort|contraseña|mot de passe|pwd|secret|toke
 _PUBLIC = re.compile(r"(?i)(?:version|page|seite|página|chapter|section|figure|table|license|cc by\S*)\W*$")
 VOTES = 4
 
+_UPPER = "A-ZÀ-ÖØ-Þ"
+_NAME = rf"[{_UPPER}][^\W\d_]*+(?:['’-][^\W\d_]++)*+"
+_RUN = re.compile(rf"(?<!\w){_NAME}(?:(?:(?<=\b[{_UPPER}])\.)? (?:(?:van|von|der|den|de|del|la|las|los|du|des|di|da) )*+{_NAME})*+")
+_STREET_BEFORE = re.compile(r"(?i)(?<!\w)(?:rue|avenue|boulevard|calle|avenida|plaza|paseo) (?:(?:de|del|du|des|la|las|le|les|los) |l['’])*$")
+_NUMBER_BEFORE = re.compile(r"(?<!\w)[0-9]{1,5}[a-zA-Z]?,? $")
+_NUMBER_AFTER = re.compile(r",? [0-9]{1,5}[a-zA-Z]?(?!\w)")
+_NAME_CUES = re.compile(
+    r"(?i)(?<!\w)(?:mrs?|ms|dr|prof|sra?|mme|herr|frau|señora?|monsieur|madame|name(?: is| ist)?|named|ich heiße|m['’]appelle|me llamo|nombre es)[.:]? ?$"
+)
+_PLACE_CUES = re.compile(r"(?i)(?<!\w)(?:lives? (?:in|at)|wohnt in|wohne in|habite à|vivo en|address|adresse|dirección):? ?$")
+_TITLES = frozenset("Mr Mrs Ms Dr Prof Herr Frau Señor Señora Monsieur Madame".split())
+_HANDED_STEMS = ("passw", "passphrase", "contraseña", "mot de passe", "pwd", "secret", "token", "api key", "api_key", "apikey")
+_HANDED_WORD = re.compile(
+    r"(?i)(?:passw(?:ord|ort)|passphrase|contraseña|mot de passe|pwd|secret|token|api[ _]?key)[\"']?\s{0,3}(?:([:=])|\s(?:is|ist|lautet|es|est)\s)\s{0,3}([\"'“«]?)([^\s,;\"'”»]{4,})"
+)
+
 
 def _luhn(digits: str) -> bool:
     total = sum(map(int, digits[-1::-2])) + sum(sum(divmod(2 * int(d), 10)) for d in digits[-2::-2])
@@ -120,6 +142,69 @@ def _candidates(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[
 
 
 N_FEATURES = 10
+HANDED, STREET, PERSON, PLACE = 1, 2, 3, 4  # families of candidates made of letters; words with signs are family 0
+
+
+def _packed(family: int, known: bool, cue: bool, plain: bool, handed: bool, full: bool) -> tuple[int, int]:
+    """Votes and features of a candidate made of letters; ``plain`` speaks against it."""
+    votes = (2 * known, 2 * cue, 2 if handed else plain, 2 if full else plain)
+    features = (known, plain, cue, False, handed, full)
+    return sum(int(v) << (2 * i) for i, v in enumerate(votes)), (family << N_FEATURES) + sum(int(f) << i for i, f in enumerate(features))
+
+
+def _handed_words(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """Words without signs that follow a cue such as ``password:``."""
+    lower = text.lower()
+    if any(stem in lower for stem in _HANDED_STEMS):
+        for match in _HANDED_WORD.finditer(text):
+            word = match[3].rstrip(".!?)]}<>")
+            if word and not _SIGNS.search(word):
+                plain = word.lower() in PLAIN_WORDS
+                votes = _packed(HANDED, False, True, plain, bool(match[1]) and not plain, bool(match[2]))
+                yield match.start(3), match.start(3) + len(word), *votes
+
+
+def _named_runs(text: str) -> Iterator[tuple[int, int, int, int]]:
+    """Streets, persons and places among the runs of capitalised words."""
+    for match in _RUN.finditer(text):
+        start, end = match.span()
+        names = match[0].split(" ")
+        before = text[max(0, start - 24) : start]
+        last = next((i for i in range(len(names) - 1, -1, -1) if (i and names[i] in STREET_ENDS) or names[i].lower().endswith(GERMAN_STREET_ENDS)), None)
+        lead = _STREET_BEFORE.search(before) if before.endswith((" ", "'", "’")) else None
+        if last is not None or lead:
+            end = end if last is None else start + len(" ".join(names[: last + 1]))
+            start -= len(lead[0]) if lead else 0
+            front, back = _NUMBER_BEFORE.search(text[max(0, start - 9) : start]), _NUMBER_AFTER.match(text, end)
+            numbered = bool(front or back)
+            cue = bool(_PLACE_CUES.search(text[max(0, start - 24) : start]))
+            yield start - (len(front[0]) if front else 0), back.end() if back else end, *_packed(STREET, numbered, cue, not numbered and not cue, False, numbered)
+            continue
+        first = next((i for i, n in enumerate(names) if n in GIVEN_NAMES or n.partition("-")[0] in GIVEN_NAMES or (i and names[i - 1] in _TITLES)), None)
+        cue = bool(_NAME_CUES.search(before)) if before.endswith((" ", ":")) else False
+        if first is None and cue and names[0] not in PLACES and names[0] not in _TITLES:
+            first = 0
+        if first is not None:
+            begin = start + len(" ".join(names[:first])) + (first > 0)
+            cue = cue or (first > 0 and names[first - 1] in _TITLES)
+            full = len(names) - first > 1
+            yield begin, end, *_packed(PERSON, names[first] in GIVEN_NAMES and (full or cue), cue, not full and not cue, False, full)
+        elif not PLACES.isdisjoint(names):
+            cue = bool(_PLACE_CUES.search(before))
+            yield start, end, *_packed(PLACE, False, cue, not cue, False, False)
+
+
+def _all_candidates(text: str, taken: list[tuple[int, int, str]]) -> Iterator[tuple[int, int, int, int]]:
+    """Candidates of every family outside the spans ``taken``."""
+    yield from _candidates(text, taken)
+    taken = sorted(taken)
+    k = reach = 0
+    for found in sorted([*_handed_words(text), *_named_runs(text)]):
+        while k < len(taken) and taken[k][0] < found[1]:
+            reach = max(reach, taken[k][1])
+            k += 1
+        if reach <= found[0]:
+            yield found
 
 
 def estimate_labels(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
@@ -160,21 +245,23 @@ def learn_spans(docs: DataFrame) -> frozenset[int]:
         seen: dict[tuple[int, int], int] = {}
         for batch in batches:
             for text in batch.column("text").to_pylist():
-                if text and _SIGNS.search(text):
-                    for _, _, votes, features in _candidates(text, pattern_spans(text)):
+                if text:
+                    for _, _, votes, features in _all_candidates(text, pattern_spans(text)):
                         seen[votes, features] = seen.get((votes, features), 0) + 1
         rows = [(*k, n) for k, n in seen.items()]
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.int64()) for i in range(3)], ["votes", "features", "n"])
 
     patterns = docs.select("text").mapInArrow(count, "votes long, features long, n long").groupBy("votes", "features").agg(F.sum("n").alias("n"))
     rows = np.array([tuple(r) for r in patterns.orderBy("votes", "features").collect()], np.int64).reshape(-1, 3)
-    if not len(rows):
-        return frozenset()
-    votes = (rows[:, :1] >> (2 * np.arange(VOTES))) & 3
-    features = (rows[:, 1:2] >> np.arange(N_FEATURES)) & 1
-    counts = rows[:, 2].astype(float)
-    weights = fit_classifier(features, estimate_labels(votes, counts), counts)
-    return frozenset(rows[np.hstack([features, np.ones((len(rows), 1))]) @ weights > 0, 1].tolist())
+    personal: set[int] = set()
+    for family in np.unique(rows[:, 1] >> N_FEATURES):
+        own = rows[rows[:, 1] >> N_FEATURES == family]
+        votes = (own[:, :1] >> (2 * np.arange(VOTES))) & 3
+        features = (own[:, 1:2] >> np.arange(N_FEATURES)) & 1
+        counts = own[:, 2].astype(float)
+        weights = fit_classifier(features, estimate_labels(votes, counts), counts)
+        personal.update(own[np.hstack([features, np.ones((len(own), 1))]) @ weights > 0, 1].tolist())
+    return frozenset(personal)
 
 
 def span_finder(docs: DataFrame) -> Callable[[str | None], list[tuple[int, int, str]]]:
@@ -182,10 +269,10 @@ def span_finder(docs: DataFrame) -> Callable[[str | None], list[tuple[int, int,
     personal = learn_spans(docs)
 
     def find(text: str | None) -> list[tuple[int, int, str]]:
-        if not text or not _SIGNS.search(text):
+        if not text:
             return []
         spans = pattern_spans(text)
-        spans += [(start, end, "secret") for start, end, _, features in _candidates(text, spans) if features in personal]
+        spans += [(start, end, "secret") for start, end, _, features in _all_candidates(text, spans) if features in personal]
         return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
     return find

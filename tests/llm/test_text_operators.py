@@ -183,6 +183,24 @@ def test_personal_data_is_found_and_redacted(spark, documents):
     assert redacted[0] == "mail <EMAIL> now" and redacted[3] == texts[3] and redacted[4] is None
 
 
+def test_names_streets_and_passwords_of_letters_are_found(spark, documents):
+    # Invented persons, addresses and passwords.
+    personal = {
+        "yesterday Anna Kowalski-Brandt came by": "Anna Kowalski-Brandt",
+        "we met Dr. Quillfeather there": "Quillfeather",
+        "she moved to 14 Larkspur Street last year": "14 Larkspur Street",
+        "er wohnt Lindenblütenstraße 7 im Hof": "Lindenblütenstraße 7",
+        "il habite 3 rue de la Clairière depuis": "3 rue de la Clairière",
+        "the password: correcthorse was shared": "correcthorse",
+        "my password is swordfish, he said": "swordfish",
+    }
+    plain = ["the password is required here", "In Paris it rained", "The Apache License applies", "Das Haus am Abend", "no names at all"]
+    texts = [*personal, *plain] * 5
+    found = {r["doc_id"]: r["spans"] for r in personal_data.find_personal_data(documents(texts)).collect()}
+    got = {t: [t[s["start"] : s["end"]] for s in found[i] if s["kind"] == "secret"] for i, t in enumerate(texts)}
+    assert got == {t: [s] for t, s in personal.items()} | {t: [] for t in plain}
+
+
 def test_toxicity_on_held_out_texts(spark, documents):
     texts = [prose(i, 40) + (" you stupid pathetic moron" if i % 4 == 0 else "") for i in range(240)] + [None, ""]
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(160)], "doc_id long, label int")
