@@ -6,7 +6,7 @@ weight. A source whose target exceeds its size is first taken in complete epochs
 The fraction that remains is drawn by exponential keys: a document's key is an
 exponential draw divided by its quality weight, and documents are taken in key
 order until the source's word budget is spent. The document that crosses the
-budget gives only the words still missing.
+budget counts with the words still missing; the mix itself holds whole documents only.
 
 No task sorts a whole source. Keys fall into ``BUCKETS`` ranges of equal
 probability; word sums per range find the one range in which a source's budget
@@ -102,16 +102,10 @@ def take_words(
 def mixed_documents(spark: SparkSession, docs: DataFrame, weights: Sequence[int] = WEIGHTS, seed: int = 0) -> DataFrame:
     """The mix itself: each document as often as it is taken, in the columns of ``docs``.
 
-    A document that the budget cuts appears with its first words only.
+    The document in which a source's budget ends is taken whole or not at all, whichever is nearer to the target.
     """
     rows = number_rows(spark, docs, "mix-rows")
     taken = take_words(spark, rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, seed, ("doc_id", "row"))
     rows = rows.join(taken.select("row", "size", "taken").where("taken > 0"), "row")
-    copies = F.floor(F.col("taken") / F.col("size")).cast("int")
-    rest = (F.col("taken") - copies * F.col("size")).cast("int")
-    limits = F.concat(F.array_repeat(F.lit(-1), copies), F.when(rest > 0, F.array(rest)).otherwise(F.array().cast("array<int>")))
-    rows = rows.select("doc", F.explode(limits).alias("limit"))
-    text = F.when(F.col("limit") < 0, F.col("doc.text")).otherwise(
-        F.array_join(F.slice(words(F.col("doc.text")), F.lit(1), F.greatest("limit", F.lit(0))), " ")
-    )
-    return rows.select(*[text.alias("text") if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns])
+    copies = F.floor(F.col("taken") / F.col("size") + 0.5).cast("int")
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(0), copies))).select("doc.*")

@@ -69,7 +69,9 @@ def test_mix_meets_targets_and_repeats_whole_documents(spark, documents):
     assert abs(sum({r["source"]: r["target"] for r in rows}.values()) - sum(r["size"] for r in rows)) < 1e-6
     mixed = source_mixing.mixed_documents(spark, docs)
     assert mixed.columns == docs.columns
-    assert mixed.agg(F.sum(F.size(F.split("text", " ")))).first()[0] == sum(r["taken"] for r in rows)
+    expected = {(r["doc_id"], texts[r["doc_id"]]): math.floor(r["taken"] / r["size"] + 0.5) for r in rows if 2 * r["taken"] >= r["size"] > 0}
+    assert any(r["taken"] % r["size"] for r in rows if r["size"])
+    assert collections.Counter((r["doc_id"], r["text"]) for r in mixed.collect()) == expected
 
 
 def test_language_model_counts_and_probabilities(spark, documents):
