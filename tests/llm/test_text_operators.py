@@ -157,6 +157,16 @@ def test_thousands_of_empty_texts_share_sequences(spark, documents):
     assert rows["sequence_id"].nunique() == 3 and not rows.duplicated(["sequence_id", "offset"]).any()
 
 
+def test_a_rare_best_filling_is_found():
+    left = np.zeros(2049, int)
+    left[60:200:6] = 1
+    left[201] = 1
+    sums = {0}
+    for n in np.flatnonzero(left).tolist():
+        sums |= {s + n for s in sums}
+    assert sum(bin_packing.complete(1501, left)) == max(s for s in sums if s <= 1501) == 1500
+
+
 def test_fixed_patterns_equal_plain_expressions():
     draw = random.Random(1)
     plain = {
