@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from lumenfold.llm import (
     bin_packing,
+    decontamination,
     interpolated_lm,
     lattice_dedup,
     minhash_dedup,
     personal_data,
     quality_rules,
     rans_tokens,
+    source_divergence,
     source_mixing,
     toxicity,
     url_filter,
@@ -31,6 +33,18 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distances between the sources of each language, and the 200 terms that mark each source."""
+    return source_divergence.compare_sources(spark, _table(spark, data_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that lie in passages of benchmark items, and a digest of these items' ids."""
+    found = decontamination.find_passages(spark, _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+    digest = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest, (F.col("n_hit") > 0).alias("contaminated"))
+
+
 def _remainder(divisor: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % divisor
 

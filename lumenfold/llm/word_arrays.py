@@ -11,6 +11,11 @@ _IN_WORD = np.ones(256, bool)
 _IN_WORD[[9, 10, 11, 12, 13, 32]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+# Bytes of words made of lower-case letters and all characters beyond ASCII, without and with digits.
+LETTERS = np.arange(256) >= 128
+LETTERS[97:123] = True
+LETTERS_AND_DIGITS = LETTERS.copy()
+LETTERS_AND_DIGITS[48:58] = True
 # Array work on texts needs many times their size in memory.
 BATCH_BYTES = 4 << 20
 
@@ -27,10 +32,10 @@ def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", limit
             start = end
 
 
-def distinct_words(texts: pa.Array, lower: bool = False) -> tuple[list[str], np.ndarray, np.ndarray]:
+def distinct_words(texts: pa.Array, lower: bool = False, in_word: np.ndarray = _IN_WORD) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Distinct words, the number of each word in order of the texts, and where each text's words begin.
 
-    A null text has no words. With ``lower``, A-Z are lower-cased first.
+    A null text has no words. With ``lower``, A-Z are lower-cased first. ``in_word`` tells for each byte whether it belongs to a word.
     """
     texts = texts.fill_null("").cast(pa.large_string())
     offsets = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8)
@@ -40,7 +45,7 @@ def distinct_words(texts: pa.Array, lower: bool = False) -> tuple[list[str], np.
     data = np.frombuffer(texts.buffers()[2], np.uint8, last - first, first)
     data = _LOWER[data] if lower else data
     offsets = offsets - first
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     edge = np.zeros(len(data) + 1, bool)  # a word or a gap begins here
     edge[0] = edge[-1] = True
     edge[1:-1] = inside[1:] != inside[:-1]
