@@ -47,17 +47,16 @@ def source_targets(sizes: DataFrame, weights: Sequence[int] = WEIGHTS, max_epoch
     over one row per source.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
-    by_limit = Window.orderBy("limit_level", F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    by_limit = Window.orderBy("limit_level", "place").rowsBetween(Window.unboundedPreceding, -1)
     all_sources = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing).partitionBy()
-    rank = F.row_number().over(by_name) - 1
-    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), F.pmod(rank, F.lit(len(weights))))
-    rows = sizes.withColumn("weight", weight).withColumn("limit", (max_epochs * F.col("source_size")).cast("double"))
+    weight = F.get(F.array(*[F.lit(float(w)) for w in weights]), F.pmod("place", F.lit(len(weights))))
+    rows = sizes.withColumn("place", F.row_number().over(by_name) - 1).withColumn("weight", weight).withColumn("limit", (max_epochs * F.col("source_size")).cast("double"))
     rows = rows.withColumn("limit_level", F.col("limit") / F.col("weight"))
     words_left = F.sum("source_size").over(all_sources) - F.coalesce(F.sum("limit").over(by_limit), F.lit(0.0))
     weight_left = F.sum("weight").over(all_sources) - F.coalesce(F.sum("weight").over(by_limit), F.lit(0.0))
     rows = rows.withColumn("level", words_left / weight_left)
     # The level with the first k sources full is right for the smallest k whose next source stays below its limit.
-    free = F.min(F.when(F.col("limit_level") >= F.col("level"), F.struct("limit_level", "source", "level"))).over(all_sources)
+    free = F.min(F.when(F.col("limit_level") >= F.col("level"), F.struct("limit_level", "place", "level"))).over(all_sources)
     return rows.withColumn("final", free["level"]).select(
         "source", "source_size", F.least("limit", F.coalesce(F.col("weight") * F.col("final"), F.col("limit"))).alias("target")
     )
