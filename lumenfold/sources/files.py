@@ -6,7 +6,10 @@ explicit schema, so a round trip reproduces the written rows exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -74,24 +77,50 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return path
 
 
-def read_tagged_csv(spark: SparkSession, path: str, columns: list[str], tag: str, tag_pattern: str) -> DataFrame:
+@dataclass
+class TaggedRows:
+    """What a scan of files told apart by their names found."""
+
+    rows: DataFrame
+    files: DataFrame
+
+
+def read_tagged_csv(
+    spark: SparkSession, folder: str, columns: list[str], tag: str, tag_pattern: str, expected: DataFrame, out_dir: str
+) -> TaggedRows:
     """Read CSV files that carry a note above their header and are told apart by their names.
 
-    ``columns`` are the header's names; white space around them is dropped. The text
-    that the first group of ``tag_pattern`` matches in a file's name goes to column
-    ``tag``. All values stay text.
+    ``columns`` are the header's names; white space around them is dropped. What the first group of ``tag_pattern``
+    matches in a file's path below ``folder`` goes to column ``tag``, so a tag's rows can be one file or a folder of
+    many. Cells stay text and may hold commas, quotes and line breaks. ``expected`` lists the tags to load in a column of
+    that name. ``files`` reports on each: its number of files, of readable ones (which have the header) and of rows, and a
+    status. The rows of all readable files are there, whatever the state of the others.
     """
     names = [c.strip() for c in columns]
     schema = StructType([StructField(c, StringType()) for c in names])
+    everything = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "true"}
+
+    def tagged(files: DataFrame, path: Column) -> DataFrame:
+        # Paths of files arrive percent-encoded; a plus sign in them is a plus sign.
+        below = F.substring_index(path, folder.rstrip("/").rsplit("/", 1)[-1] + "/", -1)
+        return files.withColumn(tag, F.regexp_extract(below, tag_pattern, 1)).where(F.col(tag) != "")
+
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     # With a given schema the first line, here the note, is skipped as the header; the true header is then a row.
-    rows = spark.read.option("header", "true").schema(schema).csv(path)
-    # File names arrive percent-encoded; a plus sign in them is a plus sign.
-    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    file_tag = F.regexp_extract(file_name, tag_pattern, 1)
-    is_header = F.lit(True)
-    for name in names:
-        is_header &= F.trim(F.col(f"`{name}`")).eqNullSafe(F.lit(name))
-    return rows.select("*", file_tag.alias(tag)).where(~is_header)
+    options = {"header": "true", "multiLine": "true", "quote": '"', "escape": '"', **everything}
+    scanned = spark.read.options(**options).schema(schema).csv(folder).withColumn("file", decoded)
+    is_header = reduce(lambda a, b: a & b, [F.trim(F.col(f"`{name}`")).eqNullSafe(F.lit(name)) for name in names])
+    write_parquet(tagged(scanned, F.col("file")).withColumn("is_header", is_header), f"{out_dir}/scanned")
+    scanned = spark.read.parquet(f"{out_dir}/scanned")
+
+    found = scanned.groupBy(tag, "file").agg(F.max("is_header").alias("readable"), F.count_if(~F.col("is_header")).alias("rows"))
+    listed = tagged(spark.read.format("binaryFile").options(**everything).load(folder).select("path"), F.col("path"))
+    listed = listed.groupBy(tag).agg(F.count(F.lit(1)).alias("files"))
+    read = found.where("readable").groupBy(tag).agg(F.count(F.lit(1)).alias("readable"), F.sum("rows").alias("rows"))
+    files = expected.select(tag).distinct().join(listed, tag, "left").join(read, tag, "left").fillna(0, ["files", "readable", "rows"])
+    status = F.when(F.col("files") == 0, "missing").when(F.col("readable") == 0, "unreadable").when(F.col("readable") < F.col("files"), "incomplete")
+    rows = scanned.where(~F.col("is_header")).join(found.where("readable").select("file"), "file", "left_semi").join(expected.select(tag), tag, "left_semi")
+    return TaggedRows(rows.select(*[f"`{n}`" for n in names], tag), files.withColumn("status", status.otherwise("loaded")))
 
 
 def read_whitespace_rows(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -2,17 +2,42 @@
 
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
+from lumenfold.plans.panel_files import load_regional_files
 from lumenfold.plans.sensors import load_text_log
 from lumenfold.sources.files import read_tagged_csv, read_whitespace_rows
 
 
 def test_csv_with_a_note_and_the_region_in_its_name(spark, tmp_path):
-    # Made-up rates; both files have a line above the header.
-    (tmp_path / "rates_North East.csv").write_text("Rates,Both sexes\nArea, Year \nAland,2001\n\"B, land\",2002\n")
-    (tmp_path / "rates_South.csv").write_text("Rates,Both sexes\nArea, Year \nCland,\n")
-    rows = read_tagged_csv(spark, str(tmp_path), ["Area", " Year "], "region", r"rates_(.+)\.csv")
-    assert rows.columns == ["Area", "Year", "region"]
-    assert {tuple(r) for r in rows.collect()} == {("Aland", "2001", "North East"), ("B, land", "2002", "North East"), ("Cland", None, "South")}
+    # Made-up rates; every file has a line above the header. One region has two files, one has a file that is no table.
+    folder = tmp_path / "sent files"
+    (folder / "rates_West+Coast").mkdir(parents=True)
+    (folder / "rates_North East.csv").write_text('Rates,Both sexes\nArea, Year \nAland,2001\n"B, ""land""\nor B",2002\n')
+    (folder / "rates_West+Coast" / "1").write_text("Rates,Both sexes\nArea, Year \nCland,\n")
+    (folder / "rates_West+Coast" / "2").write_text("Rates,Both sexes\nArea, Year \n Dland ,2003\nCland,\n")
+    (folder / "rates_South.csv").write_bytes(b"\x00\x01 no table\n\xff\xfe,7\n")
+    (folder / "rates_Unwanted.csv").write_text("Rates\nArea, Year \nEland,2001\n")
+    (folder / "notes.csv").write_text("not a region's file\n")
+    regions = spark.createDataFrame([("North East",), ("West+Coast",), ("South",), ("Lost",), ("Lost",)], "region string")
+    found = read_tagged_csv(spark, str(folder), ["Area", " Year "], "region", r"^rates_([^/]+?)(?:\.csv)?(?:/|$)", regions, f"{tmp_path}/out")
+    assert found.rows.columns == ["Area", "Year", "region"]
+    west = "West+Coast"
+    expected = [("Aland", "2001", "North East"), ('B, "land"\nor B', "2002", "North East"), ("Cland", None, west), ("Cland", None, west), (" Dland ", "2003", west)]
+    assert sorted(map(tuple, found.rows.collect()), key=str) == sorted(expected, key=str)
+    report = {r.region: (r.files, r.readable, r.rows, r.status) for r in found.files.collect()}
+    assert report == {"North East": (1, 1, 2, "loaded"), west: (2, 2, 3, "loaded"), "South": (1, 0, 0, "unreadable"), "Lost": (0, 0, 0, "missing")}
+
+
+def test_regional_panel_skips_missing_files_and_quarantines_years(spark, tmp_path):
+    # Made-up records in the layout that regions send.
+    heading = 'Deaths per 1000,,\n record_id,"Countries, territories and areas",Year ,Both sexes, Male,Female\n'
+    (tmp_path / "Child mortality rates_Europe.csv").write_text(heading + '1," Aland\t", 2015-2016,43.5 [40.5-46.5],44, x\n2,Bland,soon,1,2,3\n')
+    regions = spark.createDataFrame([("Europe",), ("Africa",)], "region string")
+    load = load_regional_files(spark, str(tmp_path), regions)
+    (row,) = spark.read.parquet(load.rows).collect()
+    assert tuple(row)[:7] == (1, "Europe", "Aland", 2015, 43.5, 40.5, 46.5)
+    assert (row.male, row.female) == (44.0, None)
+    assert [tuple(r) for r in spark.read.parquet(load.quarantine).collect()] == [(2, "Europe", "soon")]
+    assert {r.region: r.status for r in spark.read.parquet(load.regions).collect()} == {"Europe": "loaded", "Africa": "missing"}
 
 
 def test_values_between_white_space(spark, tmp_path):
