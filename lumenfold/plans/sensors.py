@@ -357,6 +357,7 @@ class ForestModel:
     nodes: DataFrame
     sample_size: int
     offset: float
+    moments: dict[str, tuple[float, float]]
     scores: DataFrame
 
 
@@ -392,7 +393,15 @@ def fit_forest(spark: SparkSession, placed: DataFrame, root: str, length: int =
     offset = raw.agg(F.percentile_approx("raw", CONTAMINATION, 100000)).first()[0]
     parameters = [(f, *moments[f], sample_size, offset) for f in MODEL_FEATURES]
     write_parquet(spark.createDataFrame(parameters, "feature string, mean double, std double, sample_size int, offset double"), f"{root}/parameters")
-    return ForestModel(nodes, sample_size, offset, raw.withColumn("score", F.col("raw") - F.lit(offset)))
+    return ForestModel(nodes, sample_size, offset, moments, raw.withColumn("score", F.col("raw") - F.lit(offset)))
+
+
+def load_forest(spark: SparkSession, root: str) -> ForestModel:
+    """Read back what :func:`fit_forest` saved below ``root``."""
+    parameters = spark.read.parquet(f"{root}/parameters").collect()
+    sample_size, offset = parameters[0].sample_size, parameters[0].offset
+    scores = spark.read.parquet(f"{root}/raw").withColumn("score", F.col("raw") - F.lit(offset))
+    return ForestModel(spark.read.parquet(f"{root}/nodes"), sample_size, offset, {p.feature: (p.mean, p.std) for p in parameters}, scores)
 
 
 def fleet_forest(spark: SparkSession, data_dir: str, name: str) -> ForestModel:
@@ -468,6 +477,11 @@ def fit_fleet_models(spark: SparkSession, placed: DataFrame, root: str, signal:
     return FleetModels(fit_forest(spark, placed, root), spark.read.parquet(path))
 
 
+def load_fleet_models(spark: SparkSession, root: str) -> FleetModels:
+    """Read back what :func:`fit_fleet_models` saved below ``root``."""
+    return FleetModels(load_forest(spark, root), spark.read.parquet(f"{root}/forecaster"))
+
+
 def fleet_health_of(spark: SparkSession, clean: DataFrame, root: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     placed = placed_readings(spark, clean, root, signal)
     models = fit_fleet_models(spark, placed, root, signal)

@@ -10,11 +10,11 @@ checkpoint and reads only files that are new since.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
 from lumenfold.plans import sensors
 from lumenfold.plans.text import lexicon_table
+from lumenfold.session import new_output_dir
 from lumenfold.sources.tables import read_table
+from lumenfold.sources.versions import find_version, publish
 from lumenfold.streaming import jobs
 
 
@@ -53,27 +53,26 @@ def recent_points_stream(
     return jobs.recent_points(spark, run)
 
 
-def fleet_scores_stream(spark: SparkSession, data_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+def fleet_scores_stream(
+    spark: SparkSession, data_dir: str, files_per_trigger: int | None = None, root: str | None = None
+) -> DataFrame:
     """Streaming fleet health: per-unit forecast and newest-window anomaly score as readings arrive.
 
     The forecaster and the forest are fitted in batch on the on-time readings
-    and saved; the stream keeps each unit's newest readings as state.
+    and saved; the stream keeps each unit's newest readings as state. A restart
+    goes on with the saved models.
     """
-    run = jobs.stream_run(spark, "fleet_scores_stream")
+    run = jobs.stream_run(spark, "fleet_scores_stream", root)
+    saved = find_version(spark, run.sink("models"))
+    models = sensors.load_fleet_models(spark, saved) if saved else fit_models(spark, data_dir, run.sink("models"))
+    jobs.run_fleet_scores_stream(spark, table_source(data_dir, "sensor_readings"), run, models, files_per_trigger=files_per_trigger)
+    return jobs.fleet_scores(spark, run).select("unit", "forecast", "anomaly_score")
+
+
+def fit_models(spark: SparkSession, data_dir: str, base: str) -> sensors.FleetModels:
+    """Fit the fleet's models on the on-time readings and publish them below ``base`` for streams to load."""
     clean = sensors.latest_arrivals(sensors.on_time(read_table(spark, data_dir, "sensor_readings")))
-    placed = sensors.placed_readings(spark, clean, run.sink("models"))
-    moments = sensors.feature_moments(placed)
-    models = sensors.fit_fleet_models(spark, placed, run.sink("models"))
-    jobs.run_fleet_scores_stream(
-        spark,
-        table_source(data_dir, "sensor_readings"),
-        run,
-        moments,
-        sensors.MODEL_FEATURES,
-        models.forest.nodes,
-        models.forest.sample_size,
-        models.forest.offset,
-        models.coefficients,
-        files_per_trigger=files_per_trigger,
-    )
-    return jobs.fleet_scores(spark, run).select("unit", "forecast", F.col("anomaly_score"))
+    root = new_output_dir(spark, "fit", base)
+    models = sensors.fit_fleet_models(spark, sensors.placed_readings(spark, clean, root), root)
+    publish(spark, base, root)
+    return models

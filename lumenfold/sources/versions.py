@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -22,3 +23,13 @@ def current_version(spark: SparkSession, base: str) -> str:
     """The folder that was published last."""
     versions = spark.read.schema("path string, published_ns long").parquet(f"{base}/versions")
     return versions.agg(F.max_by("path", "published_ns")).first()[0]
+
+
+def find_version(spark: SparkSession, base: str) -> str | None:
+    """The folder that was published last, or None if none was yet."""
+    try:
+        return current_version(spark, base)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None

@@ -9,6 +9,7 @@ only repeats identical rows, which the final read collapses.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,13 +17,15 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from lumenfold.functions.scoring import sentiment_label
 from lumenfold.operators import isolation_forest as iforest
 from lumenfold.operators.lexicon import with_lexicon_score
+from lumenfold.plans import sensors
 from lumenfold.session import new_output_dir
 from lumenfold.sources.tables import SCHEMAS
+from lumenfold.sources.versions import find_version, publish
 
 LATE_AFTER_HOURS = 6
 RECENT_POINTS = 50
@@ -53,9 +56,10 @@ def read_stream(spark: SparkSession, source: str, table: str, files_per_trigger:
     return reader.parquet(source)
 
 
-def _append_batches(path: str):
+def _append_batches(path: str, by_batch: bool = False):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
+        writer = batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append")
+        (writer.partitionBy("batch_id") if by_batch else writer).parquet(path)
 
     return write
 
@@ -111,7 +115,7 @@ def _is_late(hours: int = LATE_AFTER_HOURS):
 def run_sensor_stream_ingest(
     spark: SparkSession, source: str, run: StreamRun, files_per_trigger: int | None = None
 ) -> None:
-    """Two exactly-once file sinks: late readings to quarantine, on-time readings to the change log."""
+    """Write late readings to quarantine and on-time ones to a log, then merge what is new into the clean table."""
     log = read_stream(spark, source, "sensor_readings", files_per_trigger)
     late = (
         log.where(_is_late())
@@ -121,19 +125,38 @@ def run_sensor_stream_ingest(
     )
     on_time = (
         log.where(~_is_late())
-        .writeStream.format("parquet")
-        .option("path", run.sink("on_time"))
-        .option("checkpointLocation", f"{run.checkpoint}/on_time")
+        .writeStream.option("checkpointLocation", f"{run.checkpoint}/on_time")
+        .foreachBatch(_append_batches(run.sink("on_time"), by_batch=True))
     )
     _run(late)
     _run(on_time)
+    merge_on_time(spark, run)
+
+
+def merge_on_time(spark: SparkSession, run: StreamRun) -> None:
+    """Publish a version of the clean table with all batches that the current one lacks.
+
+    A batch that was written twice, or merged twice after a failure, changes nothing, since the latest arrival of a
+    reading wins.
+    """
+    base = run.sink("clean")
+    log = spark.read.schema(StructType([*SCHEMAS["sensor_readings"], StructField("batch_id", LongType())])).parquet(run.sink("on_time"))
+    last = log.agg(F.max("batch_id")).first()[0]
+    current = find_version(spark, base)
+    merged = spark.read.parquet(f"{current}/merged").first()[0] if current else None
+    if current and (last is None or last <= merged):
+        return
+    new = log.where(F.col("batch_id") > merged) if merged is not None else log
+    rows = sensors.upsert_readings(spark.read.parquet(f"{current}/clean"), new) if current else sensors.latest_arrivals(new)
+    root = new_output_dir(spark, "version", base)
+    sensors.write_clean(rows, root)
+    spark.createDataFrame([(-1 if last is None else last,)], "batch_id long").write.parquet(f"{root}/merged")
+    publish(spark, base, root)
 
 
 def ingested_on_time(spark: SparkSession, run: StreamRun) -> DataFrame:
     """The merged clean table: latest on-time arrival per (unit, cycle, ts), NaN as NULL."""
-    from lumenfold.plans.sensors import latest_arrivals
-
-    return latest_arrivals(spark.read.schema(SCHEMAS["sensor_readings"]).parquet(run.sink("on_time")))
+    return spark.read.parquet(f"{find_version(spark, run.sink('clean'))}/clean").select(*sensors.CLEAN_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -141,14 +164,36 @@ def ingested_on_time(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 
 RECENT_STATE = "cycles array<int>, ts array<timestamp>, received array<timestamp>, values array<double>"
-RECENT_OUT = "unit long, position int, cycle int, ts timestamp, value double, batch_marker long"
+RECENT_OUT = "unit long, position int, cycle int, ts timestamp, value double"
+# Newest values of a forecast's signal that a unit keeps. It needs two; the others stand in for values that resends withdraw.
+SIGNAL_VALUES = 10
+
+
+def newest_readings(rows: pd.DataFrame, keep: int, signal: str | None = None) -> pd.DataFrame:
+    """The last ``keep`` readings of each unit in order, one per (cycle, ts), and its last values of ``signal``."""
+    rows = rows.sort_values(["unit", "cycle", "ts", "received_at"]).drop_duplicates(["unit", "cycle", "ts"], keep="last")
+    wanted = rows.groupby("unit").cumcount(ascending=False) < keep
+    if signal:
+        valued = rows[rows[signal].notna()]
+        wanted |= (valued.groupby("unit").cumcount(ascending=False) < SIGNAL_VALUES).reindex(rows.index, fill_value=False)
+    return rows[wanted]
 
 
-def _merge_recent(state_rows: pd.DataFrame, new_rows: pd.DataFrame, keep: int) -> pd.DataFrame:
-    both = new_rows if len(state_rows) == 0 else pd.concat([state_rows, new_rows], ignore_index=True)
-    both = both.sort_values(["cycle", "ts", "received_at"])
-    both = both.drop_duplicates(["cycle", "ts"], keep="last")
-    return both.tail(keep)
+def only_newest(rows: DataFrame, keep: int, signal: str | None = None) -> DataFrame:
+    """Cut each task's part of a batch to what ``newest_readings`` keeps, before rows are sent to their unit's state.
+
+    However many readings a unit sends, its state then receives a few from each task.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for frame in frames:
+            both = frame if held is None else pd.concat([held, frame])
+            held = newest_readings(both.reset_index(drop=True), keep, signal)
+        if held is not None:
+            yield held
+
+    return rows.mapInPandas(run, rows.schema)
 
 
 def run_recent_points_stream(
@@ -172,12 +217,8 @@ def run_recent_points_stream(
         unit = int(key[0])
         if state.exists:
             cycles, ts, received, values = state.get
-            kept = pd.DataFrame({"cycle": cycles, "ts": ts, "received_at": received, "value": values})
-        else:
-            kept = pd.DataFrame({"cycle": [], "ts": [], "received_at": [], "value": []})
-        for pdf in pdfs:
-            kept = _merge_recent(kept, pdf[["cycle", "ts", "received_at", "value"]], keep)
-        kept = kept.reset_index(drop=True)
+            pdfs = [pd.DataFrame({"unit": unit, "cycle": cycles, "ts": ts, "received_at": received, "value": values}), *pdfs]
+        kept = newest_readings(pd.concat(pdfs, ignore_index=True), keep).reset_index(drop=True)
         state.update(
             (
                 [int(c) for c in kept["cycle"]],
@@ -194,11 +235,10 @@ def run_recent_points_stream(
                 "cycle": newest_first["cycle"].astype("int32"),
                 "ts": pd.to_datetime(newest_first["ts"]),
                 "value": newest_first["value"].astype(float),
-                "batch_marker": 0,
             }
         )
 
-    points = rows.groupBy("unit").applyInPandasWithState(
+    points = only_newest(rows, keep).groupBy("unit").applyInPandasWithState(
         update, StructType.fromDDL(RECENT_OUT), StructType.fromDDL(RECENT_STATE), "Update", GroupStateTimeout.NoTimeout
     )
     writer = (
@@ -226,19 +266,15 @@ def run_fleet_scores_stream(
     spark: SparkSession,
     source: str,
     run: StreamRun,
-    moments: dict[str, tuple[float, float]],
-    features: list[str],
-    nodes: DataFrame,
-    sample_size: int,
-    offset: float,
-    coefficients: DataFrame,
-    signal: str = "sensor11",
-    length: int = 50,
+    models: sensors.FleetModels,
+    signal: str = sensors.DEFAULT_SIGNAL,
+    length: int = sensors.SEQUENCE_LENGTH,
     files_per_trigger: int | None = None,
 ) -> None:
     """Keep each unit's newest readings in state and emit its forecast and newest-window score."""
-    forest = iforest.forest_arrays(nodes)
-    norm = iforest.average_path(sample_size) or 1.0
+    features, moments, offset = sensors.MODEL_FEATURES, models.forest.moments, models.forest.offset
+    forest = iforest.forest_arrays(models.forest.nodes)
+    norm = iforest.average_path(models.forest.sample_size) or 1.0
     log = read_stream(spark, source, "sensor_readings", files_per_trigger).where(~_is_late())
     cols = [c for c in dict.fromkeys(features + [signal]) if c not in ("cycle", "ts")]
     rows = log.select(
@@ -250,34 +286,21 @@ def run_fleet_scores_stream(
     )
     # A stream-static join attaches each unit's forecast coefficients to its readings,
     # so nothing sized by the fleet is shipped with the state function.
-    rows = rows.join(coefficients.select("unit", F.col("c").alias("__c"), F.col("phi").alias("__phi")), "unit", "left")
+    coefficients = models.coefficients.select("unit", F.col("c").alias("__c"), F.col("phi").alias("__phi"))
+    rows = only_newest(rows, length, signal).join(coefficients, "unit", "left")
     state_ddl = "cycles array<int>, ts array<timestamp>, received array<timestamp>, " + ", ".join(
         f"v_{c} array<double>" for c in cols
     )
 
     def update(key, pdfs, state):
         unit = int(key[0])
+        fresh = pd.concat(pdfs, ignore_index=True)
+        c, phi = (None if pd.isna(v) else float(v) for v in fresh.loc[0, ["__c", "__phi"]])
+        parts = [fresh[["unit", "cycle", "ts", "received_at", *cols]]]
         if state.exists:
             s = state.get
-            kept = pd.DataFrame({"cycle": s[0], "ts": s[1], "received_at": s[2], **{c: s[3 + i] for i, c in enumerate(cols)}})
-        else:
-            kept = pd.DataFrame({k: [] for k in ["cycle", "ts", "received_at", *cols]})
-        c, phi = None, None
-        for pdf in pdfs:
-            if len(pdf):
-                c = None if pd.isna(pdf["__c"].iloc[0]) else float(pdf["__c"].iloc[0])
-                phi = None if pd.isna(pdf["__phi"].iloc[0]) else float(pdf["__phi"].iloc[0])
-            fresh = pdf[["cycle", "ts", "received_at", *cols]]
-            both = fresh if len(kept) == 0 else pd.concat([kept, fresh], ignore_index=True)
-            both = both.sort_values(["cycle", "ts", "received_at"]).drop_duplicates(["cycle", "ts"], keep="last")
-            # Keep the newest window plus enough history for the last two signal values.
-            sig = both[signal].notna().to_numpy()
-            tail_start = max(0, len(both) - length)
-            nonnull_idx = np.flatnonzero(sig)
-            if len(nonnull_idx):
-                tail_start = min(tail_start, int(nonnull_idx[-2:][0]))
-            kept = both.iloc[tail_start:]
-        kept = kept.reset_index(drop=True)
+            parts.insert(0, pd.DataFrame({"unit": unit, "cycle": s[0], "ts": s[1], "received_at": s[2], **{c: s[3 + i] for i, c in enumerate(cols)}}))
+        kept = newest_readings(pd.concat(parts, ignore_index=True), length, signal).reset_index(drop=True)
         state.update(
             (
                 [int(c) for c in kept["cycle"]],
