@@ -1,175 +1,94 @@
-"""Lexicon sentiment scored row-locally with array functions.
-
-A lexicon of usual size becomes a map literal, and every post is scored by
-walking its own token array with higher-order functions, so scoring needs no
-explode, no join and no shuffle: it is a projection. A larger lexicon is joined to
-the distinct texts instead, which gives each text a map of the entries it uses;
-the scores are the same.
-
-Scoring runs in three projections: the token array, then one lookup per token
-(its lexicon entry, its bare form and whether it is written in capitals), then
-the sum over tokens, where each token reads its neighbours' lookups from the
-second array.  Every token is therefore split and looked up once, and the work
-per post is linear in its length.
+"""Lexicon sentiment of short texts, scored where they are.
+
+A task works on a batch of texts at a time. Each distinct token is described once: its lexicon entry,
+found by hash, and whether it is written in capitals. All else is array arithmetic on the tokens in order.
+Scoring needs no shuffle and works the same on tables and streams. It takes about as long with a
+lexicon of a hundred thousand terms as with one of a hundred.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+import re
+from unicodedata import category
 
-from lumenfold.functions.text import whitespace_tokens
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Adjustments of a valence word: capitals add 0.733 in its direction, a negator
 # among the three previous tokens multiplies by -0.74; compound = s / sqrt(s^2 + 15).
 CAPS_BOOST = 0.733
 NEGATION_SCALAR = -0.74
 NORMALISER = 15.0
-# Larger lexicons are joined instead of written into the plan.
-MAX_LITERAL_TERMS = 50_000
-
-_EDGE_PUNCT = r"^[^\p{L}\p{N}']+|[^\p{L}\p{N}']+$"
-# A token is in capitals if it has two capital letters and no other letter. Single character classes keep the
-# search iterative; a repeated group would use the stack once per letter.
-_OTHER_LETTER = r"[\p{L}&&[^\p{Lu}]]"
-_TWO_CAPITALS = r"\p{Lu}[^\p{Lu}]*\p{Lu}"
-
-
-def lexicon_map(lexicon: DataFrame) -> Column | None:
-    """The lexicon as a map literal from term to (kind, weight), or None if it is too large for one."""
-    rows = lexicon.select("term", "kind", "weight").limit(MAX_LITERAL_TERMS + 1).collect()
-    if len(rows) > MAX_LITERAL_TERMS:
-        return None
-    if not rows:
-        return F.create_map().cast("map<string,struct<kind:string,weight:double>>")
-    pairs = []
-    for r in rows:
-        pairs += [F.lit(r["term"]), F.struct(F.lit(r["kind"]).alias("kind"), F.lit(float(r["weight"])).alias("weight"))]
-    return F.create_map(*pairs)
-
-
-def _strip(token: Column) -> Column:
-    return F.lower(F.regexp_replace(token, _EDGE_PUNCT, ""))
-
-
-def _with_own_entries(df: DataFrame, text_col: str, lexicon: DataFrame, name: str) -> DataFrame:
-    """Add ``name``: a map of the lexicon's entries for the words and word pairs of each text."""
-    tokens = whitespace_tokens(F.col("__text"))
-    bare = F.transform(tokens, _strip)
-    pairs = F.zip_with(bare, F.slice(bare, F.lit(2), F.size(bare)), lambda a, b: F.concat_ws(" ", a, b))
-    terms = F.explode(F.array_distinct(F.concat(F.transform(tokens, F.lower), bare, pairs)))
-    texts = df.select(F.col(text_col).alias("__text")).where("__text is not null").distinct()
-    entry = F.struct("term", F.struct("kind", F.col("weight").cast("double").alias("weight")))
-    own = (
-        texts.select("__text", terms.alias("term"))
-        .join(lexicon.select("term", "kind", "weight"), "term")
-        .groupBy("__text")
-        .agg(F.map_from_entries(F.collect_list(entry)).alias(name))
-    )
-    return df.join(own, F.col(text_col) == F.col("__text"), "left").drop("__text")
+NONE, VALENCE, NEGATOR, BOOSTER = range(4)
+KINDS = {"valence": VALENCE, "negator": NEGATOR, "booster": BOOSTER}
+
+# What surrounds a word: anything but letters, digits and apostrophes.
+_EDGES = re.compile(r"^(?:[^\w']|_)+|(?:[^\w']|_)+$")
+
+
+def _bare(token: str) -> str:
+    """The token in lower case without the signs around it; digits of any kind belong to words."""
+    return _EDGES.sub("", token).lower()
+
+
+def _entries(terms: list[str], lexicon: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Kind and weight of each term; terms that the lexicon lacks have kind ``NONE``."""
+    at = pc.index_in(pa.array(terms, pa.string()), lexicon.column("term")).fill_null(len(lexicon)).to_numpy()
+    return np.append(lexicon.column("kind").to_numpy(), NONE)[at], np.append(lexicon.column("weight").to_numpy(), 0.0)[at]
+
+
+def score_texts(texts: pa.Array, lexicon: pa.Table) -> pa.Array:
+    """Compound sentiment of each text, from a lexicon with distinct terms, kinds as numbers, and weights."""
+    split = [t.split() if t else [] for t in texts.to_pylist()]
+    text = np.repeat(np.arange(len(split)), [len(t) for t in split])
+    coded = pa.array([token for tokens in split for token in tokens], pa.string()).dictionary_encode()
+    distinct, which = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+    bare = [_bare(t) for t in distinct]
+    kind, weight = _entries([t.lower() for t in distinct], lexicon)
+    bare_kind, bare_weight = _entries(bare, lexicon)
+    kind, weight = np.where(kind == NONE, bare_kind, kind), np.where(kind == NONE, bare_weight, weight)
+    letters = [[c for c in map(category, t) if c[0] == "L"] for t in distinct]
+    small = np.array(["Ll" in c for c in letters], bool)
+    capitals = np.array([len(c) > 1 and set(c) == {"Lu"} for c in letters], bool)
+
+    kinds = kind[which]
+    at = np.flatnonzero(kinds == VALENCE)
+    value = weight[which[at]]
+
+    def before(steps: int) -> np.ndarray:
+        """Kind of the token so many steps earlier in the same text."""
+        return np.where((at >= steps) & (text[at - steps] == text[at]), kinds[at - steps], -1)
+
+    boosted = before(1) == BOOSTER
+    boost = np.where(boosted, weight[which[at - 1]], 0.0)
+    pair = np.flatnonzero(~boosted & (before(2) >= 0))
+    pair_kind, pair_weight = _entries([f"{bare[a]} {bare[b]}" for a, b in zip(which[at[pair] - 2].tolist(), which[at[pair] - 1].tolist(), strict=True)], lexicon)
+    boost[pair] = np.where(pair_kind == BOOSTER, pair_weight, 0.0)
+    value = value + boost * np.sign(value)
+    mixed = np.bincount(text, small[which], len(split)) > 0  # capitals stand out only beside small letters
+    value = np.where(capitals[which[at]] & mixed[text[at]], value + CAPS_BOOST * np.sign(value), value)
+    negated = (before(1) == NEGATOR) | (before(2) == NEGATOR) | (before(3) == NEGATOR)
+    total = np.bincount(text[at], np.where(negated, value * NEGATION_SCALAR, value), len(split))
+    return pa.array(total / np.sqrt(total * total + NORMALISER), mask=texts.is_null().to_numpy(zero_copy_only=False))
 
 
 def with_lexicon_score(df: DataFrame, text_col: str, lexicon: DataFrame, out: str = "score") -> DataFrame:
     """``df`` with ``out``: compound sentiment in [-1, 1]; NULL for NULL text, 0 without lexicon words.
 
-    Each ``transform`` stage binds the values the next stage uses more than
-    once to struct fields, so no intermediate expression is evaluated twice.
+    ``lexicon`` has distinct terms with their kind (valence, negator or booster) and weight. It is sent to every task, so
+    it has to fit in a worker's memory: about 50 MB for a million terms.
     """
-    lex, own_col = lexicon_map(lexicon), f"__{out}_entries"
-    if lex is None:
-        df = _with_own_entries(df, text_col, lexicon, own_col)
-        lex = F.col(own_col)
-    info_col, lower_col = f"__{out}_info", f"__{out}_has_lower"
-    text = F.col(text_col)
-    tokens = F.transform(
-        whitespace_tokens(text), lambda t: F.struct(t.alias("tok"), _strip(t).alias("bare"))
-    )
-    staged = df.withColumn(lower_col, F.coalesce(text.rlike(r"\p{Ll}"), F.lit(False))).withColumn(
-        info_col,
-        F.transform(
-            tokens,
-            lambda p: F.struct(
-                F.coalesce(F.element_at(lex, F.lower(p.getField("tok"))), F.element_at(lex, p.getField("bare"))).alias(
-                    "hit"
-                ),
-                p.getField("bare").alias("bare"),
-                (p.getField("tok").rlike(_TWO_CAPITALS) & ~p.getField("tok").rlike(_OTHER_LETTER)).alias("caps"),
-            ),
-        ),
-    )
-    info = F.col(info_col)
-
-    def at(i: Column) -> Column:
-        return F.when(i >= 0, F.try_element_at(info, i + 1))
-
-    context = F.transform(
-        info,
-        lambda x, i: F.struct(
-            x.getField("hit").getField("kind").alias("kind"),
-            x.getField("hit").getField("weight").alias("v"),
-            x.getField("caps").alias("caps"),
-            at(i - 1).alias("p1"),
-            at(i - 2).alias("p2"),
-            at(i - 3).alias("p3"),
-        ),
-    )
-
-    def is_kind(prev: Column, kind: str) -> Column:
-        return F.coalesce(prev.getField("hit").getField("kind") == kind, F.lit(False))
-
-    adjusted = F.transform(
-        context,
-        lambda c: F.struct(
-            c.getField("kind").alias("kind"),
-            c.getField("v").alias("v"),
-            c.getField("caps").alias("caps"),
-            (is_kind(c.getField("p1"), "negator") | is_kind(c.getField("p2"), "negator") | is_kind(c.getField("p3"), "negator")).alias("neg"),
-            F.when(is_kind(c.getField("p1"), "booster"), c.getField("p1").getField("hit").getField("weight")).alias("b1"),
-            F.when(
-                c.getField("p2").isNotNull(),
-                F.element_at(lex, F.concat_ws(" ", c.getField("p2").getField("bare"), c.getField("p1").getField("bare"))),
-            ).alias("pair"),
-        ),
-    )
-    boosted = F.transform(
-        adjusted,
-        lambda a: F.struct(
-            a.getField("kind").alias("kind"),
-            a.getField("caps").alias("caps"),
-            a.getField("neg").alias("neg"),
-            (
-                a.getField("v")
-                + F.coalesce(
-                    a.getField("b1"),
-                    F.when(a.getField("pair").getField("kind") == "booster", a.getField("pair").getField("weight")),
-                    F.lit(0.0),
-                )
-                * F.signum(a.getField("v"))
-            ).alias("v1"),
-        ),
-    )
-    capped = F.transform(
-        boosted,
-        lambda b: F.struct(
-            b.getField("kind").alias("kind"),
-            b.getField("neg").alias("neg"),
-            F.when(
-                b.getField("caps") & F.col(lower_col),
-                b.getField("v1") + F.lit(CAPS_BOOST) * F.signum(b.getField("v1")),
-            )
-            .otherwise(b.getField("v1"))
-            .alias("v2"),
-        ),
-    )
-    valences = F.transform(
-        capped,
-        lambda c: F.when(
-            c.getField("kind") == "valence",
-            F.when(c.getField("neg"), c.getField("v2") * F.lit(NEGATION_SCALAR)).otherwise(c.getField("v2")),
-        ).otherwise(F.lit(0.0)),
-    )
-    total_col = f"__{out}_total"
-    summed = staged.withColumn(total_col, F.aggregate(valences, F.lit(0.0), lambda acc, x: acc + x))
-    total = F.col(total_col)
-    score = F.when(text.isNull(), F.lit(None).cast("double")).otherwise(total / F.sqrt(total * total + F.lit(NORMALISER)))
-    return summed.withColumn(out, score).drop(info_col, lower_col, total_col, own_col)
+    rows = lexicon.select("term", "kind", F.col("weight").cast("double").alias("weight")).where("term is not null").toArrow()
+    kinds = pa.array([KINDS.get(k, NONE) for k in rows.column("kind").to_pylist()], pa.int8())
+    table = pa.table([rows.column("term").combine_chunks(), kinds, rows.column("weight").combine_chunks()], ["term", "kind", "weight"])
+    sent = df.sparkSession.sparkContext.broadcast(table)
+
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return score_texts(texts, sent.value)
+
+    # Marked as not deterministic so that a filter on the score doesn't make Spark compute it twice.
+    return df.withColumn(out, score.asNondeterministic()(F.col(text_col)))

@@ -92,10 +92,10 @@ def topic_sentiment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean, score and label posts; write them as CSV; summarise score and label shares per topic."""
     posts = posts_table(spark, data_dir).withColumn("clean_text", clean_text(F.col("text")))
     scored = scored_posts(posts, lexicon_table(spark, data_dir), "clean_text")
-    write_csv(
-        scored.select("post_id", "topic", "text", "clean_text", "score", "label"),
-        new_output_dir(spark, "scored_posts"),
-    )
+    scored = scored.select("post_id", "topic", "text", "clean_text", "score", "label")
+    root = new_output_dir(spark, "scored_posts")
+    scored = spark.read.schema(scored.schema).parquet(write_parquet(scored, f"{root}/scores"))
+    write_csv(scored, f"{root}/csv")
     return topic_summary_of(scored)
 
 

@@ -44,12 +44,18 @@ def test_very_long_token_in_capitals(spark, small_dir):
     assert scores[2] > scores[3] == scores[4] == scores[1] > 0
 
 
-def test_large_lexicon_gives_the_same_scores(spark, small_dir, monkeypatch):
+def test_large_lexicon_on_a_table_and_a_stream(spark, small_dir, tmp_path):
     lexicon = spark.read.parquet(f"{small_dir}/lexicon_terms.parquet")
     posts = spark.read.parquet(f"{small_dir}/posts.parquet").select("post_id", "text")
-    expected = with_lexicon_score(posts, "text", lexicon).orderBy("post_id", "text").collect()
-    monkeypatch.setattr("lumenfold.operators.lexicon.MAX_LITERAL_TERMS", 3)
-    assert with_lexicon_score(posts, "text", lexicon).orderBy("post_id", "text").collect() == expected
+    expected = with_lexicon_score(posts, "text", lexicon).orderBy("post_id").collect()
+    # Made-up terms that no post has.
+    large = lexicon.unionByName(spark.range(100_000).selectExpr("concat('unused-', id) term", "'valence' kind", "1.0D weight"))
+    assert with_lexicon_score(posts, "text", large).orderBy("post_id").collect() == expected
+    posts.write.parquet(f"{tmp_path}/posts")
+    scored = with_lexicon_score(spark.readStream.schema(posts.schema).parquet(f"{tmp_path}/posts"), "text", large)
+    sink = scored.writeStream.option("checkpointLocation", f"{tmp_path}/checkpoint").format("parquet").option("path", f"{tmp_path}/scored")
+    sink.trigger(availableNow=True).start().awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/scored").orderBy("post_id").collect() == expected
 
 
 def test_cluster_session_needs_a_shared_folder():
