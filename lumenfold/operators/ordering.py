@@ -1,9 +1,9 @@
-"""Distributed row numbering without a global window.
+"""Distributed running totals and row numbers, without a global window.
 
-A window with ``orderBy`` and no ``partitionBy`` moves every row to one task.
-Instead rows are grouped into buckets whose order agrees with the sort order;
-each bucket is numbered on its own and shifted by the row count of all earlier
-buckets, which come from a small table of bucket counts.
+A window with ``orderBy`` and no ``partitionBy`` moves every row to one task. Here Spark deals the rows out
+into ranges of the whole sort key instead, by a sample of it. Each range is summed on its own and shifted by the
+sums of all earlier ranges, which form a small table. The number of ranges grows with the rows, and rows with
+equal values are spread over ranges by the columns that break the tie.
 """
 
 from __future__ import annotations
@@ -11,31 +11,37 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumenfold.session import new_output_dir
+from lumenfold.sources.files import write_parquet
 
+ROWS_PER_RANGE = 200_000
 
-def positions(
-    df: DataFrame,
-    order: list[Column],
-    buckets: list[Column],
-    name: str = "position",
-    partition_by: list[str] | None = None,
-) -> DataFrame:
-    """Add a 1-based ``name`` column numbering rows by ``order``.
 
-    ``buckets`` must be expressions that never decrease along ``order`` (for
-    example a year, or ``floor(u * 64)`` for a uniform ``u``), so that sorting
-    buckets and then rows within them reproduces the full order.  With
-    ``partition_by`` the numbering restarts for every value of those columns.
+def _saved(df: DataFrame) -> DataFrame:
+    spark = df.sparkSession
+    return spark.read.schema(df.schema).parquet(write_parquet(df, new_output_dir(spark, "ordered")))
+
+
+def running_totals(df: DataFrame, amount: Column, order: list[str], name: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Add ``name``: the sum of ``amount`` over this row and all before it by ``order``, within each ``partition_by`` value.
+
+    ``order`` has to tell all rows apart, or those it doesn't may come in any order.
     """
     keys = list(partition_by or [])
-    bucket_names = [f"__bucket{i}" for i in range(len(buckets))]
-    tagged = df.select("*", *[b.alias(n) for b, n in zip(buckets, bucket_names)])
-    counts = tagged.groupBy(*keys, *bucket_names).agg(F.count(F.lit(1)).alias("__n"))
-    running = Window.partitionBy(*keys).orderBy(*bucket_names).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*keys, *bucket_names, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy(*keys, *bucket_names).orderBy(*order)
-    numbered = tagged.join(F.broadcast(offsets), keys + bucket_names, "inner")
-    return numbered.select(
-        *[c for c in df.columns],
-        (F.col("__offset") + F.row_number().over(within)).cast("long").alias(name),
-    )
+    saved = _saved(df)
+    ranges = -(-saved.count() // ROWS_PER_RANGE) or 1
+    # Saved with their range, since sampling again could cut elsewhere.
+    ranged = _saved(saved.repartitionByRange(ranges, *keys, *order).withColumn("__range", F.spark_partition_id()))
+    earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*keys, "__range").agg(F.sum(amount).alias("__sum"))
+    offsets = sums.select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("__range").alias("__at"), F.coalesce(F.sum("__sum").over(earlier), F.lit(0)).alias("__offset"))
+    same = F.col("__range") == F.col("__at")
+    for key in keys:
+        same &= F.col(key).eqNullSafe(F.col(f"__{key}"))
+    within = Window.partitionBy(*keys, "__range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(offsets, same).select(*df.columns, (F.col("__offset") + F.sum(amount).over(within)).alias(name))
+
+
+def positions(df: DataFrame, order: list[str], name: str = "position") -> DataFrame:
+    """Add ``name``: the number of each row by ``order``, from 1 without gaps."""
+    return running_totals(df, F.lit(1).cast("long"), order, name)

@@ -477,11 +477,7 @@ def holdout_split(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED,
 def panel_row_shuffle(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A seeded permutation of the aligned panel, renumbered 1..n without gaps."""
     keyed = holdout_flags(aligned_rows(spark, data_dir).select("mortality_record_id", "nutrition_record_id"), seed)
-    numbered = positions(
-        keyed,
-        order=[F.col("u"), F.col("mortality_record_id"), F.col("nutrition_record_id")],
-        buckets=[F.floor(F.col("u") * 1024)],
-    )
+    numbered = positions(keyed, ["u", "mortality_record_id", "nutrition_record_id"])
     return numbered.select("mortality_record_id", "nutrition_record_id", "position")
 
 

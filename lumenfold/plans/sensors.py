@@ -16,6 +16,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from lumenfold.operators import isolation_forest as iforest
 from lumenfold.operators import timeseries as ts
 from lumenfold.operators.arima_order import arima_order_by_unit
+from lumenfold.operators.quantiles import exact_percentiles
 from lumenfold.operators.sequences import chunk_window, halo_chunks, with_positions
 from lumenfold.session import new_output_dir
 from lumenfold.sources.files import read_json_lines, read_whitespace_rows, write_json_lines, write_parquet
@@ -148,35 +149,22 @@ def load_text_log(spark: SparkSession, path: str) -> DataFrame:
 
 def sensor_describe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, sample std, min, quartiles and max of every numeric column of the clean telemetry."""
-    clean = clean_readings(spark, data_dir)
-    aggs = []
-    for c in SENSOR_COLUMNS:
-        aggs += [
-            F.count(c).alias(f"{c}__count"),
-            F.avg(c).alias(f"{c}__mean"),
-            F.stddev_samp(c).alias(f"{c}__std"),
-            F.min(c).alias(f"{c}__min"),
-            F.percentile(c, 0.25).alias(f"{c}__p25"),
-            F.percentile(c, 0.5).alias(f"{c}__p50"),
-            F.percentile(c, 0.75).alias(f"{c}__p75"),
-            F.max(c).alias(f"{c}__max"),
-        ]
-    wide = clean.agg(*aggs)
-    stats = ["count", "mean", "std", "min", "p25", "p50", "p75", "max"]
-    long = wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        *[F.col(f"{c}__{s}").cast("long" if s == "count" else "double").alias(s) for s in stats],
-                    )
-                    for c in SENSOR_COLUMNS
-                ]
-            )
-        ).alias("d")
+    # One narrow row per value; these are counted where they are read.
+    named = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in SENSOR_COLUMNS])
+    path = write_parquet(clean_readings(spark, data_dir).select(*SENSOR_COLUMNS), new_output_dir(spark, "sensor_describe"))
+    values = spark.read.parquet(path).select(F.inline(named))
+    stats = values.groupBy("column_name").agg(
+        F.count("value").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
     )
-    return long.select("d.*")
+    quartiles = exact_percentiles(values, "column_name", "value", (0.25, 0.5, 0.75)).drop("n")
+    shares = [F.get("percentiles", F.lit(i)).alias(name) for i, name in enumerate(("p25", "p50", "p75"))]
+    columns = spark.createDataFrame([(c,) for c in SENSOR_COLUMNS], "column_name string")
+    found = columns.join(stats, "column_name", "left").join(quartiles, "column_name", "left").fillna(0, ["count"])
+    return found.select("column_name", "count", "mean", "std", "min", *shares, "max")
 
 
 def feature_moments(clean: DataFrame, features: list[str] = MODEL_FEATURES) -> dict[str, tuple]:

@@ -18,6 +18,7 @@ from lumenfold.functions.hashing import md5_uniform
 from lumenfold.functions.scoring import sentiment_label
 from lumenfold.functions.text import clean_text
 from lumenfold.operators.lexicon import with_lexicon_score
+from lumenfold.operators.quantiles import exact_percentiles
 from lumenfold.operators.terms import (
     STOP_WORDS,
     collocations,
@@ -112,11 +113,8 @@ def sentiment_box_by_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     posts = posts_table(spark, data_dir).where(F.col("text").isNotNull() & F.col("topic").isNotNull())
     scores = scored_posts(posts.select("topic", "text"), lexicon_table(spark, data_dir)).select("topic", "score")
     scores = scores.checkpoint()
-    quartiles = scores.groupBy("topic").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile("score", 0.25).alias("q1"),
-        F.percentile("score", 0.5).alias("median"),
-        F.percentile("score", 0.75).alias("q3"),
+    quartiles = exact_percentiles(scores, "topic", "score", (0.25, 0.5, 0.75)).select(
+        "topic", "n", *[F.get("percentiles", F.lit(i)).alias(name) for i, name in enumerate(("q1", "median", "q3"))]
     )
     iqr = F.col("q3") - F.col("q1")
     fences = quartiles.select(
