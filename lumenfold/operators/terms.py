@@ -8,11 +8,14 @@ document's terms to that table and sums log-likelihoods per class.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.text import frequency_tokens, term_tokens
+from lumenfold.session import new_output_dir
+from lumenfold.sources.files import write_parquet
 
 # Default stop words of the word-frequency report.
 STOP_WORDS = (
@@ -46,15 +49,14 @@ def word_frequencies(docs: DataFrame, text_col: str, stop_words=STOP_WORDS, top:
         F.when(F.col("exists"), F.col("singular")).otherwise(F.col("term")).alias("term"), "count"
     )
     totals = folded.groupBy("term").agg(F.sum("count").cast("long").alias("count"))
-    best = totals.orderBy(F.desc("count"), "term").limit(top).cache()
-    top_count = best.agg(F.max("count")).first()[0]
-    out = best.select("term", "count", (F.col("count") / F.lit(float(top_count or 1))).alias("weight"))
-    return out
+    best = totals.orderBy(F.desc("count"), "term").limit(top)
+    return best.select("term", "count", (F.col("count") / F.max("count").over(Window.partitionBy())).alias("weight"))
 
 
 def collocations(docs: DataFrame, text_col: str, stop_words=STOP_WORDS, threshold: float = LLR_THRESHOLD) -> DataFrame:
     """Adjacent word pairs within a document whose Dunning log-likelihood ratio exceeds ``threshold``."""
-    toks = docs.select(frequency_tokens(F.col(text_col), list(stop_words)).alias("t")).where(F.size("t") > 0).cache()
+    toks = docs.select(frequency_tokens(F.col(text_col), list(stop_words)).alias("t")).where(F.size("t") > 0)
+    toks = docs.sparkSession.read.parquet(write_parquet(toks, new_output_dir(docs.sparkSession, "collocation_words")))
     unigrams = toks.select(F.explode("t").alias("w")).groupBy("w").agg(F.count(F.lit(1)).alias("c"))
     n_total = toks.agg(F.sum(F.size("t"))).first()[0] or 0
     pairs = toks.where(F.size("t") > 1).select(
@@ -119,64 +121,62 @@ def marking_terms(counts: DataFrame, group: str, threshold: float = LLR_THRESHOL
 # Multinomial naive Bayes with add-one smoothing and unsmoothed priors
 
 
+# The most frequent terms of a model are sent to every task, so that their many uses stay where they are. This many take
+# about 5 MB; any other term makes up less than one in as many uses and is joined.
+COMMON_TERMS = 10_000
+
+
+@dataclass
 class NaiveBayesModel:
-    """Priors and smoothed term likelihoods of a multinomial naive Bayes model, held as tables."""
+    """Priors and smoothed term likelihoods of a multinomial naive Bayes model, held as saved tables."""
 
-    def __init__(self, priors: DataFrame, likelihoods: DataFrame, classes: list[dict]):
-        self.priors = priors
-        self.likelihoods = likelihoods
-        self.classes = classes
+    priors: DataFrame
+    likelihoods: DataFrame
 
     def score(self, doc_terms: DataFrame, docs: DataFrame, id_col: str) -> DataFrame:
-        """Predicted class of every document of ``docs`` (ties go to the smallest class name)."""
-        in_vocab = doc_terms.join(self.likelihoods.select("term", "log_counts"), "term", "inner")
-        sparse = in_vocab.select(
-            id_col,
-            "count",
-            F.explode("log_counts").alias("lc"),
-        ).groupBy(id_col).pivot("lc.cls", [c["cls"] for c in self.classes]).agg(F.sum(F.col("count") * F.col("lc.value")))
-        totals = in_vocab.groupBy(id_col).agg(F.sum("count").alias("__terms"))
-        per_doc = totals.join(sparse, id_col, "left")
+        """Predicted class of every document of ``docs`` (ties go to the smallest class name).
+
+        ``doc_terms`` (document, term, count) is read twice and should be a saved table.
+        """
+        classes = self.priors.orderBy("cls").collect()
+        if not classes:
+            return docs.select(id_col, F.lit(None).cast("string").alias("predicted"))
+        known = self.likelihoods.select("term", "uses", "log_counts")
+        common = known.orderBy(F.desc("uses"), "term").limit(COMMON_TERMS).select("term", "log_counts")
+        rare = known.join(F.broadcast(common.select("term")), "term", "left_anti").select("term", "log_counts")
+        rest = doc_terms.join(F.broadcast(common.select("term")), "term", "left_anti")
+        in_vocab = doc_terms.join(F.broadcast(common), "term").unionByName(rest.join(rare, "term"))
+        likelihood = [F.sum(F.col("count") * F.coalesce(F.get("log_counts", F.lit(i)), F.lit(0.0))).alias(f"class{i}") for i in range(len(classes))]
+        per_doc = in_vocab.groupBy(id_col).agg(F.sum("count").alias("terms"), *likelihood)
         scored = docs.select(id_col).join(per_doc, id_col, "left")
-        terms = F.coalesce(F.col("__terms"), F.lit(0)).cast("double")
-        best_cls, best_score = None, None
-        for c in sorted(self.classes, key=lambda c: c["cls"]):
-            s = F.lit(c["log_prior"]) + F.coalesce(F.col(f"`{c['cls']}`"), F.lit(0.0)) - terms * F.lit(c["log_denominator"])
-            if best_cls is None:
-                best_cls, best_score = F.lit(c["cls"]), s
-            else:
-                better = s > best_score
-                best_cls = F.when(better, F.lit(c["cls"])).otherwise(best_cls)
-                best_score = F.when(better, s).otherwise(best_score)
-        return scored.select(id_col, best_cls.alias("predicted"))
-
-
-def fit_naive_bayes(doc_terms: DataFrame, labels: DataFrame, id_col: str, label_col: str) -> NaiveBayesModel:
-    """Fit from (document, term, count) rows of training documents and their labels."""
-    labelled = labels.select(id_col, F.col(label_col).alias("cls"))
-    class_docs = labelled.groupBy("cls").agg(F.count(F.lit(1)).alias("docs")).collect()
-    total_docs = sum(r["docs"] for r in class_docs)
-    train_terms = doc_terms.join(labelled, id_col, "inner")
-    ct = train_terms.groupBy("cls", "term").agg(F.sum("count").alias("n_ct")).cache()
-    vocab = ct.select("term").distinct().count()
-    class_totals = {r["cls"]: r["n_c"] for r in ct.groupBy("cls").agg(F.sum("n_ct").alias("n_c")).collect()}
-    classes = []
-    for r in class_docs:
-        n_c = class_totals.get(r["cls"], 0) or 0
-        classes.append(
-            {
-                "cls": r["cls"],
-                "docs": int(r["docs"]),
-                "log_prior": math.log(r["docs"] / total_docs),
-                "log_denominator": math.log(n_c + vocab) if n_c + vocab > 0 else 0.0,
-            }
-        )
-    likelihoods = ct.groupBy("term").agg(
-        F.collect_list(F.struct(F.col("cls"), F.log(F.col("n_ct") + 1.0).alias("value"))).alias("log_counts")
-    )
+        terms = F.coalesce(F.col("terms"), F.lit(0)).cast("double")
+        # The classes are in order, so the first of the best scores has the smallest name.
+        scores = F.array(*[F.lit(c.log_prior) + F.coalesce(f"class{i}", F.lit(0.0)) - terms * F.lit(c.log_denominator) for i, c in enumerate(classes)])
+        best = scored.select(id_col, scores.alias("scores"))
+        names = F.array(*[F.lit(c.cls) for c in classes])
+        return best.select(id_col, F.get(names, F.array_position("scores", F.array_max("scores")).cast("int") - 1).alias("predicted"))
+
+
+def fit_naive_bayes(doc_terms: DataFrame, labels: DataFrame, id_col: str, label_col: str, root: str) -> NaiveBayesModel:
+    """Fit from (document, term, count) rows of training documents and their labels; saves the model below ``root``.
+
+    ``priors`` has a row per class. ``likelihoods`` has a row per term: its uses in training, and for each class, in order
+    of their names, the logarithm of its count there plus one.
+    """
     spark = doc_terms.sparkSession
-    priors = spark.createDataFrame(
-        [(c["cls"], c["docs"], c["log_prior"], c["log_denominator"]) for c in classes],
-        "cls string, docs bigint, log_prior double, log_denominator double",
-    )
-    return NaiveBayesModel(priors, likelihoods, classes)
+    labelled = labels.select(id_col, F.col(label_col).alias("cls"))
+    class_docs = {r.cls: r.docs for r in labelled.groupBy("cls").agg(F.count(F.lit(1)).alias("docs")).collect()}
+    names = sorted(class_docs)
+    counts = doc_terms.join(labelled, id_col).groupBy("term", "cls").agg(F.sum("count").alias("n"))
+    per_class = [F.coalesce(F.sum(F.when(F.col("cls") == name, F.col("n"))), F.lit(0)) for name in names]
+    by_term = counts.groupBy("term").agg(F.sum("n").alias("uses"), F.array(*per_class).cast("array<long>").alias("counts"))
+    likelihoods = by_term.select("term", "uses", "counts", F.transform("counts", lambda n: F.log(n + 1.0)).alias("log_counts"))
+    likelihoods = spark.read.parquet(write_parquet(likelihoods, f"{root}/term_likelihoods"))
+    totals = likelihoods.agg(F.count(F.lit(1)), *[F.sum(F.get("counts", F.lit(i))) for i in range(len(names))]).first()
+    vocabulary, documents = totals[0], sum(class_docs.values())
+    rows = [
+        (name, class_docs[name], math.log(class_docs[name] / documents), math.log(max(1, (total or 0) + vocabulary)))
+        for name, total in zip(names, totals[1:], strict=True)
+    ]
+    priors = spark.createDataFrame(rows, "cls string, docs bigint, log_prior double, log_denominator double")
+    return NaiveBayesModel(spark.read.parquet(write_parquet(priors, f"{root}/priors")), likelihoods)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, RegexTokenizer, StringIndexer
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +35,8 @@ from lumenfold.sources.tables import read_table
 DEFAULT_SEED = 42
 TEST_FRACTION = 0.2
 SAMPLE_SIZE = 5
+# Words share this many hashed features, so the sentiment model needs no vocabulary.
+SENTIMENT_FEATURES = 1 << 20
 
 
 def posts_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,9 +145,9 @@ def distribution(df: DataFrame, column: str, dimension: str) -> DataFrame:
 
 def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and share of posts per topic and per lexicon sentiment label."""
-    scored = scored_posts(posts_table(spark, data_dir), lexicon_table(spark, data_dir)).select("topic", "label").cache()
-    out = distribution(scored, "topic", "topic").unionByName(distribution(scored, "label", "sentiment"))
-    return out
+    scored = scored_posts(posts_table(spark, data_dir), lexicon_table(spark, data_dir)).select("topic", "label")
+    scored = spark.read.parquet(write_parquet(scored, new_output_dir(spark, "topic_counts")))
+    return distribution(scored, "topic", "topic").unionByName(distribution(scored, "label", "sentiment"))
 
 
 # ---------------------------------------------------------------------------
@@ -191,19 +193,13 @@ def _test_flag(seed: int = DEFAULT_SEED, fraction: float = TEST_FRACTION):
     return md5_uniform(F.lit(seed), F.col("post_id")) < fraction
 
 
-def topic_predictions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def topic_predictions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Every post with its topic as a model trained on 80% of the labelled posts predicts it; the model is saved."""
+    root = root or new_output_dir(spark, "topic_model")
     posts = posts_table(spark, data_dir).withColumn("is_test", _test_flag())
-    terms = term_counts(posts, "post_id", "text").cache()
+    terms = spark.read.parquet(write_parquet(term_counts(posts, "post_id", "text"), f"{root}/post_terms"))
     training = posts.where(~F.col("is_test") & F.col("topic").isNotNull()).select("post_id", "topic")
-    model = fit_naive_bayes(terms, training, "post_id", "topic")
-    root = model_dir or new_output_dir(spark, "topic_model")
-    write_parquet(model.priors, f"{root}/priors")
-    write_parquet(
-        model.likelihoods.select("term", F.explode("log_counts").alias("lc")).select(
-            "term", F.col("lc.cls").alias("topic"), F.col("lc.value").alias("log_count_plus_one")
-        ),
-        f"{root}/term_likelihoods",
-    )
+    model = fit_naive_bayes(terms, training, "post_id", "topic", root)
     predicted = model.score(terms, posts, "post_id")
     return posts.select("post_id", "topic", "text", "is_test").join(predicted, "post_id", "left")
 
@@ -248,7 +244,8 @@ def post_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lexicon label on raw text, topic predicted for every post, distributions and holdout report."""
     root = new_output_dir(spark, "post_monitoring")
     preds = topic_predictions(spark, data_dir, f"{root}/topic_model")
-    scored = scored_posts(preds, lexicon_table(spark, data_dir)).cache()
+    scored = scored_posts(preds, lexicon_table(spark, data_dir)).select("post_id", "topic", "label", "predicted", "is_test")
+    scored = spark.read.parquet(write_parquet(scored, f"{root}/posts"))
     write_parquet(distribution(scored, "label", "sentiment"), f"{root}/sentiment_distribution")
     write_parquet(distribution(scored, "predicted", "predicted_topic"), f"{root}/predicted_topic_distribution")
     held = scored.where(F.col("is_test") & F.col("topic").isNotNull())
@@ -277,26 +274,30 @@ def fit_sentiment_model(training: DataFrame) -> PipelineModel:
         stages=[
             StringIndexer(inputCol="label", outputCol="target", stringOrderType="alphabetAsc"),
             RegexTokenizer(inputCol="clean_text", outputCol="words", pattern=r"[\p{L}\p{N}_]{2,}", gaps=False),
-            CountVectorizer(inputCol="words", outputCol="features", minDF=2.0),
+            HashingTF(inputCol="words", outputCol="features", numFeatures=SENTIMENT_FEATURES),
             NaiveBayes(featuresCol="features", labelCol="target"),
         ]
     )
     return pipeline.fit(training)
 
 
-def model_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_sentiment(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Score each cleaned post with a binary sentiment model, signed by its predicted label.
 
-    The model is trained here on the posts the lexicon labels clearly
-    positive or negative; any fitted pipeline producing ``probability`` and
-    ``prediction`` can be passed to :func:`model_sentiment_of` instead.
+    ``model_path`` is a saved pipeline that turns ``clean_text`` into ``probability`` and ``prediction``, with 1 for
+    positive texts. Without one, a model is trained on the posts that the lexicon finds clearly positive or negative,
+    and saved.
     """
     posts = posts_table(spark, data_dir).withColumn("clean_text", F.coalesce(clean_text(F.col("text")), F.lit("")))
-    # The fit reads its training rows several times, so the scores are materialised once.
-    labelled = scored_posts(posts.select("clean_text"), lexicon_table(spark, data_dir), "clean_text")
-    labelled = labelled.select("clean_text", "label").checkpoint()
-    training = labelled.where(F.col("label").isin("Positive", "Negative"))
-    model = fit_sentiment_model(training)
-    model.write().save(f"{new_output_dir(spark, 'sentiment_model')}/model")
+    return model_sentiment_of(posts, PipelineModel.load(model_path or train_sentiment_model(spark, posts, lexicon_table(spark, data_dir))))
+
+
+def train_sentiment_model(spark: SparkSession, posts: DataFrame, lexicon: DataFrame) -> str:
+    """Train a sentiment model on what the lexicon says of ``posts`` (clean_text) and return the path of the saved pipeline."""
+    root = new_output_dir(spark, "sentiment_model")
+    labelled = scored_posts(posts.select("clean_text"), lexicon, "clean_text").where(F.col("label").isin("Positive", "Negative"))
+    # The fit reads its training rows several times.
+    labelled = spark.read.parquet(write_parquet(labelled.select("clean_text", "label"), f"{root}/training"))
     # With alphabetical indexing, "Negative" is 0 and "Positive" is 1.
-    return model_sentiment_of(posts, model, positive_label=1.0)
+    fit_sentiment_model(labelled).write().save(f"{root}/model")
+    return f"{root}/model"
