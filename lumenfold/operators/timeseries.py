@@ -7,6 +7,7 @@ and added up, so no task holds a unit's whole series.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -101,54 +102,39 @@ def adf_lag_limit(n: Column) -> Column:
     ).cast("int")
 
 
-def _adf_partial_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Cross products of the ADF design over one chunk of one unit.
+def _adf_products(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Cross products of the ADF design over one chunk of one unit, as one array.
 
     Design row for position t: [1, y[t-1], dy[t-1], ..., dy[t-pmax], dy[t]] with
     dy[t] = y[t] - y[t-1] and y centred on the unit mean (the test is invariant to
-    a shift of y).  Rows with t > pmax go into the summed matrix (entry index
-    i * k + j, row -1); rows 1 <= t <= pmax are few and are returned whole (row t)
-    for the refit on the longer sample.
+    a shift of y).  Rows with t > pmax go into the summed matrix. The few rows 1 <= t <= pmax
+    stand below it whole, for the refit on the longer sample; other chunks have zeros there, so arrays add up.
     """
     pdf = pdf.sort_values("pos")
-    unit = int(pdf["unit"].iloc[0])
     pmax = int(pdf["pmax"].iloc[0])
     k = pmax + 3
     y = pdf["value"].to_numpy(dtype=float) - float(pdf["mean"].iloc[0])
     pos = pdf["pos"].to_numpy()
-    home = pdf["home"].to_numpy()
-    dy = np.full(len(y), np.nan)
-    dy[1:] = y[1:] - y[:-1]
+    dy = np.diff(y, prepend=np.nan)
     # Positions are consecutive within a chunk, so local index j holds position pos[0] + j.
-    idx = np.nonzero(home & (pos >= 1))[0]
+    idx = np.flatnonzero(pdf["home"].to_numpy() & (pos >= 1))
     idx = idx[idx >= 1]
-    cols = [np.ones(len(idx)), y[idx - 1]]
-    for i in range(1, pmax + 1):
-        back = idx - i
-        cols.append(np.where(back >= 1, dy[np.maximum(back, 0)], np.nan))
-    cols.append(dy[idx])
-    z = np.column_stack(cols) if len(idx) else np.empty((0, k))
+    lags = [np.where(idx - i >= 1, dy[np.maximum(idx - i, 0)], np.nan) for i in range(1, pmax + 1)]
+    z = np.column_stack([np.ones(len(idx)), y[idx - 1], *lags, dy[idx]])
     t = pos[idx]
-    full = z[t > pmax]
-    out_unit, out_row, out_idx, out_val = [], [], [], []
-    if len(full):
-        m = full.T @ full
-        out_row.append(np.full(k * k, -1, dtype=np.int64))
-        out_idx.append(np.arange(k * k, dtype=np.int64))
-        out_val.append(m.ravel())
-    head = z[t <= pmax]
-    for r, tt in zip(head, t[t <= pmax]):
-        out_row.append(np.full(k, tt, dtype=np.int64))
-        out_idx.append(np.arange(k, dtype=np.int64))
-        out_val.append(r)
-    if not out_row:
-        return pd.DataFrame({"unit": [], "row": [], "idx": [], "value": []}).astype(
-            {"unit": "int64", "row": "int64", "idx": "int64", "value": "float64"}
-        )
-    rows = np.concatenate(out_row)
-    return pd.DataFrame(
-        {"unit": np.full(len(rows), unit, dtype=np.int64), "row": rows, "idx": np.concatenate(out_idx), "value": np.concatenate(out_val)}
-    )
+    products = np.zeros((k + pmax, k))
+    products[:k] = z[t > pmax].T @ z[t > pmax]
+    products[k + t[t <= pmax] - 1] = z[t <= pmax]
+    return pd.DataFrame({"unit": [pdf["unit"].iloc[0]], "products": [products.ravel()]})
+
+
+def _add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Sum the arrays of each unit within a task, so that a unit has one row per task at most."""
+    sums: dict[int, np.ndarray] = {}
+    for frame in frames:
+        for unit, products in zip(frame["unit"], frame["products"], strict=True):
+            sums[unit] = sums[unit] + products if unit in sums else products
+    yield pd.DataFrame({"unit": pd.Series(list(sums), dtype="int64"), "products": list(sums.values())})
 
 
 def _adf_from_sums(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -157,16 +143,8 @@ def _adf_from_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     n = int(pdf["n"].iloc[0])
     pmax = int(pdf["pmax"].iloc[0])
     k = pmax + 3
-    summed = pdf[pdf["row"] == -1]
-    m = np.zeros(k * k)
-    m[summed["idx"].to_numpy()] = summed["value"].to_numpy()
-    m = m.reshape(k, k)
-    head = pdf[pdf["row"] >= 0]
-    extra = {}
-    for t, grp in head.groupby("row"):
-        r = np.full(k, np.nan)
-        r[grp["idx"].to_numpy()] = grp["value"].to_numpy()
-        extra[int(t)] = r
+    products = np.sum(np.stack(pdf["products"]), axis=0).reshape(k + pmax, k)
+    m, head = products[:k], products[k:]
 
     def fit(mat: np.ndarray, p: int):
         cols = list(range(p + 2))
@@ -191,11 +169,8 @@ def _adf_from_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     cols = list(range(best_p + 2)) + [k - 1]
     refit = np.zeros((k, k))
     refit[np.ix_(cols, cols)] = m[np.ix_(cols, cols)]
-    for t, r in extra.items():
-        if t >= best_p + 1:
-            v = np.zeros(k)
-            v[cols] = r[cols]
-            refit += np.outer(v, v)
+    longer = head[best_p:, cols]  # the rows from t = best_p + 1 on have all the lags in use
+    refit[np.ix_(cols, cols)] += longer.T @ longer
     beta, sse, rank, xtx = fit(refit, best_p)
     dof = n - (best_p + 1) - (best_p + 2)
     if dof <= 0 or rank < best_p + 2 or sse <= 0:
@@ -210,8 +185,8 @@ def adf_by_unit(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
 
     No task ever holds a unit's whole series: the design's cross products are
     formed per (unit, chunk of positions) with the previous ``pmax + 1`` rows
-    copied in, summed per (unit, entry) with map-side combining, and only the
-    summed (pmax + 3)^2 matrix of each unit reaches the final per-unit step.
+    copied in, summed per unit within each task, and only these sums reach the
+    final per-unit step.
     Units with fewer than 10 points or a constant series get NULL results.
     """
     sizes = series.groupBy("unit").agg(
@@ -223,10 +198,8 @@ def adf_by_unit(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     positioned = with_positions(series.select("unit", "cycle", "ts", "value"), ["unit"], ["cycle", "ts"])
     staged = positioned.join(testable.select("unit", "pmax", "mean"), "unit")
     chunks = halo_chunks(staged, halo=halo, chunk=max(chunk, 2 * halo))
-    partial = chunks.groupBy("unit", "chunk").applyInPandas(
-        _adf_partial_sums, "unit long, row long, idx long, value double"
-    )
-    sums = partial.groupBy("unit", "row", "idx").agg(F.sum("value").alias("value"))
+    sums = chunks.groupBy("unit", "chunk").applyInPandas(_adf_products, "unit long, products array<double>")
+    sums = sums.mapInPandas(_add_up, sums.schema)
     tested = sums.join(testable.select("unit", "n", "pmax"), "unit").groupBy("unit").applyInPandas(
         _adf_from_sums, "unit long, n long, used_lag int, statistic double, p_value double"
     )

@@ -278,24 +278,31 @@ def signal_series(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGN
     return ts.ordered_signal(clean_readings(spark, data_dir, [signal]), signal)
 
 
+def saved_series(spark: SparkSession, data_dir: str, signal: str) -> DataFrame:
+    """The signal's series written once, for jobs that read it several times."""
+    path = write_parquet(signal_series(spark, data_dir, signal), new_output_dir(spark, "signal_series"))
+    return spark.read.parquet(path)
+
+
 def every_unit(spark: SparkSession, data_dir: str, results: DataFrame, **constants: int) -> DataFrame:
     """Add a row for each unit of the log that ``results`` lacks because its signal has no value at all.
 
     ``constants`` names the columns that such a row still fills; the others are null.
     """
-    missing = readings(spark, data_dir).select("unit").distinct().join(results.select("unit"), "unit", "left_anti")
-    rows = missing.select("unit", *[F.lit(constants.get(f.name)).cast(f.dataType).alias(f.name) for f in results.schema if f.name != "unit"])
-    return results.unionByName(rows)
+    units = readings(spark, data_dir).select("unit").distinct()
+    found = units.join(results.withColumn("__found", F.lit(True)), "unit", "left")
+    filled = [F.when(F.col("__found"), F.col(c)).otherwise(constants[c]).cast(results.schema[c].dataType).alias(c) if c in constants else c for c in results.columns]
+    return found.select(*filled)
 
 
 def unit_adf_test(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """Augmented Dickey-Fuller test with a constant for the signal of every unit."""
-    return every_unit(spark, data_dir, ts.adf_by_unit(signal_series(spark, data_dir, signal)), n=0)
+    return every_unit(spark, data_dir, ts.adf_by_unit(saved_series(spark, data_dir, signal)), n=0)
 
 
 def unit_stationary_series(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """Each unit's signal, differenced once unless its unit-root test rejects at 5%."""
-    series = signal_series(spark, data_dir, signal)
+    series = saved_series(spark, data_dir, signal)
     verdict = ts.adf_by_unit(series).select(
         "unit", (F.col("p_value").isNull() | (F.col("p_value") > 0.05)).alias("differenced")
     )
@@ -311,14 +318,14 @@ def unit_stationary_series(spark: SparkSession, data_dir: str, signal: str = DEF
 
 def unit_arima_order(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """Stepwise ARIMA order per unit with one difference, by AIC."""
-    placed = with_positions(signal_series(spark, data_dir, signal), ["unit"], ["cycle", "ts"]).select("unit", "pos", "value")
+    placed = with_positions(saved_series(spark, data_dir, signal), ["unit"], ["cycle", "ts"]).select("unit", "pos", "value")
     placed = spark.read.parquet(write_parquet(placed, new_output_dir(spark, "unit_arima_order")))
     return every_unit(spark, data_dir, arima_order_by_unit(placed), d=1)
 
 
 def unit_forecast(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL, steps: int = 1) -> DataFrame:
     """Next-step forecast per unit from ARIMA(1,1,0) fitted by conditional least squares."""
-    forecast = ts.ar1_difference_forecast(signal_series(spark, data_dir, signal), steps)
+    forecast = ts.ar1_difference_forecast(saved_series(spark, data_dir, signal), steps)
     return every_unit(spark, data_dir, forecast, step=1)
 
 
@@ -330,7 +337,7 @@ def unit_adf_lag_order(spark: SparkSession, data_dir: str, signal: str = DEFAULT
 
 def unit_forecast_backtest(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """One-step errors of the forecaster on the newest fifth of each unit's readings, beside a forecast of no change."""
-    tested = ts.one_step_backtest(signal_series(spark, data_dir, signal))
+    tested = ts.one_step_backtest(saved_series(spark, data_dir, signal))
     return every_unit(spark, data_dir, tested, n=0, test_points=0)
 
 
