@@ -35,7 +35,7 @@ def pooled_t_tests(moments: DataFrame, group: str) -> DataFrame:
     """Two-sample pooled-variance t-test for every unordered pair of groups (a < b)."""
     a = moments.select(*[F.col(c).alias(f"{c}_a") for c in moments.columns])
     b = moments.select(*[F.col(c).alias(f"{c}_b") for c in moments.columns])
-    pairs = a.join(F.broadcast(b), F.col(f"{group}_a") < F.col(f"{group}_b"), "inner")
+    pairs = a.join(b, F.col(f"{group}_a") < F.col(f"{group}_b"), "inner")
     df = F.col("n_a") + F.col("n_b") - 2
     s2 = (F.col("m2_a") + F.col("m2_b")) / df
     t = (F.col("mean_a") - F.col("mean_b")) / F.sqrt(s2 * (1.0 / F.col("n_a") + 1.0 / F.col("n_b")))
@@ -167,7 +167,7 @@ def tukey_hsd(moments: DataFrame, group: str, alpha: float = 0.05) -> DataFrame:
     q_crit = studentized_range_quantile(1.0 - alpha, k, df_within)
     a = moments.select(*[F.col(c).alias(f"{c}_a") for c in moments.columns])
     b = moments.select(*[F.col(c).alias(f"{c}_b") for c in moments.columns])
-    pairs = a.join(F.broadcast(b), F.col(f"{group}_a") < F.col(f"{group}_b"), "inner")
+    pairs = a.join(b, F.col(f"{group}_a") < F.col(f"{group}_b"), "inner")
     se = F.sqrt(F.lit(mse) / 2.0 * (1.0 / F.col("n_a") + 1.0 / F.col("n_b")))
     diff = F.col("mean_b") - F.col("mean_a")
     out = pairs.select(

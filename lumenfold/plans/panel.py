@@ -139,7 +139,10 @@ def complete_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the exposure panel found a match: the ratio per region loaded, and the plain share."""
     clean = clean_rows(spark, data_dir)
-    aligned = ops.align_panels(clean)
+    return join_coverage_of(clean, ops.align_panels(clean))
+
+
+def join_coverage_of(clean: DataFrame, aligned: DataFrame) -> DataFrame:
     sides = clean.agg(
         F.count_if(F.col("source") == "nutrition").alias("nutrition_rows"),
         F.count_distinct(F.when(F.col("source") == "mortality", F.col("region"))).alias("regions_loaded"),
@@ -154,7 +157,7 @@ def join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = "joined_rows bigint, nutrition_rows bigint, regions_loaded bigint, reference_ratio double, matched_share double"
     ratio = joined_rows / (regions * n_rows) if regions * n_rows else None
     share = matched / n_rows if n_rows else None
-    return spark.createDataFrame([(joined_rows, n_rows, regions, ratio, share)], schema)
+    return clean.sparkSession.createDataFrame([(joined_rows, n_rows, regions, ratio, share)], schema)
 
 
 # ---------------------------------------------------------------------------
@@ -243,9 +246,12 @@ def panel_abs_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 # Regional statistics
 
 
+def with_factors(aligned: DataFrame, factors: DataFrame) -> DataFrame:
+    return aligned.join(factors.select("region", "healthcare_access", "development_level"), "region", "left")
+
+
 def aligned_with_factors(spark: SparkSession, data_dir: str) -> DataFrame:
-    dims = factor_table(spark, data_dir).select("region", "healthcare_access", "development_level")
-    return aligned_rows(spark, data_dir).join(dims, "region", "left")
+    return with_factors(aligned_rows(spark, data_dir), factor_table(spark, data_dir))
 
 
 def region_patterns_of(df: DataFrame) -> DataFrame:
@@ -270,8 +276,12 @@ def region_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_exposure_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region: correlation of exposure, raw and access-weighted, with the outcome."""
+    return exposure_impact_of(aligned_with_factors(spark, data_dir))
+
+
+def exposure_impact_of(df: DataFrame) -> DataFrame:
     both = F.col("outcome").isNotNull() & F.col("exposure").isNotNull()
-    out = aligned_with_factors(spark, data_dir).groupBy("region").agg(
+    out = df.groupBy("region").agg(
         F.count_if(both).alias("data_points"),
         (F.count("exposure") / F.count(F.lit(1))).alias("coverage"),
         pearson("exposure", "outcome").alias("correlation"),
@@ -291,11 +301,15 @@ def region_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_analysis(spark: SparkSession, data_dir: str, periods=PERIODS) -> DataFrame:
     """Rows, means and correlation per named period; every period appears, empty ones with 0 rows."""
+    return periods_of(aligned_rows(spark, data_dir), periods)
+
+
+def periods_of(aligned: DataFrame, periods=PERIODS) -> DataFrame:
     label = F.lit(None).cast("string")
     for name, start, end in reversed(periods):
         label = F.when(F.col("year").between(start, end), F.lit(name)).otherwise(label)
     stats = (
-        aligned_rows(spark, data_dir)
+        aligned
         .withColumn("period", label)
         .where(F.col("period").isNotNull())
         .groupBy("period")
@@ -306,7 +320,7 @@ def period_analysis(spark: SparkSession, data_dir: str, periods=PERIODS) -> Data
             pearson("outcome", "exposure").alias("correlation"),
         )
     )
-    table = spark.createDataFrame(list(periods), "period string, start_year int, end_year int")
+    table = aligned.sparkSession.createDataFrame(list(periods), "period string, start_year int, end_year int")
     return table.join(F.broadcast(stats), "period", "left").select(
         "period",
         "start_year",
@@ -380,8 +394,12 @@ def region_tukey_hsd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def priority_regions(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
     """The regions with the highest mean outcome (top three by default)."""
+    return priority_regions_of(region_patterns(spark, data_dir), top)
+
+
+def priority_regions_of(patterns: DataFrame, top: int = 3) -> DataFrame:
     best = (
-        region_patterns(spark, data_dir)
+        patterns
         .where(F.col("mean_outcome").isNotNull())
         .orderBy(F.desc("mean_outcome"), "region")
         .limit(top)
@@ -413,9 +431,12 @@ def region_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def region_actions(spark: SparkSession, data_dir: str, actions: dict[str, str] | None = None) -> DataFrame:
     """One recommended action per region, looked up by its priority band."""
+    return region_actions_of(region_insights(spark, data_dir), actions)
+
+
+def region_actions_of(insights: DataFrame, actions: dict[str, str] | None = None) -> DataFrame:
     wording = DEFAULT_ACTIONS if actions is None else actions
     lookup = F.create_map(*[x for k, v in wording.items() for x in (F.lit(k), F.lit(v))]) if wording else None
-    insights = region_insights(spark, data_dir)
     action = F.element_at(lookup, F.col("priority")) if lookup is not None else F.lit(None).cast("string")
     return insights.select("region", "priority", action.alias("action"))
 
@@ -450,7 +471,10 @@ def estimated_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def economic_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monetary value of the benefit estimate, overall and per region."""
-    patterns = region_patterns(spark, data_dir)
+    return economic_impact_of(region_patterns(spark, data_dir))
+
+
+def economic_impact_of(patterns: DataFrame) -> DataFrame:
     overall = estimated_benefit_of(patterns).select(F.lit("overall").alias("scope"), F.col("estimated_benefit").alias("benefit"))
     per_region = patterns.select(
         F.col("region").alias("scope"), (F.col("mean_outcome") * F.abs(F.col("adjusted_correlation"))).alias("benefit")

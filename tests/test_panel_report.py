@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from lumenfold.operators.panel import split_aligned
 from lumenfold.plans import panel, panel_report
 
 
@@ -22,3 +23,13 @@ def test_report_parts_equal_standalone_jobs(spark, small_dir):
     assert {r["period"]: r["rows"] for r in report["periods"]} == periods
     known = [r["correlation"] for r in report["exposure_impact"] if r["correlation"] is not None]
     assert abs(report["overall"]["mean_correlation"] - sum(known) / len(known)) < 1e-12
+
+
+def test_sides_of_the_aligned_panel_join_back(spark, data_root):
+    aligned = panel.aligned_rows(spark, f"{data_root}/odd")
+    outcome, exposure = split_aligned(aligned)
+    assert "exposure" not in outcome.columns and "outcome" not in exposure.columns
+    keys = ["mortality_record_id", "nutrition_record_id"]
+    again = outcome.join(exposure.drop("area", "year"), keys).select(aligned.columns)
+    assert aligned.count() == again.count() > 0
+    assert aligned.exceptAll(again).isEmpty()
