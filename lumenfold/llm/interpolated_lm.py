@@ -38,8 +38,10 @@ from lumenfold.session import new_output_dir
 
 PART_ENTRIES = 2_000_000
 # Within a part of the hash range, this many bits tell n-grams apart.
-LOW_BITS = 40
-END = np.uint64(0x1D8E4E27C47D124F)
+PLACE_BITS = 40
+# Words are told apart by the high 48 bits of their hash.
+WORD_BITS = np.uint64(0xFFFFFFFFFFFF0000)
+END = np.uint64(0x1D8E4E27C47D0000)
 BASE_ADDED = 0.1
 PIECE_SCHEMA = "piece long, doc_ids array<long>, training binary, sizes binary, words binary, tokens binary, n_words long, n_tokens long, n_training long"
 REQUEST_SCHEMA = "part int, piece long, grams binary, times binary"
@@ -59,6 +61,19 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.frombuffer(zlib.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
+def _pack_places(places: np.ndarray) -> bytes:
+    """Ascending numbers of up to ``PLACE_BITS``, stored as their differences with equal bytes side by side."""
+    steps = np.diff(places, prepend=np.uint64(0))
+    return zlib.compress(steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : PLACE_BITS // 8].T.tobytes(), 1)
+
+
+def _unpack_places(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(PLACE_BITS // 8, -1)
+    steps = np.zeros((planes.shape[1], 8), np.uint8)
+    steps[:, : PLACE_BITS // 8] = planes.T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
+
+
 def _cut_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each piece: its distinct words as sorted hashes (the end token among them) and its texts as indexes into them."""
     from pyspark import TaskContext
@@ -66,22 +81,28 @@ def _cut_corpus(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     piece = TaskContext.get().partitionId() << 32
     for batch in small_batches(batches):
         words, index, begins = distinct_words(batch.column("text"), lower=True)
-        hashes = np.append(pd.util.hash_array(np.array(words, object), categorize=False), END).astype(np.uint64)
+        hashes = np.append(pd.util.hash_array(np.array(words, object), categorize=False), END).astype(np.uint64) & WORD_BITS
         hashes, place = np.unique(hashes, return_inverse=True)
         tokens = np.insert(place[index], begins[1:], place[-1]).astype("<u4")
         sizes = (np.diff(begins) + 1).astype("<u4")
         training = np.array(batch.column("training").to_pylist(), bool)
-        row = [piece, batch.column("doc_id").to_pylist(), training.tobytes(), sizes.tobytes(), hashes.tobytes(), _pack(tokens), len(hashes), len(tokens), int(sizes[training].sum())]
+        row = [piece, batch.column("doc_id").to_pylist(), training.tobytes(), sizes.tobytes(), _high_bytes(hashes), _pack(tokens), len(hashes), len(tokens), int(sizes[training].sum())]
         types = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4, *[pa.int64()] * 3]
         yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], [c.split()[0] for c in PIECE_SCHEMA.split(", ")])
         piece += 1
 
 
+def _high_bytes(hashes: np.ndarray) -> bytes:
+    return hashes.astype("<u8").view("<u2").reshape(-1, 4)[:, 1:].tobytes()
+
+
 def _open(row: dict) -> tuple[np.ndarray, ...]:
     """Hashes of the distinct words, token indexes, document sizes, and whether each token is for training."""
     sizes = np.frombuffer(row["sizes"], "<u4").astype(np.int64)
     training = np.repeat(np.frombuffer(row["training"], bool), sizes)
-    return np.frombuffer(row["words"], np.uint64), _unpack(row["tokens"]).astype(np.int64), sizes, training
+    words = np.zeros((len(row["words"]) // 6, 4), "<u2")
+    words[:, 1:] = np.frombuffer(row["words"], "<u2").reshape(-1, 3)
+    return words.view("<u8").ravel(), _unpack(row["tokens"]).astype(np.int64), sizes, training
 
 
 def _pairs(words: np.ndarray, tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -104,22 +125,26 @@ def _ask(pieces: DataFrame, parts: int, paired: bool) -> DataFrame:
                 words, tokens, sizes, training = _open(row)
                 grams, place = np.unique(_pairs(words, tokens, sizes), return_inverse=True) if paired else (words, tokens)
                 times = np.bincount(place[training], minlength=len(grams))
-                edges = np.searchsorted(_part_of(grams, parts), np.arange(parts + 1))
-                low = grams.view(np.uint8).reshape(-1, 8)[:, : LOW_BITS // 8]
+                part, place_in = _places(grams, parts)
+                edges = np.searchsorted(part, np.arange(parts + 1))
                 used = np.flatnonzero(np.diff(edges))
                 columns = [
                     pa.array(used, pa.int32()),
                     pa.array(np.full(len(used), row["piece"])),
-                    pa.array([low[edges[p] : edges[p + 1]].tobytes() for p in used], pa.binary()),
-                    pa.array([times[edges[p] : edges[p + 1]].astype("<u4").tobytes() for p in used], pa.binary()),
+                    pa.array([_pack_places(place_in[edges[p] : edges[p + 1]]) for p in used], pa.binary()),
+                    pa.array([_pack(times[edges[p] : edges[p + 1]]) for p in used], pa.binary()),
                 ]
                 yield pa.RecordBatch.from_arrays(columns, ["part", "piece", "grams", "times"])
 
     return pieces.mapInArrow(run, REQUEST_SCHEMA)
 
 
-def _part_of(grams: np.ndarray, parts: int) -> np.ndarray:
-    return ((grams >> np.uint64(LOW_BITS)) * np.uint64(parts) >> np.uint64(64 - LOW_BITS)).astype(np.int64)
+def _places(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Part of the hash range that each n-gram falls into, and its place there; both ascend with the hash."""
+    width = np.uint64((1 << 64) // parts + 1)
+    part = grams // width
+    spare = max(0, int(width).bit_length() - PLACE_BITS)
+    return part.astype(np.int64), (grams - part * width) >> np.uint64(spare)
 
 
 def _count(table: pa.Table) -> Iterator[pa.RecordBatch]:
@@ -127,13 +152,11 @@ def _count(table: pa.Table) -> Iterator[pa.RecordBatch]:
     edges = group_edges(table, ["part"])
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         asked = table.slice(a, b - a)
-        data = b"".join(asked.column("grams").to_pylist())
-        grams = np.zeros((len(data) * 8 // LOW_BITS, 8), np.uint8)
-        grams[:, : LOW_BITS // 8] = np.frombuffer(data, np.uint8).reshape(-1, LOW_BITS // 8)
-        times = np.frombuffer(b"".join(asked.column("times").to_pylist()), "<u4")
-        known, place = np.unique(grams.view(np.uint64).ravel(), return_inverse=True)
+        grams = [_unpack_places(g) for g in asked.column("grams").to_pylist()]
+        sizes = [len(g) for g in grams]
+        times = np.concatenate([_unpack(t) for t in asked.column("times").to_pylist()])
+        known, place = np.unique(np.concatenate(grams), return_inverse=True)
         totals = np.bincount(place, times, len(known))
-        sizes = [len(t) // 4 for t in asked.column("times").to_pylist()]
         answers = np.split(totals[place].astype("<u4"), np.cumsum(sizes)[:-1])
         columns = [
             asked.column("piece").combine_chunks(),

@@ -29,6 +29,7 @@ from lumenfold.llm.word_arrays import small_batches
 from lumenfold.session import new_output_dir
 
 VOCABULARY = 1 << 16
+PIECE_BYTES = 8 << 20
 PRECISION = 20
 LANES = 1024
 CHECKPOINT = 256
@@ -119,7 +120,7 @@ def tokenize_sorted(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(definition)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=PIECE_BYTES):
             ids, edges = encoder.encode(batch.column("text"))
             joined = np.insert(ids, edges[1:], end_id)
             if joined.max(initial=0) >= VOCABULARY:

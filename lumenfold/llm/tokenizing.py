@@ -65,9 +65,12 @@ class BatchEncoder:
         self._ends = np.zeros(1, np.int64)
 
     def _slots_of(self, pieces: list[str]) -> np.ndarray:
+        """Where the ids of each of these distinct pieces lie."""
         slots = self._slots
         self._ends = self._ends[: len(slots) + 1]  # without what the last batch could not keep
-        new = [p for p in pieces if p not in slots]
+        at = np.fromiter(map(slots.get, pieces, itertools.repeat(-1)), np.int64, len(pieces))
+        unknown = np.flatnonzero(at < 0)
+        new = [pieces[i] for i in unknown.tolist()]
         found = [e.ids for e in self._tokenizer.encode_batch_fast(new, add_special_tokens=False)]
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         used, more = int(self._ends[-1]), int(sizes.sum())
@@ -75,11 +78,10 @@ class BatchEncoder:
             self._ids = np.concatenate([self._ids[:used], np.empty(max(used // 2, more), np.uint32)])
         self._ids[used : used + more] = np.fromiter(itertools.chain.from_iterable(found), np.uint32, more)
         self._ends = np.concatenate([self._ends, used + np.cumsum(sizes)])
-        passing = dict(zip(new, range(len(slots), len(slots) + len(new)), strict=True))
+        at[unknown] = np.arange(len(slots), len(slots) + len(new))
         if len(slots) + len(new) <= MAX_CACHED:
-            slots.update(passing)
-            passing = {}
-        return np.fromiter((slots[p] if p in slots else passing[p] for p in pieces), np.int64, len(pieces))
+            slots.update(zip(new, at[unknown].tolist(), strict=True))
+        return at
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets at which each text's ids begin; null counts as empty."""
