@@ -5,12 +5,12 @@ pieces are packed into as few sequences as possible. Pieces are dealt by hash in
 groups of about ``GROUP`` pieces, which is large enough for nearly every sequence
 to be filled to the last token and small enough for one task.
 
-Within a group the longest piece opens a sequence, and the lengths still available
-complete it. Which sums the shorter lengths can reach is known for every length, so
-the bound on the waste is exact: a branch that cannot end with the least waste is never
-entered, and no search limit is needed. Longer pieces are taken first, as many of a
-length as the bound allows, so no filling with a longer piece in place of several
-dominates the one chosen.
+Within a group a best-fit packing comes first. Bin completion then looks for one with fewer sequences: the longest piece
+left opens a sequence, fillings complete it in order of their waste, and the search goes on with the next longest.
+Fillings that another dominates are left out: there, an unused longer piece could take the place of one or two. A branch ends where
+the sequences so far and the least number for the pieces left can't beat the best packing known. That is nearly always
+met at once by fillings without waste. Where it isn't, the search stops after ``STEPS`` fillings for each piece with
+the best packing found.
 
 Defined cases: a null or empty text is a document with the end id only. Repeated
 documents are packed each on their own. An empty table gives an empty result.
@@ -33,6 +33,7 @@ from lumenfold.llm.word_arrays import small_batches
 
 CAPACITY = 2048
 GROUP = 8192
+STEPS = 4
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -60,11 +61,9 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
-def complete(room: int, left: np.ndarray) -> list[int]:
-    """Lengths that fill ``room`` with the least waste; ``left[n]`` pieces of length n are available."""
-    if left[room]:
-        return [room]
-    sizes = np.flatnonzero(left[:room]).tolist()
+def _reachable(room: int, left: np.ndarray) -> tuple[list[int], list[int], int]:
+    """The lengths that fit into ``room``, for each the sums that shorter ones can reach, and those of all; as bits."""
+    sizes = np.flatnonzero(left[: room + 1]).tolist()
     within = (1 << (room + 1)) - 1
     sums = 1  # bit k is set where pieces seen so far can add up to k
     shorter = []
@@ -76,6 +75,14 @@ def complete(room: int, left: np.ndarray) -> list[int]:
             sums |= sums << (n * step) & within
             copies -= step
             step *= 2
+    return sizes, shorter, sums
+
+
+def complete(room: int, left: np.ndarray) -> list[int]:
+    """Lengths that fill ``room`` with the least waste, long ones first; ``left[n]`` pieces of length n are available."""
+    if left[room]:
+        return [room] if room else []
+    sizes, shorter, sums = _reachable(room, left)
     fill = sums.bit_length() - 1
     chosen: list[int] = []
     for n, reachable in zip(reversed(sizes), reversed(shorter), strict=True):
@@ -87,6 +94,104 @@ def complete(room: int, left: np.ndarray) -> list[int]:
     return chosen
 
 
+def _dominated(filling: list[int], waste: int, left: np.ndarray, available: int) -> bool:
+    """Whether an unused piece could take the place of none, one or two shorter ones of the filling and still fit.
+
+    Bit n of ``available`` is set where there are pieces of length n.
+    """
+    for n in set(filling):
+        if left[n] == filling.count(n):
+            available ^= 1 << n
+    near = (1 << (waste + 1)) - 1
+    if available & near & ~1 or any(available >> (n + 1) & near >> 1 for n in filling):
+        return True
+    return any(available >> (a + b) & near for i, a in enumerate(filling) for b in filling[i + 1 :])
+
+
+def fillings(room: int, left: np.ndarray) -> Iterator[list[int] | None]:
+    """All undominated sets of lengths that fit into ``room``, those with the least waste first; None for each other one."""
+    first = complete(room, left)
+    yield first
+    sizes, shorter, sums = _reachable(room, left)
+    available = sum(1 << n for n in np.flatnonzero(left).tolist())
+    for fill in range(sums.bit_length() - 1, -1, -1):
+        if not sums >> fill & 1:
+            continue
+        open_: list[tuple[int, int, list[int]]] = [(len(sizes), fill, [])]
+        while open_:
+            at, rest, chosen = open_.pop()
+            if not rest:
+                yield None if chosen == first or _dominated(chosen, room - fill, left, available) else chosen
+            elif at:
+                n = sizes[at - 1]
+                for copies in range(min(int(left[n]), rest // n) + 1):
+                    if shorter[at - 1] >> (rest - copies * n) & 1:
+                        open_.append((at - 1, rest - copies * n, chosen + [n] * copies))
+
+
+def best_fit(left: np.ndarray, capacity: int) -> list[list[int]]:
+    """Put each piece, long ones first, into the fullest sequence with room for it."""
+    rooms: list[list[list[int]]] = [[] for _ in range(capacity + 1)]
+    used, packed = 0, []  # bit k of ``used`` is set where a sequence has room for k
+    for n in np.repeat(np.arange(len(left)), left)[::-1].tolist():
+        enough = used >> n
+        if enough:
+            room = n + (enough & -enough).bit_length() - 1
+            sequence = rooms[room].pop()
+            used ^= 0 if rooms[room] else 1 << room
+        else:
+            room, sequence = capacity, []
+            packed.append(sequence)
+        sequence.append(n)
+        rooms[room - n].append(sequence)
+        used |= 1 << (room - n)
+    return packed
+
+
+def fewest_sequences(left: np.ndarray, capacity: int) -> list[list[int]]:
+    """Pack ``left[n]`` pieces of each length n into as few sequences as the search finds."""
+    left = left.copy()
+    best = best_fit(left, capacity)
+    total, steps = int(left @ np.arange(len(left))), max(10_000, STEPS * int(left.sum()))
+
+    def least() -> int:
+        return max(-(-total // capacity), int(left[capacity // 2 + 1 :].sum()))
+
+    bound = least()
+    levels: list[tuple[int, Iterator[list[int] | None], list[int]]] = []
+    while len(best) > bound:
+        if not total:
+            best = [[longest, *filling] for longest, _, filling in levels]
+            if len(best) == bound:
+                break
+        elif len(levels) + least() < len(best):
+            longest = int(np.flatnonzero(left)[-1])
+            left[longest] -= 1
+            total -= longest
+            levels.append((longest, fillings(capacity - longest, left), []))
+        # Take the next filling of the last sequence, or of one before if it has no other.
+        while levels:
+            longest, more, filling = levels.pop()
+            np.add.at(left, np.array(filling, int), 1)
+            total += sum(filling)
+            for following in more:
+                steps -= 1
+                if following is not None or steps <= 0:
+                    break
+            else:
+                following = None
+            if following is not None and steps > 0:
+                np.subtract.at(left, np.array(following, int), 1)
+                total -= sum(following)
+                levels.append((longest, more, following))
+                break
+            left[longest] += 1
+            total += longest
+        else:
+            break
+    return best
+
+
 def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndarray, np.ndarray]:
     """Sequence number and offset of each piece of one group."""
     order = np.argsort(lengths, kind="stable")
@@ -94,19 +199,13 @@ def pack_lengths(lengths: np.ndarray, capacity: int = CAPACITY) -> tuple[np.ndar
     next_of = np.cumsum(left) - left  # where the pieces of each length begin in ``order``
     sequence = np.empty(len(lengths), np.int64)
     offset = np.empty(len(lengths), np.int64)
-    number = 0
-    for longest in range(capacity, 0, -1):
-        while left[longest]:
-            left[longest] -= 1
-            filling = [longest, *complete(capacity - longest, left)] if longest < capacity else [longest]
-            at = 0
-            for k, n in enumerate(filling):
-                left[n] -= k > 0
-                piece = order[next_of[n]]
-                next_of[n] += 1
-                sequence[piece], offset[piece] = number, at
-                at += n
-            number += 1
+    for number, filling in enumerate(fewest_sequences(left, capacity)):
+        at = 0
+        for n in filling:
+            piece = order[next_of[n]]
+            next_of[n] += 1
+            sequence[piece], offset[piece] = number, at
+            at += n
     return sequence, offset
 
 

@@ -2,7 +2,7 @@
 
 The features of a text are rates over its words: words of a fixed insult lexicon,
 words and word beginnings that mark toxic training texts, second-person words,
-words in capitals, exclamation and other punctuation, and words disguised with
+insults near second-person words, words in capitals, exclamation and other punctuation, and words disguised with
 digits or symbols. Word beginnings catch inflected forms, which matters for
 languages the fixed lexicon does not cover.
 
@@ -37,6 +37,7 @@ STEMS = (4, 5, 6)
 # Log-likelihood ratio above which a word or beginning counts as a mark of toxic texts.
 MARK_RATIO = 16.0
 CUTOFF = 0.3
+NEAR = 4
 
 INSULTS = frozenset(
     "idiot idiots moron morons stupid loser losers scum trash pathetic worthless disgusting clown clowns dumb fool fools imbecile jerk "
@@ -80,6 +81,16 @@ def find_marks(labelled: DataFrame) -> set[str]:
     return {r["form"] for r in marks.collect()} - {"", "~"}
 
 
+def _near(insults: np.ndarray, addressed: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """For every word whether it is an insult with a second-person word among the ``NEAR`` words to either side in its text."""
+    before = np.concatenate([[0], np.cumsum(addressed)])
+    at = np.flatnonzero(insults)
+    text = np.searchsorted(begins, at, "right") - 1
+    found = np.zeros(len(insults), bool)
+    found[at] = before[np.minimum(at + NEAR + 1, begins[text + 1])] > before[np.maximum(at - NEAR, begins[text])]
+    return found
+
+
 def text_features(docs: DataFrame, marks: set[str]) -> DataFrame:
     """Dense features of every text: (doc_id, features array)."""
 
@@ -105,7 +116,8 @@ def text_features(docs: DataFrame, marks: set[str]) -> DataFrame:
             sums = sum_by_text(table[index], begins)
             n = sums[:, :1]
             rates = sums[:, 1:] / np.maximum(n, 1)
-            features = np.hstack([np.log1p(n), rates, np.log1p(sums[:, 1:3])])
+            aimed = sum_by_text(_near(table[index, 1:3].any(axis=1), table[index, 4] > 0, begins)[:, None], begins)
+            features = np.hstack([np.log1p(n), rates, np.log1p(sums[:, 1:3]), aimed / np.maximum(n, 1), np.log1p(aimed)])
             lists = pa.ListArray.from_arrays(pa.array(np.arange(len(features) + 1) * features.shape[1], pa.int32()), pa.array(features.reshape(-1)))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists], ["doc_id", "features"])
 
@@ -130,7 +142,7 @@ def score_toxicity(spark: SparkSession, docs: DataFrame, labels: DataFrame) -> D
         scored = scored.withColumn("score", F.lit(seen[0] if seen else 0.0))
     else:
         trees = GBTClassifier(featuresCol="features", labelCol="label", maxIter=20, maxDepth=3, stepSize=0.2, seed=3)
-        fitting, checking = known.where("part >= 0.25 and part < 0.8"), known.where("part < 0.02 or part >= 0.8")
+        fitting, checking = known.where("part >= 0.25 and part < 0.8"), known.where("part >= 0.8")
         model = trees.fit(fitting if fitting.select("label").distinct().count() == 2 else known)
         raw = F.get(vector_to_array("probability"), F.lit(1))
         calibration = IsotonicRegression(featuresCol="raw", labelCol="label", predictionCol="score")
