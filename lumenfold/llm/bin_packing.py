@@ -35,14 +35,21 @@ CAPACITY = 2048
 GROUP = 8192
 STEPS = 4
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+ID_SCHEMA = "row long, ids binary"
 
 
-def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize whole texts and cut those longer than ``capacity``: one row per piece, without the ids."""
+def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False) -> DataFrame:
+    """Tokenize whole texts and cut those longer than ``capacity``: one row per piece.
+
+    ``with_ids`` adds the piece's ids as little-endian 32-bit numbers, and a number that the pieces of one row of ``docs``
+    share, since a document may come several times.
+    """
     definition = tokenizer_json(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = worker_encoder(definition)
+        from pyspark import TaskContext
+
+        encoder, before = worker_encoder(definition), TaskContext.get().partitionId() << 32
         for batch in small_batches(batches):
             ids, edges = encoder.encode(batch.column("text"))
             joined = np.insert(ids, edges[1:], end_id).astype("<u4")
@@ -56,9 +63,14 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
             begin = first[row] + start
             sums = [zlib.crc32(joined[a : a + n]) for a, n in zip(begin.tolist(), length.tolist(), strict=True)]
             columns = [batch.column("doc_id").take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+            if with_ids:
+                buffers = [None, pa.py_buffer((4 * np.append(begin, len(joined))).astype(np.int32)), pa.py_buffer(joined)]
+                columns += [pa.array(before + row), pa.Array.from_buffers(pa.binary(), len(row), buffers)]
+                before += len(sizes)
+            yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in schema.split(", ")])
 
-    return docs.select("doc_id", "text").mapInArrow(cut, PIECE_SCHEMA)
+    schema = f"{PIECE_SCHEMA}, {ID_SCHEMA}" if with_ids else PIECE_SCHEMA
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 def _reachable(room: int, left: np.ndarray) -> tuple[list[int], list[int], int]:
@@ -225,6 +237,21 @@ def pack_pieces(spark: SparkSession, pieces: DataFrame, capacity: int = CAPACITY
     return dealt.groupBy("group").applyInPandas(pack, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY) -> DataFrame:
-    """Pack the texts of ``docs`` (doc_id, text): one row per piece with its place in a sequence."""
-    return pack_pieces(spark, cut_documents(docs, tokenizer, end_id, capacity), capacity)
+def pack_documents(
+    spark: SparkSession, docs: DataFrame, tokenizer: str, end_id: int, capacity: int = CAPACITY, with_ids: bool = False
+) -> DataFrame:
+    """Pack the texts of ``docs`` (doc_id, text): one row per piece with its place in a sequence, and its ids if wanted."""
+    return pack_pieces(spark, cut_documents(docs, tokenizer, end_id, capacity, with_ids), capacity)
+
+
+def read_sequences(packed: DataFrame) -> DataFrame:
+    """The ids of every sequence, from pieces packed with their ids: sequence_id, ids array<int>."""
+
+    @F.arrow_udf("array<int>")
+    def numbers(pieces: pa.Array) -> pa.Array:
+        data = [b"".join(p["ids"] for p in own) for own in pieces.to_pylist()]
+        ends = np.cumsum([0, *map(len, data)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(data), "<i4")))
+
+    pieces = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("pieces"))
+    return pieces.select("sequence_id", numbers("pieces").alias("ids"))
