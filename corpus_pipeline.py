@@ -55,8 +55,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize the mix and give every document its place in a training sequence."""
-    return bin_packing.pack_documents(spark, docs, WORD_TOKENIZER, 0)
+    """Tokenize the mix and give every document its place in a training sequence, with its ids.
+
+    ``bin_packing.read_sequences`` puts the ids of each sequence together.
+    """
+    return bin_packing.pack_documents(spark, docs, WORD_TOKENIZER, 0, with_ids=True)
 
 
 STAGES = [
