@@ -33,6 +33,7 @@ from lumenfold.llm.word_arrays import small_batches
 
 CAPACITY = 2048
 GROUP = 8192
+BATCH_BYTES = 3 << 19
 STEPS = 4
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 ID_SCHEMA = "row long, ids binary"
@@ -50,7 +51,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         from pyspark import TaskContext
 
         encoder, before = worker_encoder(definition), TaskContext.get().partitionId() << 32
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, limit=BATCH_BYTES):
             ids, edges = encoder.encode(batch.column("text"))
             joined = np.insert(ids, edges[1:], end_id).astype("<u4")
             first = (edges + np.arange(len(edges)))[:-1]

@@ -102,7 +102,9 @@ class BatchEncoder:
         begin = self._ends[slots]
         sizes = self._ends[slots + 1] - begin
         ends = np.cumsum(sizes)
-        ids = self._ids[np.repeat(begin - (ends - sizes), sizes) + np.arange(ends[-1])]
+        at = np.repeat(begin - (ends - sizes), sizes)
+        at += np.arange(len(at))
+        ids = self._ids[at]
         before = np.concatenate([[0], ends])
         return ids, before[np.searchsorted(starts, bounds)]
 
