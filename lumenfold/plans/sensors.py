@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
+from lumenfold.functions.hashing import md5_uniform
 from lumenfold.operators import isolation_forest as iforest
+from lumenfold.operators import least_squares as ols
 from lumenfold.operators import timeseries as ts
 from lumenfold.operators.arima_order import arima_order_by_unit
 from lumenfold.operators.quantiles import exact_percentiles
@@ -46,6 +48,8 @@ FOREST_SAMPLES = 256
 CONTAMINATION = 0.1
 # Readings that arrive more than this many hours after their event time are late.
 LATE_AFTER_HOURS = 6
+WEAR_FOLDS = 5
+WEAR_SEED = 42
 CLEAN_COLUMNS = ["unit", "cycle", "ts", "accepted_at"] + SENSOR_COLUMNS
 
 
@@ -459,6 +463,75 @@ def fleet_anomaly_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return episodes
 
 
+def anomalies_by_life_tenth(scores: DataFrame) -> DataFrame:
+    """Windows and anomalous ones in each tenth of their machines' lives, from (unit, pos, score).
+
+    A unit's newest window ends at its last reading, so the windows alone tell how many readings a unit has.
+    """
+    lives = scores.groupBy("unit").agg((F.max("pos") + 1).alias("readings"))
+    tenth = F.expr("CAST((10 * (pos + 1) + readings - 1) DIV readings AS INT)").alias("life_tenth")
+    counts = scores.join(lives, "unit").groupBy(tenth).agg(F.count(F.lit(1)).alias("windows"), F.count_if(F.col("score") < 0).alias("anomalous_windows"))
+    tenths = scores.sparkSession.range(1, 11).select(F.col("id").cast("int").alias("life_tenth"))
+    found = tenths.join(counts, "life_tenth", "left").fillna(0, ["windows", "anomalous_windows"])
+    return found.withColumn("anomalous_share", F.when(F.col("windows") > 0, F.col("anomalous_windows") / F.col("windows")))
+
+
+def anomaly_alert_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of anomalous windows in each tenth of a machine's life, to see whether the scores warn before a failure."""
+    return anomalies_by_life_tenth(fleet_forest(spark, data_dir, "anomaly_alert_timing").scores)
+
+
+# ---------------------------------------------------------------------------
+# Wear of machines
+
+
+def life_used(clean: DataFrame) -> DataFrame:
+    """Readings with ``actual``, the share of its life a unit has used, and ``fold``, the same for all readings of a unit.
+
+    A unit's last cycle counts as the end of its life.
+    """
+    lives = clean.groupBy("unit").agg(F.max("cycle").alias("last_cycle"))
+    fold = (F.floor(md5_uniform(WEAR_SEED, F.col("unit")) * WEAR_FOLDS) + 1).cast("int")
+    return clean.join(lives, "unit").select(*clean.columns, fold.alias("fold"), (F.col("cycle") / F.col("last_cycle")).alias("actual"))
+
+
+def unit_wear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of its life a machine has used, predicted from its sensors by a model of other machines.
+
+    Units are dealt into folds, and each fold is predicted by a least-squares model of the others. A missing value counts
+    as its training mean. The models are saved: per fold, each predictor's mean and coefficient, and the target's mean.
+    """
+    root = new_output_dir(spark, "unit_wear_model")
+    rows = life_used(clean_readings(spark, data_dir).select(*KEY, *SENSOR_COLUMNS))
+    rows = spark.read.schema(rows.schema).parquet(write_parquet(rows, f"{root}/readings"))
+    models = ols.fit_leaving_out(rows, SENSOR_COLUMNS, "actual", "fold")
+    terms = [(fold, *term) for fold, m in models.items() for term in [("actual", m.target_mean, None), *zip(m.predictors, m.means, m.coefficients)]]
+    write_parquet(spark.createDataFrame(terms, "fold int, term string, mean double, coefficient double"), f"{root}/models")
+    predicted = rows.select(*KEY, "fold", "actual", ols.predict_grouped(models, "fold").alias("predicted"))
+    within = F.when(F.col("predicted") < 0, 0.0).when(F.col("predicted") > 1, 1.0).otherwise(F.col("predicted"))
+    return predicted.withColumn("predicted", within)
+
+
+def unit_sensor_shift(spark: SparkSession, data_dir: str, recent: int = SEQUENCE_LENGTH) -> DataFrame:
+    """How far each sensor's newest readings lie from the unit's earlier ones, in standard deviations of the earlier ones."""
+    sensors = [c for c in SENSOR_COLUMNS if c.startswith("sensor")]
+    path = write_parquet(clean_readings(spark, data_dir, sensors), new_output_dir(spark, "unit_sensor_shift"))
+    clean = spark.read.parquet(path)
+    sizes = clean.groupBy("unit").agg(F.count(F.lit(1)).alias("readings"))
+    placed = with_positions(clean, ["unit"], ["cycle", "ts"]).join(sizes, "unit")
+    named = F.array(*[F.struct(F.lit(c).alias("sensor"), F.col(c).alias("value")) for c in sensors])
+    values = placed.select("unit", (F.col("pos") >= F.col("readings") - recent).alias("is_recent"), F.inline(named))
+    earlier = F.when(~F.col("is_recent"), F.col("value"))
+    moments = values.groupBy("unit", "sensor").agg(
+        F.avg(F.when(F.col("is_recent"), F.col("value"))).alias("recent_mean"),
+        F.avg(earlier).alias("earlier_mean"),
+        F.stddev_samp(earlier).alias("deviation"),
+        (F.min(earlier) < F.max(earlier)).alias("varies"),
+    )
+    shift = F.when(F.col("varies"), (F.col("recent_mean") - F.col("earlier_mean")) / F.col("deviation"))
+    return moments.select("unit", "sensor", "recent_mean", "earlier_mean", shift.alias("shift"))
+
+
 @dataclass
 class FleetModels:
     forest: ForestModel

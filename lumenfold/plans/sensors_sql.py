@@ -116,3 +116,25 @@ ranked_points AS (
 )
 SELECT unit, position, cycle, ts, value FROM ranked_points WHERE position <= 50
 """
+
+UNIT_SENSOR_SHIFT_SQL = f"""
+WITH clean AS ({SENSOR_INGEST_SQL}),
+dated AS (
+  SELECT *, row_number() OVER (PARTITION BY unit ORDER BY cycle DESC, ts DESC) <= 50 AS is_recent FROM clean
+),
+readings AS (
+  SELECT unit, is_recent, sensor, value
+  FROM dated UNPIVOT INCLUDE NULLS (value FOR sensor IN ({", ".join(f"sensor{i}" for i in range(1, 22))}))
+),
+moments AS (
+  SELECT unit, sensor,
+    avg(value) FILTER (is_recent) AS recent_mean,
+    avg(value) FILTER (NOT is_recent) AS earlier_mean,
+    stddev_samp(value) FILTER (NOT is_recent) AS deviation,
+    min(value) FILTER (NOT is_recent) < max(value) FILTER (NOT is_recent) AS varies
+  FROM readings GROUP BY unit, sensor
+)
+SELECT unit, sensor, recent_mean, earlier_mean,
+  CASE WHEN varies THEN (recent_mean - earlier_mean) / deviation END AS shift
+FROM moments
+"""

@@ -11,7 +11,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumenfold.functions.hashing import md5_uniform
@@ -35,6 +35,8 @@ from lumenfold.sources.tables import read_table
 DEFAULT_SEED = 42
 TEST_FRACTION = 0.2
 SAMPLE_SIZE = 5
+# A day is compared with this many calendar days before it.
+SURGE_DAYS = 28
 # Words share this many hashed features, so the sentiment model needs no vocabulary.
 SENTIMENT_FEATURES = 1 << 20
 
@@ -168,6 +170,40 @@ def complaint_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     return marking_terms(counts, "topic").withColumnsRenamed({"marked": "negative_posts", "other": "other_posts"})
 
 
+def complainers_by_day(scored: DataFrame) -> DataFrame:
+    """Per topic and UTC day with posts, how many authors complained, from (topic, author_id, posted_at, label)."""
+    day = F.to_date(F.to_utc_timestamp("posted_at", F.current_timezone())).alias("day")
+    authors = scored.where("posted_at is not null").groupBy("topic", day, "author_id").agg(F.max(F.col("label") == "Negative").alias("complained"))
+    return authors.groupBy("topic", "day").agg(F.count_if(F.col("complained") & F.col("author_id").isNotNull()).alias("complainers"))
+
+
+def surges_of(daily: DataFrame) -> DataFrame:
+    """Mark days on which a topic's complainers exceed the mean of the days before by three standard deviations.
+
+    Days without posts count as days without complaints. The table's first days have too short a past and get no verdict.
+    """
+    past = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(-SURGE_DAYS, -1)
+    now = F.col("complainers").cast("double")
+    first_day = daily.agg(F.min("day")).first()[0]
+    compared = daily.select("topic", "day", "complainers", *[F.coalesce(F.sum(x).over(past), F.lit(0.0)).alias(name) for name, x in (("total", now), ("squares", now * now))])
+    # Both sides are multiplied by the number of days, so whole numbers are compared and ties are exact.
+    excess = SURGE_DAYS * now - F.col("total")
+    surge = (excess > 0) & (excess * excess > 9 * (SURGE_DAYS * F.col("squares") - F.col("total") * F.col("total")))
+    judged = F.col("day") >= F.date_add(F.lit(first_day).cast("date"), SURGE_DAYS)
+    return compared.select("topic", "day", "complainers", F.when(judged, F.col("total") / SURGE_DAYS).alias("usual"), F.when(judged, surge).alias("is_surge"))
+
+
+def complaint_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complaining authors per topic and day, and whether they far exceed the four weeks before; surges go to an alert table."""
+    root = new_output_dir(spark, "complaint_surges")
+    posts = posts_table(spark, data_dir).select("topic", "author_id", "posted_at", "text")
+    daily = complainers_by_day(scored_posts(posts, lexicon_table(spark, data_dir)))
+    surges = surges_of(spark.read.schema(daily.schema).parquet(write_parquet(daily, f"{root}/daily")))
+    surges = spark.read.schema(surges.schema).parquet(write_parquet(surges, f"{root}/surges"))
+    write_parquet(surges.where("is_surge"), f"{root}/alerts")
+    return surges
+
+
 def post_word_frequencies(spark: SparkSession, data_dir: str, stop_words=STOP_WORDS) -> DataFrame:
     """Top 200 words of all posts, plurals folded, weighted relative to the most frequent."""
     return word_frequencies(posts_table(spark, data_dir), "text", stop_words)

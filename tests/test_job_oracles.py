@@ -16,6 +16,7 @@ JOBS = [
     (sensors.sensor_describe, sensors_sql.SENSOR_DESCRIBE_SQL),
     (sensors.sensor_windows, sensors_sql.SENSOR_WINDOWS_SQL),
     (sensors.latest_window_per_unit, sensors_sql.LATEST_WINDOW_PER_UNIT_SQL),
+    (sensors.unit_sensor_shift, sensors_sql.UNIT_SENSOR_SHIFT_SQL),
     (streams.sensor_stream_ingest, sensors_sql.SENSOR_STREAM_INGEST_SQL),
     (streams.recent_points_stream, sensors_sql.RECENT_POINTS_STREAM_SQL),
     (text.post_sample, text_sql.POST_SAMPLE_SQL),
