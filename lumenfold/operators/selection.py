@@ -1,10 +1,10 @@
 """Budgeted 0/1 selection per group by local search (annealing and tabu search).
 
 Each group's items are gathered into one row (a selection problem needs all of
-its items), the rows are multiplied by run number and parameter value, spread
-over tasks by (group, run), and solved in Arrow batches.  Runs are seeded from
-(seed, group, run), so every record is reproducible and independent of the
-partitioning.
+its items), the rows are spread over tasks by group, and every run of a group is
+solved where its items are, so items are never copied for each run.  Runs are
+seeded from (seed, group, run), so every record is reproducible and independent
+of the partitioning.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import time
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,10 @@ RUN_SCHEMA = (
     "store_id long, run int, param_value double, chosen array<long>, total_weight long, value long, "
     "seconds double, trace array<long>"
 )
+# Run records that a task holds before it hands them on.
+RECORDS_AT_ONCE = 1000
+# Tasks per core for the searches: their input is small, their work is not.
+TASKS_PER_CORE = 4
 
 
 def _start(rng: np.random.Generator, n: int) -> np.ndarray:
@@ -48,31 +53,36 @@ def anneal(
 ):
     """Simulated annealing over single-item flips; returns (best selection mask, trace)."""
     n = len(weights)
-    cur = _start(rng, n)
-    cur_w = int(weights @ cur)
-    cur_v = int(values @ cur)
-    cur_f = cur_v if cur_w <= capacity else 0
-    best = cur.copy() if cur_w <= capacity else np.zeros(n, dtype=np.int8)
-    best_f = cur_f if cur_w <= capacity else 0
+    start = _start(rng, n)
+    cur_w = int(weights @ start)
+    cur_v = int(values @ start)
+    cur_f = best_f = cur_v if cur_w <= capacity else 0
+    # Plain numbers are much faster than array elements in a loop of single steps.
+    w, v, signs = weights.tolist(), values.tolist(), (1 - 2 * start).tolist()
+    flips: list[int] = []
+    best_flips = 0 if cur_w <= capacity else None
     temperature = initial_temperature
     trace = []
     for _ in range(max_iterations):
         if n == 0:
             break
         i = int(rng.integers(n))
-        sign = 1 - 2 * int(cur[i])
-        nw, nv = cur_w + sign * int(weights[i]), cur_v + sign * int(values[i])
+        nw, nv = cur_w + signs[i] * w[i], cur_v + signs[i] * v[i]
         nf = nv if nw <= capacity else 0
         if nf > cur_f or rng.random() < math.exp((nf - cur_f) / temperature):
-            cur[i] ^= 1
+            signs[i] = -signs[i]
+            flips.append(i)
             cur_w, cur_v, cur_f = nw, nv, nf
             if cur_w <= capacity and cur_f > best_f:
-                best, best_f = cur.copy(), cur_f
+                best_flips, best_f = len(flips), cur_f
         temperature *= cooling_rate
         trace.append(best_f)
         if temperature < MIN_TEMPERATURE:
             break
-    return best, trace
+    if best_flips is None:
+        return np.zeros(n, dtype=np.int8), trace
+    flipped = np.bincount(np.array(flips[:best_flips], dtype=np.int64), minlength=n) % 2
+    return start ^ flipped.astype(np.int8), trace
 
 
 def tabu_search(
@@ -85,47 +95,66 @@ def tabu_search(
     patience: int = TABU_PATIENCE,
 ):
     """Best non-tabu single flip per step (aspiration when it beats the best); returns (best mask, trace)."""
+    start = _start(rng, len(weights))
+    return tabu_searches(weights, values, capacity, start[None], np.array([tabu_size]), max_iterations, patience)[0]
+
+
+def tabu_searches(
+    weights: np.ndarray,
+    values: np.ndarray,
+    capacity: int,
+    starts: np.ndarray,
+    tabu_sizes: np.ndarray,
+    max_iterations: int = MAX_ITERATIONS,
+    patience: int = TABU_PATIENCE,
+) -> list[tuple[np.ndarray, list[int]]]:
+    """One tabu search per row of ``starts``, all moved on together; a search's result doesn't depend on the others."""
     n = len(weights)
-    cur = _start(rng, n)
-    cur_w = int(weights @ cur)
-    cur_v = int(values @ cur)
-    best = cur.copy() if cur_w <= capacity else np.zeros(n, dtype=np.int8)
-    best_f = cur_v if cur_w <= capacity else 0
-    tabu: list[int] = []
-    trace = []
-    stale = 0
-    w64, v64 = weights.astype(np.int64), values.astype(np.int64)
-    for _ in range(max_iterations):
-        if n == 0:
-            break
-        sign = 1 - 2 * cur.astype(np.int64)
-        nw = cur_w + sign * w64
-        nv = cur_v + sign * v64
-        fit = np.where(nw <= capacity, nv, 0)
-        allowed = np.ones(n, dtype=bool)
-        if tabu:
-            allowed[tabu] = False
-        allowed |= fit > best_f
-        if not allowed.any():
-            break
+    best = starts.copy()
+    best[starts @ weights > capacity] = 0
+    traces: list[list[int]] = [[] for _ in starts]
+    if n == 0:
+        return list(zip(best, traces))
+    running = np.arange(len(starts))
+    cur = starts.copy()
+    sign = 1 - 2 * cur.astype(np.int64)
+    # What flipping each item adds, and the step of its last flip: it is tabu for the next ``tabu_size`` steps.
+    add_w, add_v = sign * weights.astype(np.int64), sign * values.astype(np.int64)
+    flipped = np.full(cur.shape, np.iinfo(np.int64).min)
+    cur_w, cur_v = starts @ weights.astype(np.int64), starts @ values.astype(np.int64)
+    best_f = np.where(cur_w <= capacity, cur_v, 0)
+    stale = np.zeros(len(starts), dtype=np.int64)
+    lowest, highest = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+    for step in range(max_iterations):
+        nw = cur_w[:, None] + add_w
+        fit = np.where(nw <= capacity, cur_v[:, None] + add_v, 0)
+        allowed = (flipped < step - tabu_sizes[:, None]) | (fit > best_f[:, None])
+        stuck = ~allowed.any(axis=1)
         # Among equally good flips (all are worth 0 while every one is overweight) take the one with the least excess.
-        best_flips = allowed & (fit == fit[allowed].max())
-        i = int(np.argmin(np.where(best_flips, np.maximum(nw - capacity, 0), np.iinfo(np.int64).max)))
-        lighter = capacity < cur_w and nw[i] < cur_w
-        cur[i] ^= 1
-        cur_w, cur_v = int(nw[i]), int(nv[i])
-        tabu.append(i)
-        if len(tabu) > tabu_size:
-            tabu.pop(0)
-        if cur_w <= capacity and cur_v > best_f:
-            best, best_f = cur.copy(), cur_v
-            stale = 0
-        elif not lighter:  # shedding excess weight is progress too
-            stale += 1
-        trace.append(best_f)
-        if stale >= patience:
+        worth = np.where(allowed, fit, lowest)
+        best_moves = allowed & (worth == worth.max(axis=1, keepdims=True))
+        chosen = np.argmin(np.where(best_moves, np.maximum(nw - capacity, 0), highest), axis=1)
+        at = np.arange(len(running)), chosen
+        lighter = (capacity < cur_w) & (nw[at] < cur_w)
+        cur_w, cur_v = nw[at], cur_v + add_v[at]
+        cur[at] ^= 1
+        add_w[at] *= -1
+        add_v[at] *= -1
+        flipped[at] = step
+        better = ~stuck & (cur_w <= capacity) & (cur_v > best_f)
+        best[running[better]] = cur[better]
+        best_f = np.where(better, cur_v, best_f)
+        # Shedding excess weight is progress too.
+        stale = np.where(better, 0, stale + ~lighter)
+        for search, value in zip(running[~stuck].tolist(), best_f[~stuck].tolist()):
+            traces[search].append(value)
+        going = ~stuck & (stale < patience)
+        if not going.all():
+            running, cur, add_w, add_v, flipped = running[going], cur[going], add_w[going], add_v[going], flipped[going]
+            cur_w, cur_v, best_f, stale, tabu_sizes = cur_w[going], cur_v[going], best_f[going], stale[going], tabu_sizes[going]
+        if not len(running):
             break
-    return best, trace
+    return list(zip(best, traces))
 
 
 def problems(items: DataFrame, group: str = "store_id") -> DataFrame:
@@ -158,48 +187,47 @@ def solve_runs(
     if stores is not None:
         none = F.array().cast(gathered.schema["items"].dataType)
         gathered = stores.join(gathered.drop("capacity"), "store_id", "left").withColumn("items", F.coalesce("items", none))
-    tasks = gathered.select(
-        "store_id",
-        "items",
-        "capacity",
-        F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run"),
-    ).select("*", F.explode(F.array(*[F.lit(p) for p in params])).alias("param_value"))
-    tasks = tasks.repartition("store_id", "run")
+    tasks = gathered.select("store_id", "capacity", "items.item_id", "items.weight", "items.value")
+    tasks = tasks.repartition(TASKS_PER_CORE * items.sparkSession.sparkContext.defaultParallelism, "store_id")
+    settings = [(run, p) for run in range(1, runs + 1) for p in params]
+
+    def solve_store(store: int, capacity: int, w: np.ndarray, v: np.ndarray):
+        """Each setting's (mask, trace, seconds); tabu searches share their time evenly."""
+        generators = (np.random.default_rng([seed, store, run]) for run, _ in settings)
+        if algorithm == "annealing":
+            for rng, (_, rate) in zip(generators, settings):
+                begin = time.perf_counter()
+                mask, trace = anneal(w, v, capacity, rng, cooling_rate=rate)
+                yield mask, trace, time.perf_counter() - begin
+        else:
+            begin = time.perf_counter()
+            starts = np.array([_start(rng, len(w)) for rng in generators])
+            found = tabu_searches(w, v, capacity, starts, np.array([int(size) for _, size in settings]))
+            seconds = (time.perf_counter() - begin) / len(settings)
+            yield from ((mask, trace, seconds) for mask, trace in found)
+
+    types = [pa.int64(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
+    names = ["store_id", "run", "param_value", "chosen", "total_weight", "value", "seconds", "trace"]
+
+    def records(out: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), types)], names)
 
     def solve(batches):
-        for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                its = row.items
-                ids = np.array([it["item_id"] for it in its], dtype=np.int64)
-                w = np.array([it["weight"] for it in its], dtype=np.int64)
-                v = np.array([it["value"] for it in its], dtype=np.int64)
-                rng = np.random.default_rng([seed, int(row.store_id), int(row.run)])
-                start = time.perf_counter()
-                if algorithm == "annealing":
-                    mask, trace = anneal(w, v, int(row.capacity), rng, cooling_rate=float(row.param_value))
-                else:
-                    mask, trace = tabu_search(w, v, int(row.capacity), rng, tabu_size=int(row.param_value))
-                seconds = time.perf_counter() - start
-                sel = mask.astype(bool)
-                out.append(
-                    (
-                        int(row.store_id),
-                        int(row.run),
-                        float(row.param_value),
-                        ids[sel].tolist(),
-                        int(w[sel].sum()),
-                        int(v[sel].sum()),
-                        seconds,
-                        [int(x) for x in trace] or [0],
-                    )
-                )
-            yield pd.DataFrame(
-                out,
-                columns=["store_id", "run", "param_value", "chosen", "total_weight", "value", "seconds", "trace"],
-            )
-
-    return tasks.mapInPandas(solve, RUN_SCHEMA)
+        out = []
+        for batch in batches:
+            for store, capacity, *lists in zip(*batch.columns):
+                store = store.as_py()
+                ids, w, v = (cells.values.to_numpy().astype(np.int64) for cells in lists)
+                for (run, param), (mask, trace, seconds) in zip(settings, solve_store(store, capacity.as_py(), w, v)):
+                    chosen = mask.astype(bool)
+                    out.append((store, run, param, ids[chosen], int(w[chosen].sum()), int(v[chosen].sum()), seconds, np.array(trace or [0])))
+                    if len(out) == RECORDS_AT_ONCE:
+                        yield records(out)
+                        out = []
+        if out:
+            yield records(out)
+
+    return tasks.mapInArrow(solve, RUN_SCHEMA)
 
 
 def best_value(weights: np.ndarray, values: np.ndarray, capacity: int) -> int:

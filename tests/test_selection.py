@@ -101,3 +101,27 @@ def test_overweight_start_reaches_a_feasible_selection():
     for seed in range(20):
         mask, _ = tabu_search(weights, values, 50, np.random.default_rng(seed))
         assert 0 < int(weights @ mask) <= 50
+
+
+def test_searches_moved_on_together_equal_single_ones():
+    from lumenfold.operators.selection import _start, tabu_search, tabu_searches
+
+    generator = np.random.default_rng(3)
+    weights, values = generator.integers(1, 60, 50), generator.integers(0, 50, 50)
+    sizes = np.array([0, 1, 5, 10, 25])
+    starts = np.array([_start(np.random.default_rng(seed), 50) for seed in range(5)])
+    for seed, (mask, trace) in enumerate(tabu_searches(weights, values, 400, starts, sizes)):
+        alone, alone_trace = tabu_search(weights, values, 400, np.random.default_rng(seed), tabu_size=int(sizes[seed]))
+        assert mask.tolist() == alone.tolist() and trace == alone_trace
+        assert trace[-1] == values @ mask and weights @ mask <= 400
+
+
+def test_items_are_not_copied_for_each_run(spark, capsys):
+    from lumenfold.operators.selection import solve_runs
+
+    # A made-up store of three items.
+    items = spark.createDataFrame([(1, i, 2, 3, 4) for i in range(3)], "store_id long, item_id long, weight int, value int, capacity long")
+    runs = solve_runs(items, "annealing", runs=7, param_values=[0.8, 0.9])
+    runs.explain()
+    assert "Generate" not in capsys.readouterr().out
+    assert sorted((r.run, r.param_value) for r in runs.collect()) == [(run, p) for run in range(1, 8) for p in (0.8, 0.9)]
