@@ -4,13 +4,14 @@ Fitting: every tree draws its own sample of at most ``max_samples`` keys by a
 seeded hash (a filter, no global sort), so features are built for chosen rows
 only; each tree is grown by a grouped pandas function on its bounded sample, and
 the forest comes back as a small node table.  Scoring: the node table, bounded by
-``trees * (2 * max_samples - 1)`` rows, is shipped to every task, which builds and
-scores the windows of one chunk at a time and returns their keys and scores.
+``trees * (2 * max_samples - 1)`` rows, is shipped to every task, which scores the
+windows of many units at a time where their rows lie and returns their keys and scores.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -76,11 +77,12 @@ def draw_samples(
     key = F.concat_ws(":", *[F.col(c).cast("string") for c in key_cols])
     tree_ids = F.sequence(F.lit(0), F.lit(trees - 1))
 
-    def draw(t):
-        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), t, key), 11) / F.lit(float(2**53))
+    def draw(t, k):
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), t, k), 11) / F.lit(float(2**53))
 
-    chosen = F.filter(F.transform(tree_ids, lambda t: F.struct(t.alias("tree"), draw(t).alias("u"))), lambda s: s["u"] < keep)
-    candidates = keys.select("*", F.explode(chosen).alias("s")).select("*", "s.tree", "s.u").drop("s")
+    # As the only element of an array, the key is put together once for a row and not once for each tree.
+    drawn = F.flatten(F.transform(F.array(key), lambda k: F.transform(F.filter(tree_ids, lambda t: draw(t, k) < keep), lambda t: F.struct(t.alias("tree"), draw(t, k).alias("u")))))
+    candidates = keys.select("*", F.explode(drawn).alias("s")).select("*", "s.tree", "s.u").drop("s")
     ranked = candidates.withColumn("r", F.row_number().over(Window.partitionBy("tree").orderBy("u", *key_cols)))
     return ranked.where(F.col("r") <= sample_size).drop("u", "r"), sample_size
 
@@ -110,36 +112,36 @@ def grow_trees(sample: DataFrame, sample_size: int, features_col: str = "feature
 
 
 def forest_arrays(nodes: DataFrame) -> list[tuple]:
-    """The node table as per-tree NumPy arrays (feature, threshold, children, path length at leaves)."""
+    """The node table as per-tree NumPy arrays (feature, threshold, children, path length at leaves) and the tree's depth.
+
+    Children alternate, right before left, and those of a leaf are the leaf itself.
+    """
     table = nodes.orderBy("tree", "node").toPandas()
     forest = []
     for _, t in table.groupby("tree"):
         t = t.sort_values("node")
         leaf_extra = np.array([average_path(s) for s in t["size"]], dtype=float)
-        forest.append(
-            (
-                t["feature"].to_numpy(np.int64),
-                t["threshold"].to_numpy(float),
-                t["left_child"].to_numpy(np.int64),
-                t["right_child"].to_numpy(np.int64),
-                t["depth"].to_numpy(float) + leaf_extra,
-            )
-        )
+        children = t[["right_child", "left_child"]].to_numpy(np.int64)
+        children = np.where(children < 0, np.arange(len(t))[:, None], children).ravel()
+        feature = np.maximum(t["feature"].to_numpy(np.int64), 0)
+        forest.append((feature, t["threshold"].to_numpy(float), children, t["depth"].to_numpy(float) + leaf_extra, int(t["depth"].max())))
     return forest
 
 
 def raw_scores(x: np.ndarray, forest: list[tuple], norm: float) -> np.ndarray:
     """-2^(-mean path length / norm) for every row of ``x``."""
-    total = np.zeros(len(x))
-    for feat, thr, left, right, path in forest:
-        node = np.zeros(len(x), dtype=np.int64)
-        active = left[node] >= 0
-        while active.any():
-            i = np.flatnonzero(active)
-            go_left = x[i, feat[node[i]]] < thr[node[i]]
-            node[i] = np.where(go_left, left[node[i]], right[node[i]])
-            active = left[node] >= 0
-        total += path[node]
+    return scores_at(np.ascontiguousarray(x).ravel(), np.arange(len(x)) * x.shape[1], forest, norm)
+
+
+def scores_at(values: np.ndarray, starts: np.ndarray, forest: list[tuple], norm: float) -> np.ndarray:
+    """The raw score of each run of features that begins at ``starts`` in ``values``; runs may overlap."""
+    total = np.zeros(len(starts))
+    for feature, threshold, children, path, depth in forest:
+        node = np.zeros(len(starts), dtype=np.int64)
+        for _ in range(depth):
+            go_left = values.take(starts + feature.take(node)) < threshold.take(node)
+            node = children.take(2 * node + go_left)
+        total += path.take(node)
     mean_path = total / max(len(forest), 1)
     return -np.power(2.0, -mean_path / norm)
 
@@ -148,21 +150,27 @@ def score_windows(chunks: DataFrame, columns: list[str], length: int, nodes: Dat
     """Score every window of ``length`` consecutive rows: (unit, end_cycle, end_ts, pos, raw), raw in [-1, 0].
 
     ``chunks`` holds (unit, chunk, pos, cycle, ts) and ``columns``, each chunk with the ``length - 1`` rows before it,
-    so every window lies whole in the chunk of its last row. The flattened windows exist only inside the task.
+    so every window lies whole in the chunk of its last row. Tasks read their chunks in order, a batch of rows at a
+    time with the last rows of the batch before it, so neither a small unit nor a large one costs more for each row.
     """
     forest = forest_arrays(nodes)
     norm = average_path(sample_size) or 1.0
 
-    def score(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", ignore_index=True)
-        ends = pdf.iloc[length - 1 :]
-        if len(ends):
-            values = np.nan_to_num(pdf[columns].to_numpy(dtype=float), nan=0.0)
-            windows = np.lib.stride_tricks.sliding_window_view(values, length, axis=0).transpose(0, 2, 1)
-            raw = raw_scores(windows.reshape(len(ends), -1), forest, norm)
-        else:
-            raw = np.empty(0)
-        return pd.DataFrame({"unit": ends["unit"], "end_cycle": ends["cycle"], "end_ts": ends["ts"], "pos": ends["pos"], "raw": raw})
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = None
+        for frame in frames:
+            rows = frame if held is None else pd.concat([held, frame], ignore_index=True)
+            held = rows.iloc[len(rows) - min(len(rows), length - 1) :]
+            unit, chunk = rows["unit"].to_numpy(), rows["chunk"].to_numpy()
+            # A chunk has no gaps: if the row length - 1 places before is of the same chunk, the window is whole.
+            first = np.arange(max(len(rows) - length + 1, 0))
+            last = first + length - 1
+            first = first[(unit[first] == unit[last]) & (chunk[first] == chunk[last])]
+            values = np.nan_to_num(rows[columns].to_numpy(dtype=float), nan=0.0).ravel()
+            ends = rows.iloc[first + length - 1]
+            raw = scores_at(values, first * len(columns), forest, norm)
+            yield pd.DataFrame({"unit": ends["unit"], "end_cycle": ends["cycle"], "end_ts": ends["ts"], "pos": ends["pos"], "raw": raw})
 
     kept = chunks.select("unit", "chunk", "pos", "cycle", "ts", *columns)
-    return kept.groupBy("unit", "chunk").applyInPandas(score, "unit long, end_cycle int, end_ts timestamp, pos long, raw double")
+    ordered = kept.repartition("unit", "chunk").sortWithinPartitions("unit", "chunk", "pos")
+    return ordered.mapInPandas(score, "unit long, end_cycle int, end_ts timestamp, pos long, raw double")

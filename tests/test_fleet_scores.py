@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenfold.operators import isolation_forest as iforest
+from lumenfold.operators.sequences import halo_chunks
 from lumenfold.operators.timeseries import one_step_backtest
 from lumenfold.plans import sensors
 
@@ -99,3 +100,32 @@ def test_chosen_lag_lies_within_the_limit(spark, telemetry):
     assert len(lags) == 3 and (lags["used_lag"] <= lags["max_lag"]).all()
     expected = np.minimum(np.ceil(12 * (lags["n"] / 100) ** 0.25), (lags["n"] - 4) // 2)
     assert pd.Series(expected, dtype="int64").tolist() == lags["max_lag"].tolist()
+
+
+def test_windows_reach_over_batches_of_rows(spark, capsys):
+    rng = np.random.default_rng(5)
+    sizes = {1: 23, 2: 3, 3: 4, 4: 40, 5: 1}
+    # Made-up readings and a made-up tree that splits on a window's fourth and last values.
+    rows = [(u, i, i + 1, *map(float, rng.normal(size=2))) for u, n in sizes.items() for i in range(n)]
+    readings = spark.createDataFrame(rows, "unit long, pos long, cycle int, a double, b double").withColumn("ts", F.timestamp_seconds("cycle"))
+    nodes = [(0, 0, 3, 0.0, 1, 2, 9, 0), (0, 1, -1, 0.0, -1, -1, 4, 1), (0, 2, 7, 0.5, 3, 4, 5, 1), (0, 3, -1, 0.0, -1, -1, 2, 2), (0, 4, -1, 0.0, -1, -1, 3, 2)]
+    forest = spark.createDataFrame(nodes, iforest.NODE_SCHEMA)
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        scores = iforest.score_windows(halo_chunks(readings, halo=3, chunk=10), ["a", "b"], 4, forest, 9)
+        scores.explain()
+        found = {(r["unit"], r["pos"]): r["raw"] for r in scores.collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+    values = {(u, i): (a, b) for u, i, _, a, b in rows}
+
+    def path(unit: int, pos: int) -> float:
+        if values[unit, pos - 2][1] < 0:
+            return 1 + iforest.average_path(4)
+        return 2 + iforest.average_path(2 if values[unit, pos][1] < 0.5 else 3)
+
+    expected = {(u, p): -(2 ** (-path(u, p) / iforest.average_path(9))) for u, n in sizes.items() for p in range(3, n)}
+    assert found == pytest.approx(expected)
+    # Small units share batches instead of being handed to Python one by one.
+    assert "FlatMapGroupsInPandas" not in capsys.readouterr().out
