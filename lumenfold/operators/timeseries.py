@@ -89,6 +89,9 @@ def adf_test(y: np.ndarray) -> tuple[int | None, float | None, float | None]:
 # ---------------------------------------------------------------------------
 # Grouped jobs
 
+# Units whose sums a task of the unit-root test holds at a time.
+SUMS_AT_ONCE = 1000
+
 
 def ordered_signal(clean: DataFrame, signal: str) -> DataFrame:
     """(unit, cycle, ts, value) of the non-null signal readings."""
@@ -129,12 +132,19 @@ def _adf_products(pdf: pd.DataFrame) -> pd.DataFrame:
 
 
 def _add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Sum the arrays of each unit within a task, so that a unit has one row per task at most."""
+    """Sum the arrays of each unit within a task, and hand the sums on whenever there are many units."""
+
+    def handed_on(sums: dict[int, np.ndarray]) -> pd.DataFrame:
+        return pd.DataFrame({"unit": pd.Series(list(sums), dtype="int64"), "products": list(sums.values())})
+
     sums: dict[int, np.ndarray] = {}
     for frame in frames:
         for unit, products in zip(frame["unit"], frame["products"], strict=True):
             sums[unit] = sums[unit] + products if unit in sums else products
-    yield pd.DataFrame({"unit": pd.Series(list(sums), dtype="int64"), "products": list(sums.values())})
+            if len(sums) == SUMS_AT_ONCE:
+                yield handed_on(sums)
+                sums = {}
+    yield handed_on(sums)
 
 
 def _adf_from_sums(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lumenfold.operators import isolation_forest as iforest
+from lumenfold.operators import timeseries
 from lumenfold.operators.sequences import halo_chunks
 from lumenfold.operators.timeseries import one_step_backtest
 from lumenfold.plans import sensors
@@ -129,3 +130,13 @@ def test_windows_reach_over_batches_of_rows(spark, capsys):
     assert found == pytest.approx(expected)
     # Small units share batches instead of being handed to Python one by one.
     assert "FlatMapGroupsInPandas" not in capsys.readouterr().out
+
+
+def test_sums_of_many_units_are_handed_on_in_pieces(monkeypatch):
+    monkeypatch.setattr(timeseries, "SUMS_AT_ONCE", 3)
+    units = [1, 1, 2, 3, 1, 4, 4, 5, 1]
+    frames = [pd.DataFrame({"unit": units[i : i + 2], "products": [np.full(4, float(u)) for u in units[i : i + 2]]}) for i in range(0, 9, 2)]
+    pieces = list(timeseries._add_up(iter(frames)))
+    assert max(map(len, pieces)) <= 3
+    found = pd.concat(pieces).groupby("unit")["products"].sum()
+    assert {u: v.tolist() for u, v in found.items()} == {u: [float(u * units.count(u))] * 4 for u in units}
