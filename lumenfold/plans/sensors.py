@@ -19,7 +19,7 @@ from lumenfold.operators import least_squares as ols
 from lumenfold.operators import timeseries as ts
 from lumenfold.operators.arima_order import arima_order_by_unit
 from lumenfold.operators.quantiles import exact_percentiles
-from lumenfold.operators.sequences import chunk_window, halo_chunks, with_positions
+from lumenfold.operators.sequences import DEFAULT_BUCKET_WIDTH, chunk_window, halo_chunks, with_positions
 from lumenfold.session import new_output_dir
 from lumenfold.sources.files import read_json_lines, read_whitespace_rows, write_json_lines, write_parquet
 from lumenfold.sources.tables import SENSOR_COLUMNS, read_table
@@ -57,28 +57,40 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_readings")
 
 
-def latest_arrivals(log: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def latest_arrivals(log: DataFrame, columns: list[str] | None = None, keep: list[str] | None = None) -> DataFrame:
     """One row per (unit, cycle, ts): the latest arrival, with NaN turned into NULL.
 
-    ``columns`` limits the measurements carried (all by default); the latest
-    arrival is chosen by ``received_at`` alone, so the kept row is the same and
-    the Parquet scan reads only the columns asked for.
+    ``columns`` limits the measurements carried (all by default). Each one is
+    taken from the latest arrival on its own, so measurements that a job doesn't
+    use are neither read nor shuffled. ``keep`` names columns that follow from the key.
     """
     columns = SENSOR_COLUMNS if columns is None else list(columns)
-    latest = log.groupBy(*KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in ["received_at"] + columns]), F.col("received_at")).alias("r")
-    )
-    return latest.select(
-        *KEY,
-        F.col("r.received_at").alias("accepted_at"),
-        *[F.when(F.isnan(F.col(f"r.{c}")), F.lit(None).cast("double")).otherwise(F.col(f"r.{c}")).alias(c) for c in columns],
-    )
+    key = [*KEY, *(keep or [])]
+    latest = log.groupBy(*key).agg(F.max("received_at").alias("accepted_at"), *[F.max_by(c, "received_at").alias(c) for c in columns])
+    return latest.select(*key, "accepted_at", *[F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(F.col(c)).alias(c) for c in columns])
 
 
 def clean_readings(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
     return latest_arrivals(readings(spark, data_dir), columns)
 
 
+def model_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean readings with the model's features and ``stretch``, the part of its unit's cycles that a reading lies in.
+
+    The log is laid out by unit and stretch once, which serves both the choice of the latest arrivals and their numbering.
+    """
+    stretch = F.floor(F.col("cycle") / DEFAULT_BUCKET_WIDTH)
+    log = readings(spark, data_dir).select(*KEY, "received_at", *[f for f in MODEL_FEATURES if f not in KEY], stretch.alias("stretch"))
+    return latest_arrivals(log.repartition("unit", "stretch"), [f for f in MODEL_FEATURES if f not in KEY], ["stretch"])
+
+
+def in_order(clean: DataFrame) -> DataFrame:
+    """``clean`` with each reading's position in its unit; uses up the ``stretch`` of :func:`model_readings` if there is one."""
+    if "stretch" in clean.columns:
+        return with_positions(clean, ["unit"], ["cycle", "ts"], F.col("stretch")).drop("stretch")
+    return with_positions(clean, ["unit"], ["cycle", "ts"])
+
+
 @dataclass
 class SensorIngestResult:
     path: str
@@ -225,8 +237,8 @@ def windows_of(z: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
     ``length - 1`` rows copied into each chunk, so no task holds a whole unit.
     """
     row = F.array(*[F.col(f"z_{f}") for f in MODEL_FEATURES])
-    staged = z.select("unit", "cycle", "ts", row.alias("row"))
-    chunks = halo_chunks(with_positions(staged, ["unit"], ["cycle", "ts"]), halo=length - 1)
+    staged = z.select("unit", "cycle", "ts", row.alias("row"), *[c for c in z.columns if c == "stretch"])
+    chunks = halo_chunks(in_order(staged), halo=length - 1)
     frame = chunk_window(["unit"]).rowsBetween(1 - length, Window.currentRow)
     return (
         chunks.select(
@@ -244,7 +256,7 @@ def windows_of(z: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
 
 def sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every full window of 50 standardised readings per unit (550 values, time-major)."""
-    return windows_of(standardized(clean_readings(spark, data_dir)))
+    return windows_of(standardized(model_readings(spark, data_dir), keep=["stretch"]))
 
 
 def latest_windows_of(z: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -363,7 +375,7 @@ class ForestModel:
 def placed_readings(spark: SparkSession, clean: DataFrame, root: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """Save the model's columns of ``clean`` once, with each reading's position in its unit."""
     columns = [c for c in dict.fromkeys([*MODEL_FEATURES, signal]) if c not in KEY]
-    placed = with_positions(clean.select(*KEY, *columns), ["unit"], ["cycle", "ts"])
+    placed = in_order(clean.select(*KEY, *columns, *[c for c in clean.columns if c == "stretch"]))
     return spark.read.parquet(write_parquet(placed, f"{root}/readings"))
 
 
@@ -405,8 +417,7 @@ def load_forest(spark: SparkSession, root: str) -> ForestModel:
 
 def fleet_forest(spark: SparkSession, data_dir: str, name: str) -> ForestModel:
     root = new_output_dir(spark, name)
-    clean = clean_readings(spark, data_dir, [f for f in MODEL_FEATURES if f not in KEY])
-    return fit_forest(spark, placed_readings(spark, clean, root), root)
+    return fit_forest(spark, placed_readings(spark, model_readings(spark, data_dir), root), root)
 
 
 def fleet_isolation_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -562,7 +573,7 @@ def fleet_health_of(spark: SparkSession, clean: DataFrame, root: str, signal: st
 def fleet_health(spark: SparkSession, data_dir: str, signal: str = DEFAULT_SIGNAL) -> DataFrame:
     """One row per unit: next-step forecast and the anomaly score of its newest window."""
     root = new_output_dir(spark, "fleet_health")
-    health = fleet_health_of(spark, clean_readings(spark, data_dir), root, signal)
+    health = fleet_health_of(spark, model_readings(spark, data_dir) if signal in MODEL_FEATURES else clean_readings(spark, data_dir), root, signal)
     path = write_parquet(health, f"{root}/health")
     return spark.read.parquet(path)
 

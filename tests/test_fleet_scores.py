@@ -140,3 +140,10 @@ def test_sums_of_many_units_are_handed_on_in_pieces(monkeypatch):
     assert max(map(len, pieces)) <= 3
     found = pd.concat(pieces).groupby("unit")["products"].sum()
     assert {u: v.tolist() for u, v in found.items()} == {u: [float(u * units.count(u))] * 4 for u in units}
+
+
+def test_only_used_measurements_are_read(spark, telemetry, capsys):
+    folder, _ = telemetry
+    sensors.sensor_windows(spark, folder).explain()
+    plan = capsys.readouterr().out
+    assert "sensor15" in plan and "sensor21" not in plan
