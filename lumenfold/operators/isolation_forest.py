@@ -80,9 +80,10 @@ def draw_samples(
     def draw(t, k):
         return F.shiftrightunsigned(F.xxhash64(F.lit(seed), t, k), 11) / F.lit(float(2**53))
 
-    # As the only element of an array, the key is put together once for a row and not once for each tree.
-    drawn = F.flatten(F.transform(F.array(key), lambda k: F.transform(F.filter(tree_ids, lambda t: draw(t, k) < keep), lambda t: F.struct(t.alias("tree"), draw(t, k).alias("u")))))
-    candidates = keys.select("*", F.explode(drawn).alias("s")).select("*", "s.tree", "s.u").drop("s")
+    # Exploded, the key is put together once for a row and not once for each tree, and the draws run as compiled code.
+    keyed = keys.select("*", F.explode(F.array(key)).alias("key"))
+    drawn = keyed.select("*", F.explode(tree_ids).alias("tree")).withColumn("u", draw(F.col("tree"), F.col("key")))
+    candidates = drawn.where(F.col("u") < keep).drop("key")
     ranked = candidates.withColumn("r", F.row_number().over(Window.partitionBy("tree").orderBy("u", *key_cols)))
     return ranked.where(F.col("r") <= sample_size).drop("u", "r"), sample_size
 

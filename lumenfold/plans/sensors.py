@@ -383,9 +383,13 @@ def sampled_windows(z: DataFrame, length: int = SEQUENCE_LENGTH) -> tuple[DataFr
     """The flattened windows that the forest's trees grow on; only these are ever built."""
     ends = z.where(F.col("pos") >= length - 1).select("unit", F.col("cycle").alias("end_cycle"), F.col("ts").alias("end_ts"), F.col("pos").alias("end_pos"))
     chosen, sample_size = iforest.draw_samples(ends, ["unit", "end_cycle", "end_ts"], FOREST_TREES, FOREST_SAMPLES)
-    members = chosen.select("tree", "unit", "end_pos", F.explode(F.sequence(F.col("end_pos") - (length - 1), F.col("end_pos"))).alias("pos"))
-    rows = z.select("unit", "pos", F.array(*[F.col(f"z_{f}") for f in MODEL_FEATURES]).alias("row"))
-    windows = members.join(rows, ["unit", "pos"]).groupBy("tree", "unit", "end_pos").agg(F.sort_array(F.collect_list(F.struct("pos", "row"))).alias("rows"))
+    # At most FOREST_TREES * FOREST_SAMPLES windows are chosen; sent to every task under the one or two stretches of
+    # positions that they touch, they find their rows without moving the others.
+    stretch = F.explode(F.sequence(F.floor((F.col("end_pos") - (length - 1)) / length), F.floor(F.col("end_pos") / length))).alias("stretch")
+    members = F.broadcast(chosen.select("tree", "unit", "end_pos", stretch))
+    rows = z.select("unit", "pos", F.floor(F.col("pos") / length).alias("stretch"), F.array(*[F.col(f"z_{f}") for f in MODEL_FEATURES]).alias("row"))
+    found = rows.join(members, ["unit", "stretch"]).where(F.col("pos").between(F.col("end_pos") - (length - 1), F.col("end_pos")))
+    windows = found.groupBy("tree", "unit", "end_pos").agg(F.sort_array(F.collect_list(F.struct("pos", "row"))).alias("rows"))
     return windows.select("tree", F.flatten(F.transform("rows", lambda r: r["row"])).alias("features")), sample_size
 
 

@@ -142,8 +142,32 @@ def test_sums_of_many_units_are_handed_on_in_pieces(monkeypatch):
     assert {u: v.tolist() for u, v in found.items()} == {u: [float(u * units.count(u))] * 4 for u in units}
 
 
+def test_samples_are_drawn_by_compiled_code(spark, capsys):
+    keys = spark.range(500).withColumnRenamed("id", "unit")
+    sample, size = iforest.draw_samples(keys, ["unit"], trees=5, max_samples=20)
+    sample.explain()
+    assert "lambda" not in capsys.readouterr().out
+    found = sample.toPandas().groupby("tree")["unit"]
+    assert size == 20 and (found.nunique() == 20).all() and found.ngroups == 5
+
+
 def test_only_used_measurements_are_read(spark, telemetry, capsys):
     folder, _ = telemetry
     sensors.sensor_windows(spark, folder).explain()
     plan = capsys.readouterr().out
     assert "sensor15" in plan and "sensor21" not in plan
+
+
+def test_sampled_windows_find_their_rows_in_place(spark, telemetry, tmp_path):
+    folder, _ = telemetry
+    placed = sensors.placed_readings(spark, sensors.clean_readings(spark, folder), str(tmp_path))
+    z = sensors.standardized(placed, keep=["pos"])
+    windows, size = sensors.sampled_windows(z)
+    found = windows.toPandas()
+    assert (found.groupby("tree").size() == size).all()
+    assert set(found["features"].map(len)) == {sensors.SEQUENCE_LENGTH * len(sensors.MODEL_FEATURES)}
+
+    def rounded(windows: pd.Series) -> set:
+        return {tuple(np.nan_to_num(np.array(w, float)).round(6) + 0.0) for w in windows}
+
+    assert rounded(found["features"]) <= rounded(sensors.sensor_windows(spark, folder).toPandas()["features"])
