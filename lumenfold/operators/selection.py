@@ -34,6 +34,8 @@ RUN_SCHEMA = (
 )
 # Run records that a task holds before it hands them on.
 RECORDS_AT_ONCE = 1000
+# Stores whose tabu searches a task moves on together.
+STORES_AT_ONCE = 8
 # Tasks per core for the searches: their input is small, their work is not.
 TASKS_PER_CORE = 4
 
@@ -63,13 +65,12 @@ def anneal(
     best_flips = 0 if cur_w <= capacity else None
     temperature = initial_temperature
     trace = []
-    for _ in range(max_iterations):
-        if n == 0:
-            break
-        i = int(rng.integers(n))
+    # Drawing all steps' numbers at once costs a small part of drawing them one by one.
+    items = rng.integers(n, size=max_iterations).tolist() if n else []
+    for i, chance in zip(items, rng.random(max_iterations).tolist()):
         nw, nv = cur_w + signs[i] * w[i], cur_v + signs[i] * v[i]
         nf = nv if nw <= capacity else 0
-        if nf > cur_f or rng.random() < math.exp((nf - cur_f) / temperature):
+        if nf > cur_f or chance < math.exp((nf - cur_f) / temperature):
             signs[i] = -signs[i]
             flips.append(i)
             cur_w, cur_v, cur_f = nw, nv, nf
@@ -102,59 +103,92 @@ def tabu_search(
 def tabu_searches(
     weights: np.ndarray,
     values: np.ndarray,
-    capacity: int,
+    capacity: int | np.ndarray,
     starts: np.ndarray,
     tabu_sizes: np.ndarray,
     max_iterations: int = MAX_ITERATIONS,
     patience: int = TABU_PATIENCE,
+    counts: np.ndarray | None = None,
 ) -> list[tuple[np.ndarray, list[int]]]:
-    """One tabu search per row of ``starts``, all moved on together; a search's result doesn't depend on the others."""
-    n = len(weights)
+    """One tabu search per row of ``starts``, all moved on together; a search's result doesn't depend on the others.
+
+    ``weights``, ``values`` and ``capacity`` hold for all searches or have a row for each. With ``counts``, only so many
+    items of a row are real. Searches from the same start are one until an item is best that only some of their
+    ``tabu_sizes`` allow.
+    """
+    n = starts.shape[1]
+    weights, values = np.broadcast_to(weights, starts.shape), np.broadcast_to(values, starts.shape)
+    all_w, all_v = weights.sum(axis=1, dtype=np.int64), values.sum(axis=1, dtype=np.int64)
+    capacity = np.minimum(capacity, all_w)
     best = starts.copy()
-    best[starts @ weights > capacity] = 0
-    traces: list[list[int]] = [[] for _ in starts]
+    best[(starts * weights).sum(axis=1, dtype=np.int64) > capacity] = 0
+    found: list[tuple[np.ndarray, list[int]]] = [(mask, []) for mask in best]
     if n == 0:
-        return list(zip(best, traces))
-    running = np.arange(len(starts))
-    cur = starts.copy()
-    sign = 1 - 2 * cur.astype(np.int64)
+        return found
+    alike: dict[tuple, list[int]] = {}
+    for search in np.argsort(tabu_sizes, kind="stable").tolist():
+        alike.setdefault((starts[search].tobytes(), weights[search].tobytes(), values[search].tobytes(), capacity[search]), []).append(search)
+    members, traces = list(alike.values()), [[] for _ in alike]
+    firsts = [searches[0] for searches in members]
+    cur, best = starts[firsts], best[firsts]
+    # Half as wide numbers, where all sums fit, make the steps of large stores faster.
+    kind = np.int32 if max(all_w.max(), all_v.max()) < 2**30 else np.int64
+    weights, values, sign = weights[firsts].astype(kind), values[firsts].astype(kind), 1 - 2 * cur.astype(kind)
     # What flipping each item adds, and the step of its last flip: it is tabu for the next ``tabu_size`` steps.
-    add_w, add_v = sign * weights.astype(np.int64), sign * values.astype(np.int64)
-    flipped = np.full(cur.shape, np.iinfo(np.int64).min)
-    cur_w, cur_v = starts @ weights.astype(np.int64), starts @ values.astype(np.int64)
-    best_f = np.where(cur_w <= capacity, cur_v, 0)
-    stale = np.zeros(len(starts), dtype=np.int64)
-    lowest, highest = np.iinfo(np.int64).min, np.iinfo(np.int64).max
-    for step in range(max_iterations):
-        nw = cur_w[:, None] + add_w
-        fit = np.where(nw <= capacity, cur_v[:, None] + add_v, 0)
-        allowed = (flipped < step - tabu_sizes[:, None]) | (fit > best_f[:, None])
-        stuck = ~allowed.any(axis=1)
-        # Among equally good flips (all are worth 0 while every one is overweight) take the one with the least excess.
-        worth = np.where(allowed, fit, lowest)
-        best_moves = allowed & (worth == worth.max(axis=1, keepdims=True))
-        chosen = np.argmin(np.where(best_moves, np.maximum(nw - capacity, 0), highest), axis=1)
-        at = np.arange(len(running)), chosen
-        lighter = (capacity < cur_w) & (nw[at] < cur_w)
-        cur_w, cur_v = nw[at], cur_v + add_v[at]
+    add_w, add_v = sign * weights, sign * values
+    flipped = np.full(cur.shape, np.iinfo(np.int32).min, dtype=np.int32)
+    if counts is not None:
+        flipped[np.arange(n) >= counts[firsts][:, None]] = np.iinfo(np.int32).max
+    room, cur_v = (capacity[firsts] - (cur * weights).sum(axis=1)).astype(kind), (cur * values).sum(axis=1, dtype=kind)
+    best_f = np.where(room >= 0, cur_v, kind(0))
+    stale = np.zeros(len(cur), dtype=np.int64)
+    least, most = (np.array([tabu_sizes[searches[i]] for searches in members], dtype=np.int32) for i in (0, -1))
+    lowest = np.iinfo(kind).min
+    step = 0
+    while step < max_iterations and members:
+        # A flip is worth the value it leads to or, if that is overweight, less than nothing by its excess.
+        left = room[:, None] - add_w
+        worth = (cur_v[:, None] + add_v) * (left >= 0) + np.minimum(left, 0)
+        barred = (flipped >= step - least[:, None]) & (worth <= best_f[:, None])
+        np.putmask(worth, barred, lowest)
+        at = np.arange(len(members)), worth.argmax(axis=1)
+        stuck = barred[at]
+        parting = np.flatnonzero(~stuck & (flipped[at] >= step - most) & (worth[at] <= best_f))
+        if len(parting):
+            for row, last in zip(parting.tolist(), flipped[at][parting].tolist()):
+                members.append([search for search in members[row] if last >= step - tabu_sizes[search]])
+                members[row] = [search for search in members[row] if last < step - tabu_sizes[search]]
+                traces.append(traces[row].copy())
+            rows = np.concatenate([np.arange(len(cur)), parting])
+            cur, best, add_w, add_v, flipped = cur[rows], best[rows], add_w[rows], add_v[rows], flipped[rows]
+            room, cur_v, best_f, stale = room[rows], cur_v[rows], best_f[rows], stale[rows]
+            least, most = (np.array([tabu_sizes[searches[i]] for searches in members], dtype=np.int32) for i in (0, -1))
+            continue
+        lighter = (room < 0) & (left[at] > room)
+        room, cur_v = left[at], cur_v + add_v[at]
         cur[at] ^= 1
         add_w[at] *= -1
         add_v[at] *= -1
         flipped[at] = step
-        better = ~stuck & (cur_w <= capacity) & (cur_v > best_f)
-        best[running[better]] = cur[better]
+        better = ~stuck & (room >= 0) & (cur_v > best_f)
+        best[better] = cur[better]
         best_f = np.where(better, cur_v, best_f)
         # Shedding excess weight is progress too.
         stale = np.where(better, 0, stale + ~lighter)
-        for search, value in zip(running[~stuck].tolist(), best_f[~stuck].tolist()):
-            traces[search].append(value)
-        going = ~stuck & (stale < patience)
+        for trace, value, ended in zip(traces, best_f.tolist(), stuck.tolist()):
+            if not ended:
+                trace.append(value)
+        step += 1
+        going = ~stuck & (stale < patience) & (step < max_iterations)
         if not going.all():
-            running, cur, add_w, add_v, flipped = running[going], cur[going], add_w[going], add_v[going], flipped[going]
-            cur_w, cur_v, best_f, stale, tabu_sizes = cur_w[going], cur_v[going], best_f[going], stale[going], tabu_sizes[going]
-        if not len(running):
-            break
-    return list(zip(best, traces))
+            for row in np.flatnonzero(~going).tolist():
+                for search in members[row]:
+                    found[search] = best[row], traces[row]
+            kept = np.flatnonzero(going)
+            members, traces = [members[row] for row in kept], [traces[row] for row in kept]
+            cur, best, add_w, add_v, flipped = cur[kept], best[kept], add_w[kept], add_v[kept], flipped[kept]
+            room, cur_v, best_f, stale, least, most = room[kept], cur_v[kept], best_f[kept], stale[kept], least[kept], most[kept]
+    return found
 
 
 def problems(items: DataFrame, group: str = "store_id") -> DataFrame:
@@ -191,20 +225,30 @@ def solve_runs(
     tasks = tasks.repartition(TASKS_PER_CORE * items.sparkSession.sparkContext.defaultParallelism, "store_id")
     settings = [(run, p) for run in range(1, runs + 1) for p in params]
 
-    def solve_store(store: int, capacity: int, w: np.ndarray, v: np.ndarray):
-        """Each setting's (mask, trace, seconds); tabu searches share their time evenly."""
-        generators = (np.random.default_rng([seed, store, run]) for run, _ in settings)
-        if algorithm == "annealing":
-            for rng, (_, rate) in zip(generators, settings):
-                begin = time.perf_counter()
-                mask, trace = anneal(w, v, capacity, rng, cooling_rate=rate)
-                yield mask, trace, time.perf_counter() - begin
-        else:
+    def generators(store: int) -> list[np.random.Generator]:
+        return [np.random.default_rng([seed, store, run]) for run, _ in settings]
+
+    def annealed(store: int, capacity: int, ids: np.ndarray, w: np.ndarray, v: np.ndarray):
+        for rng, (_, rate) in zip(generators(store), settings):
             begin = time.perf_counter()
-            starts = np.array([_start(rng, len(w)) for rng in generators])
-            found = tabu_searches(w, v, capacity, starts, np.array([int(size) for _, size in settings]))
-            seconds = (time.perf_counter() - begin) / len(settings)
-            yield from ((mask, trace, seconds) for mask, trace in found)
+            mask, trace = anneal(w, v, capacity, rng, cooling_rate=rate)
+            yield mask, trace, time.perf_counter() - begin
+
+    def tabu_searched(stores: list[tuple]):
+        """Each store's results; the searches of all ``stores`` share their time evenly."""
+        begin = time.perf_counter()
+        each, counts = len(settings), np.array([len(ids) for _, _, ids, _, _ in stores])
+        starts = np.zeros((len(stores) * each, counts.max()), dtype=np.int8)
+        weights, values = np.zeros(starts.shape, dtype=np.int64), np.zeros(starts.shape, dtype=np.int64)
+        for i, (store, _, ids, w, v) in enumerate(stores):
+            mine = slice(i * each, (i + 1) * each), slice(len(ids))
+            starts[mine], weights[mine], values[mine] = [_start(rng, len(ids)) for rng in generators(store)], w, v
+        capacities = np.repeat([capacity for _, capacity, *_ in stores], each)
+        sizes = np.tile([int(size) for _, size in settings], len(stores))
+        found = tabu_searches(weights, values, capacities, starts, sizes, counts=np.repeat(counts, each))
+        seconds = (time.perf_counter() - begin) / len(found)
+        for i, count in enumerate(counts):
+            yield [(mask[:count], trace, seconds) for mask, trace in found[i * each : (i + 1) * each]]
 
     types = [pa.int64(), pa.int32(), pa.float64(), pa.list_(pa.int64()), pa.int64(), pa.int64(), pa.float64(), pa.list_(pa.int64())]
     names = ["store_id", "run", "param_value", "chosen", "total_weight", "value", "seconds", "trace"]
@@ -215,15 +259,22 @@ def solve_runs(
     def solve(batches):
         out = []
         for batch in batches:
-            for store, capacity, *lists in zip(*batch.columns):
-                store = store.as_py()
-                ids, w, v = (cells.values.to_numpy().astype(np.int64) for cells in lists)
-                for (run, param), (mask, trace, seconds) in zip(settings, solve_store(store, capacity.as_py(), w, v)):
-                    chosen = mask.astype(bool)
-                    out.append((store, run, param, ids[chosen], int(w[chosen].sum()), int(v[chosen].sum()), seconds, np.array(trace or [0])))
-                    if len(out) == RECORDS_AT_ONCE:
-                        yield records(out)
-                        out = []
+            stores = [
+                (store.as_py(), capacity.as_py(), *(cells.values.to_numpy().astype(np.int64) for cells in lists))
+                for store, capacity, *lists in zip(*batch.columns)
+            ]
+            # Stores of like size are searched together.
+            stores.sort(key=lambda store: len(store[2]))
+            for first in range(0, len(stores), STORES_AT_ONCE):
+                some = stores[first : first + STORES_AT_ONCE]
+                results = tabu_searched(some) if algorithm == "tabu" else (annealed(*store) for store in some)
+                for (store, _, ids, w, v), found in zip(some, results):
+                    for (run, param), (mask, trace, seconds) in zip(settings, found):
+                        chosen = mask.astype(bool)
+                        out.append((store, run, param, ids[chosen], int(w[chosen].sum()), int(v[chosen].sum()), seconds, np.array(trace or [0])))
+                        if len(out) == RECORDS_AT_ONCE:
+                            yield records(out)
+                            out = []
         if out:
             yield records(out)
 

@@ -125,3 +125,39 @@ def test_items_are_not_copied_for_each_run(spark, capsys):
     runs.explain()
     assert "Generate" not in capsys.readouterr().out
     assert sorted((r.run, r.param_value) for r in runs.collect()) == [(run, p) for run in range(1, 8) for p in (0.8, 0.9)]
+
+
+def test_annealing_draws_its_numbers_at_once():
+    from lumenfold.operators.selection import anneal
+
+    class Counted:
+        """A generator that counts how often it is asked."""
+
+        def __init__(self):
+            self.generator, self.calls = np.random.default_rng(5), 0
+
+        def __getattr__(self, name):
+            self.calls += 1
+            return getattr(self.generator, name)
+
+    weights, values, rng = np.arange(1, 41), np.arange(41, 1, -1), Counted()
+    mask, trace = anneal(weights, values, 300, rng)
+    assert weights @ mask <= 300 and trace[-1] == values @ mask and len(trace) == 180
+    assert rng.calls <= 3
+
+
+def test_stores_searched_together_find_what_each_finds_alone():
+    from lumenfold.operators.selection import _start, tabu_searches
+
+    generator = np.random.default_rng(8)
+    counts, sizes = np.repeat([30, 12, 0], 5), np.tile([5, 10, 15, 20, 25], 3)
+    weights, values, starts = np.zeros((15, 30), dtype=np.int64), np.zeros((15, 30), dtype=np.int64), np.zeros((15, 30), dtype=np.int8)
+    for first, count in ((0, 30), (5, 12)):
+        weights[first : first + 5, :count] = generator.integers(1, 50, count)
+        values[first : first + 5, :count] = generator.integers(0, 90, count)
+        starts[first : first + 5, :count] = _start(np.random.default_rng(first), count)
+    together = tabu_searches(weights, values, np.full(15, 200), starts, sizes, counts=counts)
+    for i, (mask, trace) in enumerate(together):
+        real = slice(counts[i])
+        alone, alone_trace = tabu_searches(weights[i, real], values[i, real], 200, starts[i : i + 1, real], sizes[i : i + 1])[0]
+        assert mask[real].tolist() == alone.tolist() and not mask[counts[i] :].any() and trace == alone_trace
