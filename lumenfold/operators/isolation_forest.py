@@ -113,9 +113,10 @@ def grow_trees(sample: DataFrame, sample_size: int, features_col: str = "feature
 
 
 def forest_arrays(nodes: DataFrame) -> list[tuple]:
-    """The node table as per-tree NumPy arrays (feature, threshold, children, path length at leaves) and the tree's depth.
+    """Each tree as (levels, paths): every level's features and thresholds, and the path lengths below the last level.
 
-    Children alternate, right before left, and those of a leaf are the leaf itself.
+    A leaf is carried down to the last level, so a row's place on the next level follows from its place and its side:
+    right children stand on even places and left ones on odd.
     """
     table = nodes.orderBy("tree", "node").toPandas()
     forest = []
@@ -123,9 +124,13 @@ def forest_arrays(nodes: DataFrame) -> list[tuple]:
         t = t.sort_values("node")
         leaf_extra = np.array([average_path(s) for s in t["size"]], dtype=float)
         children = t[["right_child", "left_child"]].to_numpy(np.int64)
-        children = np.where(children < 0, np.arange(len(t))[:, None], children).ravel()
-        feature = np.maximum(t["feature"].to_numpy(np.int64), 0)
-        forest.append((feature, t["threshold"].to_numpy(float), children, t["depth"].to_numpy(float) + leaf_extra, int(t["depth"].max())))
+        children = np.where(children < 0, np.arange(len(t))[:, None], children)
+        feature, threshold = np.maximum(t["feature"].to_numpy(np.int64), 0), t["threshold"].to_numpy(float)
+        levels, at = [], np.array([0])
+        for _ in range(int(t["depth"].max())):
+            levels.append((feature[at], threshold[at]))
+            at = children[at].ravel()
+        forest.append((levels, (t["depth"].to_numpy(float) + leaf_extra)[at]))
     return forest
 
 
@@ -137,12 +142,13 @@ def raw_scores(x: np.ndarray, forest: list[tuple], norm: float) -> np.ndarray:
 def scores_at(values: np.ndarray, starts: np.ndarray, forest: list[tuple], norm: float) -> np.ndarray:
     """The raw score of each run of features that begins at ``starts`` in ``values``; runs may overlap."""
     total = np.zeros(len(starts))
-    for feature, threshold, children, path, depth in forest:
-        node = np.zeros(len(starts), dtype=np.int64)
-        for _ in range(depth):
-            go_left = values.take(starts + feature.take(node)) < threshold.take(node)
-            node = children.take(2 * node + go_left)
-        total += path.take(node)
+    for levels, paths in forest:
+        place = np.zeros(len(starts), dtype=np.int64)
+        for feature, threshold in levels:
+            go_left = values.take(starts + feature.take(place)) < threshold.take(place)
+            place += place
+            place += go_left
+        total += paths.take(place)
     mean_path = total / max(len(forest), 1)
     return -np.power(2.0, -mean_path / norm)
 
