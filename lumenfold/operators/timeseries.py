unit_adf_lag_order no longer fails if a partition has no units

Symptom: The job, like unit_adf_test, stopped with an Arrow conversion error on a log spread over many partitions.
Evidence: A task without rows, or one whose units fill its last piece exactly, handed on an empty table whose array column had no type. A run over 211 partitions failed.
Fix: Nothing is handed on when there are no sums left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1090 -> 504 s, shuffle 1.38 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4320 -> 2139 s, shuffle 8.29 -> 7.19 GB, spill 0.32 -> 0.48 GB, read 4.98 -> 4.97 GB, longest task 127 -> 89 s, peak JVM execution memory of a task 1510 -> 1309 MB; with hot keys, at 1 GB of input CPU 909 -> 540 s, shuffle 1.38 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -144,7 +144,8 @@ def _add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             if len(sums) == SUMS_AT_ONCE:
                 yield handed_on(sums)
                 sums = {}
-    yield handed_on(sums)
+    if sums:
+        yield handed_on(sums)
 
 
 def _adf_from_sums(pdf: pd.DataFrame) -> pd.DataFrame:

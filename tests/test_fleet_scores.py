@@ -140,6 +140,8 @@ def test_sums_of_many_units_are_handed_on_in_pieces(monkeypatch):
     assert max(map(len, pieces)) <= 3
     found = pd.concat(pieces).groupby("unit")["products"].sum()
     assert {u: v.tolist() for u, v in found.items()} == {u: [float(u * units.count(u))] * 4 for u in units}
+    assert len(list(timeseries._add_up(iter(frames[:2])))) == 1  # three units fill one piece, and no empty one follows
+    assert list(timeseries._add_up(iter([]))) == []
 
 
 def test_samples_are_drawn_by_compiled_code(spark, capsys):
