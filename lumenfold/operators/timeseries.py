unit_adf_lag_order takes less than half the CPU time

Symptom: Most of the CPU time of unit_adf_lag_order went into Python, far more than its regressions need.
Evidence: On 1.5 million readings of 4614 units, 47 of 58 CPU seconds were Python's. Each unit was turned into pandas tables and back twice, with timestamps and cycles that the sums never use.
Fix: The two per-unit functions take and return Arrow tables, and only unit, position and value are passed on once readings are numbered.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1090 -> 504 s, shuffle 1.38 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 4320 -> 2139 s, shuffle 8.29 -> 7.19 GB, spill 0.32 -> 0.48 GB, read 4.98 -> 4.97 GB, longest task 127 -> 89 s, peak JVM execution memory of a task 1510 -> 1309 MB; with hot keys, at 1 GB of input CPU 909 -> 540 s, shuffle 1.38 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 33 -> 15 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,6 +92,8 @@ def adf_test(y: np.ndarray) -> tuple[int | None, float | None, float | None]:
 
 # Units whose sums a task of the unit-root test holds at a time.
 SUMS_AT_ONCE = 1000
+ADF_SUMS = pa.schema({"unit": pa.int64(), "products": pa.list_(pa.float64())})
+ADF_RESULT = pa.schema({"unit": pa.int64(), "n": pa.int64(), "used_lag": pa.int32(), "statistic": pa.float64(), "p_value": pa.float64()})
 
 
 def ordered_signal(clean: DataFrame, signal: str) -> DataFrame:
@@ -105,7 +108,7 @@ def adf_lag_limit(n: Column) -> Column:
     ).cast("int")
 
 
-def _adf_products(pdf: pd.DataFrame) -> pd.DataFrame:
+def _adf_products(rows: pa.Table) -> pa.Table:
     """Cross products of the ADF design over one chunk of one unit, as one array.
 
     Design row for position t: [1, y[t-1], dy[t-1], ..., dy[t-pmax], dy[t]] with
@@ -113,14 +116,15 @@ def _adf_products(pdf: pd.DataFrame) -> pd.DataFrame:
     a shift of y).  Rows with t > pmax go into the summed matrix. The few rows 1 <= t <= pmax
     stand below it whole, for the refit on the longer sample; other chunks have zeros there, so arrays add up.
     """
-    pdf = pdf.sort_values("pos")
-    pmax = int(pdf["pmax"].iloc[0])
+    pos = rows["pos"].to_numpy()
+    order = np.argsort(pos)
+    pos = pos[order]
+    pmax = rows["pmax"][0].as_py()
     k = pmax + 3
-    y = pdf["value"].to_numpy(dtype=float) - float(pdf["mean"].iloc[0])
-    pos = pdf["pos"].to_numpy()
+    y = rows["value"].to_numpy()[order] - rows["mean"][0].as_py()
     dy = np.diff(y, prepend=np.nan)
     # Positions are consecutive within a chunk, so local index j holds position pos[0] + j.
-    idx = np.flatnonzero(pdf["home"].to_numpy() & (pos >= 1))
+    idx = np.flatnonzero(rows["home"].to_numpy()[order] & (pos >= 1))
     idx = idx[idx >= 1]
     lags = [np.where(idx - i >= 1, dy[np.maximum(idx - i, 0)], np.nan) for i in range(1, pmax + 1)]
     z = np.column_stack([np.ones(len(idx)), y[idx - 1], *lags, dy[idx]])
@@ -128,7 +132,7 @@ def _adf_products(pdf: pd.DataFrame) -> pd.DataFrame:
     products = np.zeros((k + pmax, k))
     products[:k] = z[t > pmax].T @ z[t > pmax]
     products[k + t[t <= pmax] - 1] = z[t <= pmax]
-    return pd.DataFrame({"unit": [pdf["unit"].iloc[0]], "products": [products.ravel()]})
+    return pa.table({"unit": rows["unit"][:1], "products": [products.ravel()]}, schema=ADF_SUMS)
 
 
 def _add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -148,27 +152,22 @@ def _add_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield handed_on(sums)
 
 
-def _adf_from_sums(pdf: pd.DataFrame) -> pd.DataFrame:
+def _adf_from_sums(sums: pa.Table) -> pa.Table:
     """Lag choice by AIC on the common sample, then the refit and its statistic, from summed cross products."""
-    unit = int(pdf["unit"].iloc[0])
-    n = int(pdf["n"].iloc[0])
-    pmax = int(pdf["pmax"].iloc[0])
+    unit, n, pmax = (sums[c][0].as_py() for c in ("unit", "n", "pmax"))
     k = pmax + 3
-    products = np.sum(np.stack(pdf["products"]), axis=0).reshape(k + pmax, k)
+    products = np.sum(np.stack(sums["products"].to_pandas()), axis=0).reshape(k + pmax, k)
     m, head = products[:k], products[k:]
 
     def fit(mat: np.ndarray, p: int):
-        cols = list(range(p + 2))
-        xtx = mat[np.ix_(cols, cols)]
-        xty = mat[cols, k - 1]
+        xtx, xty = mat[: p + 2, : p + 2], mat[: p + 2, k - 1]
         beta, _, rank, _ = np.linalg.lstsq(xtx, xty, rcond=None)
         sse = float(mat[k - 1, k - 1] - 2 * beta @ xty + beta @ xtx @ beta)
         return beta, max(sse, 0.0), rank, xtx
 
     def result(lag, stat, p_value):
-        return pd.DataFrame(
-            {"unit": [unit], "n": [n], "used_lag": pd.array([lag], dtype="Int32"), "statistic": [stat], "p_value": [p_value]}
-        )
+        values = zip([unit, n, lag, stat, p_value], ADF_RESULT.types, strict=True)
+        return pa.table([pa.array([v], kind, from_pandas=True) for v, kind in values], schema=ADF_RESULT)  # NaN becomes NULL
 
     nobs = n - (pmax + 1)
     best_p, best_aic = 0, None
@@ -207,11 +206,12 @@ def adf_by_unit(series: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     testable = sizes.where((F.col("n") >= 10) & (F.col("range") > 0))
     halo = (testable.agg(F.max("pmax")).first()[0] or 0) + 1
     positioned = with_positions(series.select("unit", "cycle", "ts", "value"), ["unit"], ["cycle", "ts"])
-    staged = positioned.join(testable.select("unit", "pmax", "mean"), "unit")
+    # A grouped function gets every column that is left, so the order goes once the positions are known.
+    staged = positioned.select("unit", "pos", "value").join(testable.select("unit", "pmax", "mean"), "unit")
     chunks = halo_chunks(staged, halo=halo, chunk=max(chunk, 2 * halo))
-    sums = chunks.groupBy("unit", "chunk").applyInPandas(_adf_products, "unit long, products array<double>")
+    sums = chunks.groupBy("unit", "chunk").applyInArrow(_adf_products, "unit long, products array<double>")
     sums = sums.mapInPandas(_add_up, sums.schema)
-    tested = sums.join(testable.select("unit", "n", "pmax"), "unit").groupBy("unit").applyInPandas(
+    tested = sums.join(testable.select("unit", "n", "pmax"), "unit").groupBy("unit").applyInArrow(
         _adf_from_sums, "unit long, n long, used_lag int, statistic double, p_value double"
     )
     untested = sizes.where(~((F.col("n") >= 10) & (F.col("range") > 0)) | F.col("range").isNull()).select(

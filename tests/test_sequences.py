@@ -91,3 +91,19 @@ def test_adf_from_chunked_sums_matches_single_series(spark, data_root):
                 assert row.used_lag == lag
                 assert abs(row.statistic - stat) <= 1e-7 * max(1.0, abs(stat))
                 assert abs(row.p_value - p) <= 1e-7
+
+
+def test_unit_root_sums_get_only_what_they_use(spark, capsys):
+    from lumenfold.operators.timeseries import adf_by_unit
+
+    # Made-up series: a line, whose regression has no unique solution, a constant one, a short one and one that varies.
+    value = "case unit when 1 then id when 2 then 5 else pmod(hash(id), 100) end"
+    series = spark.range(40).selectExpr("explode(array(1L, 2L, 3L, 4L)) unit", "id").where("unit != 3 or id < 9")
+    tested = adf_by_unit(series.selectExpr("unit", "int(id) cycle", "timestamp_seconds(id) ts", f"double({value}) value"))
+    found = {r.unit: r for r in tested.collect()}
+    assert [found[u].n for u in (1, 2, 3, 4)] == [40, 40, 9, 40]
+    assert found[1].used_lag is not None and found[1].statistic is None and found[1].p_value is None
+    assert found[2].used_lag is None and found[3].used_lag is None and found[4].p_value is not None
+    tested.explain()
+    sums = next(line for line in capsys.readouterr().out.splitlines() if "_adf_products" in line)
+    assert "FlatMapGroupsInArrow" in sums and " value#" in sums and " cycle#" not in sums and " ts#" not in sums
