@@ -230,18 +230,20 @@ def sensor_first_difference(spark: SparkSession, data_dir: str, signal: str = DE
     )
 
 
-def windows_of(z: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Every full window of ``length`` consecutive readings per unit, flattened time-major.
+def windows_of(clean: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
+    """Every full window of ``length`` consecutive standardised readings per unit, flattened time-major.
 
     Windows are evaluated per (unit, chunk of positions) with the previous
     ``length - 1`` rows copied into each chunk, so no task holds a whole unit.
     """
+    # Measured values are dealt out and standardised afterwards, since the many digits of z-scores hardly compress.
+    chunks = halo_chunks(in_order(clean), halo=length - 1).repartition("unit", "chunk")
+    z = standardized(chunks, moments=feature_moments(clean), keep=["pos", "chunk", "home"])
     row = F.array(*[F.col(f"z_{f}") for f in MODEL_FEATURES])
-    staged = z.select("unit", "cycle", "ts", row.alias("row"), *[c for c in z.columns if c == "stretch"])
-    chunks = halo_chunks(in_order(staged), halo=length - 1)
     frame = chunk_window(["unit"]).rowsBetween(1 - length, Window.currentRow)
     return (
-        chunks.select(
+        z.select(*KEY, "pos", "chunk", "home", row.alias("row"))
+        .select(
             "unit",
             F.col("cycle").alias("end_cycle"),
             F.col("ts").alias("end_ts"),
@@ -256,7 +258,7 @@ def windows_of(z: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:
 
 def sensor_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every full window of 50 standardised readings per unit (550 values, time-major)."""
-    return windows_of(standardized(model_readings(spark, data_dir), keep=["stretch"]))
+    return windows_of(model_readings(spark, data_dir))
 
 
 def latest_windows_of(z: DataFrame, length: int = SEQUENCE_LENGTH) -> DataFrame:

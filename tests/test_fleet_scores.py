@@ -160,6 +160,14 @@ def test_only_used_measurements_are_read(spark, telemetry, capsys):
     assert "sensor15" in plan and "sensor21" not in plan
 
 
+def test_windows_deal_out_measured_values(spark, telemetry, capsys):
+    folder, _ = telemetry
+    sensors.sensor_windows(spark, folder).explain()
+    plan = capsys.readouterr().out
+    # Plans are printed from the last step to the first: the values become z-scores after the chunks are dealt out.
+    assert plan.index(" / ") < plan.index("Exchange hashpartitioning(unit")
+
+
 def test_sampled_windows_find_their_rows_in_place(spark, telemetry, tmp_path):
     folder, _ = telemetry
     placed = sensors.placed_readings(spark, sensors.clean_readings(spark, folder), str(tmp_path))
